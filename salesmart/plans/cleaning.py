@@ -244,3 +244,135 @@ def clean_price_list(raw: DataFrame, int_columns: list[str] | None = None) -> Da
             for h in rest
         ],
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+#
+# The same cleaning rules written as DuckDB SQL over the raw feed tables.
+# Tests run these next to the Spark jobs and compare the results; the report
+# modules wrap them in CTEs named like the Spark views (``sales``,
+# ``international_sales``, ``pricing``).
+
+
+def _duck_padded_date(c: str) -> str:
+    # DuckDB reads two-digit years 69-99 as 19xx; the Spark parser gives 20xx.
+    return (
+        f"(CASE WHEN regexp_matches({c}, '^[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}$') THEN "
+        f"CAST(CASE WHEN year(try_strptime({c}, '%m-%d-%y')) < 2000 "
+        f"THEN try_strptime({c}, '%m-%d-%y') + INTERVAL 100 YEAR "
+        f"ELSE try_strptime({c}, '%m-%d-%y') END AS DATE) END)"
+    )
+
+
+def _duck_trunc_int(c: str, t: str = "INTEGER") -> str:
+    return f"TRY_CAST(trunc(TRY_CAST({c} AS DOUBLE)) AS {t})"
+
+
+def _duck_blank(c: str) -> str:
+    return f"COALESCE(NULLIF({c}, ''), 'Unknown')"
+
+
+CLEAN_ORDER_LINES_SQL = f"""
+SELECT "Date", "Status", "Fulfilment", "Style", "SKU", "ASIN", "Courier_Status",
+       "Qty", "Amount", "B2B", "Currency", strftime("Date", '%Y-%m') AS "Month"
+FROM (
+  SELECT {_duck_padded_date('order_date')} AS "Date",
+         status AS "Status", fulfilment AS "Fulfilment",
+         {_duck_blank('style')} AS "Style", {_duck_blank('sku')} AS "SKU",
+         asin AS "ASIN", {_duck_blank('courier_status')} AS "Courier_Status",
+         {_duck_trunc_int('qty')} AS "Qty",
+         TRY_CAST(amount AS DECIMAL(18,2)) AS "Amount",
+         TRY_CAST(trim(b2b) AS BOOLEAN) AS "B2B",
+         currency AS "Currency"
+  FROM order_lines_raw
+) t
+WHERE "Amount" IS NOT NULL AND "Qty" IS NOT NULL
+"""
+
+QUARANTINE_ORDER_LINES_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE
+      WHEN TRY_CAST(amount AS DECIMAL(18,2)) IS NULL AND {_duck_trunc_int('qty')} IS NULL THEN 'bad_amount_and_qty'
+      WHEN TRY_CAST(amount AS DECIMAL(18,2)) IS NULL THEN 'bad_amount'
+      WHEN {_duck_trunc_int('qty')} IS NULL THEN 'bad_qty' END AS reason
+  FROM order_lines_raw
+) t WHERE reason IS NOT NULL
+"""
+
+_DUCK_NA = ", ".join("'" + t.replace("'", "''") + "'" for t in [
+    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
+    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
+    "nan", "null",
+])
+
+
+def _duck_na(c: str) -> str:
+    return f"(CASE WHEN {c} IN ({_DUCK_NA}) THEN NULL ELSE {c} END)"
+
+
+STAGE_ORDER_LINES_SQL = f"""
+SELECT category, size,
+       CASE WHEN regexp_matches(order_date, '^[0-9]{{1,2}}-[0-9]{{1,2}}-[0-9]{{2}}$')
+            THEN CAST(try_strptime(order_date, '%m-%d-%y') AS TIMESTAMP) END AS date,
+       status, fulfilment, style, sku, asin, courier_status,
+       COALESCE(TRY_CAST(trunc(CASE WHEN isnan(TRY_CAST(qty AS DOUBLE)) THEN NULL
+                                    ELSE TRY_CAST(qty AS DOUBLE) END) AS BIGINT), 0) AS qty,
+       COALESCE(CASE WHEN isnan(TRY_CAST(amount AS DOUBLE)) THEN NULL
+                     ELSE TRY_CAST(amount AS DOUBLE) END, 0.0) AS amount,
+       CASE WHEN b2b = 'True' THEN TRUE WHEN b2b = 'False' THEN FALSE END AS b2b,
+       currency
+FROM (
+  SELECT {", ".join(_duck_na(c) + " AS " + c for c in [
+      "category", "size", "order_date", "status", "fulfilment", "style", "sku",
+      "asin", "courier_status", "qty", "amount", "b2b", "currency"])}
+  FROM order_lines_raw
+) t
+"""
+
+_DUCK_GROSS = "TRY_CAST(replace(gross_amt, ',', '') AS DECIMAL(18,2))"
+_DUCK_SHAPED = "COALESCE(regexp_matches(sale_date, '^[0-9]{2}-[0-9]{2}-[0-9]{2}$'), FALSE)"
+
+CLEAN_EXPORT_LINES_SQL = f"""
+SELECT {_duck_padded_date('sale_date')} AS "Date",
+       month_label AS "Month", customer AS "CUSTOMER",
+       {_duck_blank('style')} AS "Style", {_duck_blank('sku')} AS "SKU", {_duck_blank('size')} AS "Size",
+       {_duck_trunc_int('pcs')} AS "Pieces",
+       TRY_CAST(rate AS DECIMAL(18,2)) AS "Rate",
+       {_DUCK_GROSS} AS "Gross_Amount"
+FROM export_lines_raw
+WHERE {_DUCK_SHAPED} AND {_DUCK_GROSS} IS NOT NULL
+"""
+
+QUARANTINE_EXPORT_LINES_SQL = f"""
+SELECT * FROM (
+  SELECT *, CASE WHEN NOT {_DUCK_SHAPED} THEN 'bad_date_shape'
+                 WHEN {_DUCK_GROSS} IS NULL THEN 'bad_gross_amount' END AS reason
+  FROM export_lines_raw
+) t WHERE reason IS NOT NULL
+"""
+
+
+def _duck_digits(c: str) -> str:
+    return (
+        f"(CASE WHEN regexp_matches(replace({c}, ',', ''), '^[0-9]+$') "
+        f"THEN TRY_CAST(replace({c}, ',', '') AS INTEGER) END)"
+    )
+
+
+CLEAN_PRICE_LIST_SQL = (
+    "SELECT row_no AS \"index\", sku AS \"Sku\", catalog_name AS \"Catalog\", category AS \"Category\", "
+    "style_id AS \"Style Id\", "
+    + ", ".join(
+        f'{_duck_digits(c)} AS "{PRICE_LIST_HEADINGS[c]}"' for c in PRICE_INT_FEED_COLUMNS
+    )
+    + " FROM price_list_raw"
+)
+
+
+def with_cleaned(body: str) -> str:
+    """Wrap ``body`` in CTEs naming the three cleaned tables as the Spark views do."""
+    return (
+        f"WITH sales AS ({CLEAN_ORDER_LINES_SQL}),\n"
+        f"international_sales AS ({CLEAN_EXPORT_LINES_SQL}),\n"
+        f"pricing AS ({CLEAN_PRICE_LIST_SQL})\n{body}"
+    )

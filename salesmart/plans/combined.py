@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.plans.cleaning import with_cleaned
+
 
 def domestic_vs_export_monthly(sales: DataFrame, intl: DataFrame) -> DataFrame:
     """Monthly revenue of both channels, on the calendar month of each line's date."""
@@ -73,3 +75,39 @@ def unpriced_sold_skus(sales: DataFrame, price_list_raw: DataFrame) -> DataFrame
     )
     listed = price_list_raw.where(F.col("sku").isNotNull()).select(F.upper("sku").alias("_key")).distinct()
     return sold.join(listed, F.upper(sold["SKU"]) == listed["_key"], "left_anti")
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+DOMESTIC_VS_EXPORT_MONTHLY_SQL = with_cleaned("""
+SELECT CAST(date_trunc('month', "Date") AS DATE) AS "Month", channel, CAST(SUM(amount) AS DOUBLE) AS "Revenue" FROM (
+  SELECT "Date", 'domestic' AS channel, "Amount" AS amount FROM sales WHERE "Date" IS NOT NULL
+  UNION ALL
+  SELECT "Date", 'export' AS channel, "Gross_Amount" AS amount FROM international_sales WHERE "Date" IS NOT NULL
+) u GROUP BY 1, 2
+""")
+
+STYLE_REVENUE_BY_CHANNEL_SQL = with_cleaned("""
+, d AS (SELECT "Style", CAST(SUM("Amount") AS DOUBLE) AS r FROM sales GROUP BY "Style"),
+e AS (SELECT "Style", CAST(SUM("Gross_Amount") AS DOUBLE) AS r FROM international_sales GROUP BY "Style")
+SELECT COALESCE(d."Style", e."Style") AS "Style", d.r AS "Domestic_Revenue", e.r AS "Export_Revenue"
+FROM d FULL OUTER JOIN e ON d."Style" = e."Style"
+""")
+
+REALIZED_PRICE_VS_LIST_SQL = with_cleaned("""
+, s AS (SELECT upper("SKU") AS k, SUM("Qty") AS units, SUM("Amount") AS rev
+        FROM sales WHERE "Qty" > 0 AND "SKU" <> 'Unknown' GROUP BY 1),
+l AS (SELECT upper("Sku") AS k, MIN("Amazon MRP") AS lp FROM pricing
+      WHERE "Sku" IS NOT NULL AND "Amazon MRP" IS NOT NULL GROUP BY 1)
+SELECT s.k AS "SKU_Key", CAST(units AS BIGINT) AS "Units", CAST(rev AS DOUBLE) AS "Revenue",
+       CAST(rev AS DOUBLE) / units AS "Unit_Price", CAST(lp AS INTEGER) AS "List_Price",
+       1 - (CAST(rev AS DOUBLE) / units) / lp AS "Discount"
+FROM s JOIN l ON s.k = l.k
+""")
+
+UNPRICED_SOLD_SKUS_SQL = with_cleaned("""
+SELECT "SKU", CAST(SUM("Amount") AS DOUBLE) AS "Revenue", CAST(COUNT(*) AS BIGINT) AS "Lines"
+FROM sales WHERE "SKU" <> 'Unknown'
+  AND upper("SKU") NOT IN (SELECT upper(sku) FROM price_list_raw WHERE sku IS NOT NULL)
+GROUP BY "SKU"
+""")

@@ -16,6 +16,7 @@ from salesmart.functions import month_start
 from salesmart.operators.aggregates import top_k, top_keys
 from salesmart.operators.frames import keep_keys_in
 from salesmart.operators.ranking import dense_rank_desc
+from salesmart.plans.cleaning import with_cleaned
 
 
 def _money(c: str) -> F.Column:
@@ -234,3 +235,114 @@ def forecast_style_revenue(monthly_by_style: DataFrame, origin: str = "2022-01-0
         (F.col("a") + F.col("b") * (F.col("t_last") + 1)).alias("Forecast"),
         F.col("b").alias("Slope"),
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# Each constant states what the report of the same name returns, over the
+# raw feed tables; tests compare the Spark report with it.
+
+TOP_CATEGORIES_SQL = with_cleaned("""
+SELECT "Style" AS "Category" FROM sales GROUP BY "Style"
+ORDER BY SUM("Amount") DESC, "Style" ASC LIMIT 5
+""")
+
+MONTHLY_SALES_BY_CATEGORY_SQL = with_cleaned("""
+, top AS (SELECT "Style" FROM sales GROUP BY "Style" ORDER BY SUM("Amount") DESC, "Style" LIMIT 5)
+SELECT CAST(strptime("Month", '%Y-%m') AS DATE) AS "Month", "Style" AS "Category",
+       CAST(SUM("Amount") AS DOUBLE) AS "Revenue"
+FROM sales WHERE "Style" IN (SELECT "Style" FROM top) AND "Month" IS NOT NULL
+GROUP BY "Month", "Style" ORDER BY 1, 2
+""")
+
+TOP_PRODUCT_SKU_BY_AMOUNT_SQL = with_cleaned("""
+SELECT "SKU", CAST(SUM("Amount") AS DOUBLE) AS "Total_Gross", CAST(COUNT(*) AS BIGINT) AS "Orders"
+FROM sales GROUP BY "SKU" ORDER BY SUM("Amount") DESC, "SKU" LIMIT 10
+""")
+
+SALES_BY_FULFILMENT_SQL = with_cleaned("""
+SELECT "Fulfilment", CAST(SUM("Amount") AS DOUBLE) AS "Revenue", CAST(COUNT(*) AS BIGINT) AS "Orders"
+FROM sales GROUP BY "Fulfilment"
+""")
+
+FULFILMENT_SHARE_SQL = with_cleaned("""
+, f AS (SELECT "Fulfilment", CAST(SUM("Amount") AS DOUBLE) AS "Revenue", CAST(COUNT(*) AS BIGINT) AS "Orders"
+        FROM sales GROUP BY "Fulfilment")
+SELECT *, CASE WHEN SUM("Revenue") OVER () <> 0 THEN "Revenue" / SUM("Revenue") OVER () END AS "Share" FROM f
+""")
+
+MONTHLY_REVENUE_BY_STYLE_SQL = with_cleaned("""
+SELECT CAST(strptime("Month", '%Y-%m') AS DATE) AS "Month", "Style",
+       CAST(SUM("Amount") AS DOUBLE) AS "Revenue", CAST(COUNT(*) AS BIGINT) AS "Lines"
+FROM sales WHERE "Month" IS NOT NULL GROUP BY "Month", "Style"
+""")
+
+MONTHLY_REVENUE_BY_FULFILMENT_SQL = with_cleaned("""
+SELECT CAST(strptime("Month", '%Y-%m') AS DATE) AS "Month", "Fulfilment",
+       CAST(SUM("Amount") AS DOUBLE) AS "Revenue", CAST(COUNT(*) AS BIGINT) AS "Lines"
+FROM sales WHERE "Month" IS NOT NULL GROUP BY "Month", "Fulfilment"
+""")
+
+REVENUE_BY_STATUS_SQL = with_cleaned("""
+SELECT "Status", CAST(SUM("Amount") AS DOUBLE) AS "Revenue", CAST(COUNT(*) AS BIGINT) AS "Lines"
+FROM sales GROUP BY "Status"
+""")
+
+CANCELLED_SHARE_BY_MONTH_SQL = with_cleaned("""
+SELECT CAST(strptime("Month", '%Y-%m') AS DATE) AS "Month", CAST(COUNT(*) AS BIGINT) AS "Lines",
+       CAST(COUNT(*) FILTER (WHERE lower(trim("Status")) = 'cancelled') AS BIGINT) AS "Cancelled",
+       COUNT(*) FILTER (WHERE lower(trim("Status")) = 'cancelled') / COUNT(*) AS "Share"
+FROM sales WHERE "Month" IS NOT NULL GROUP BY "Month"
+""")
+
+B2B_REVENUE_SHARE_SQL = with_cleaned("""
+, g AS (SELECT "B2B", SUM("Amount") AS r, COUNT(*) AS n FROM sales GROUP BY "B2B")
+SELECT "B2B", CAST(r AS DOUBLE) AS "Revenue", CAST(n AS BIGINT) AS "Lines",
+       CASE WHEN SUM(r) OVER () <> 0 THEN CAST(r AS DOUBLE) / CAST(SUM(r) OVER () AS DOUBLE) END AS "Share"
+FROM g
+""")
+
+SKU_UNITS_SOLD_SQL = with_cleaned("""
+SELECT "SKU", CAST(SUM("Qty") AS BIGINT) AS "Units", CAST(SUM("Amount") AS DOUBLE) AS "Revenue",
+       CAST(COUNT(*) AS BIGINT) AS "Lines"
+FROM sales GROUP BY "SKU"
+""")
+
+STYLE_REVENUE_RANK_SQL = with_cleaned("""
+SELECT "Style", CAST(SUM("Amount") AS DOUBLE) AS "Revenue",
+       CAST(DENSE_RANK() OVER (ORDER BY SUM("Amount") DESC) AS INTEGER) AS rank_no
+FROM sales GROUP BY "Style"
+""")
+
+MONTHLY_TOP_SKUS_SQL = with_cleaned("""
+SELECT "Month", "SKU", CAST(r AS DOUBLE) AS "Revenue", CAST(rank_no AS INTEGER) AS rank_no FROM (
+  SELECT CAST(strptime("Month", '%Y-%m') AS DATE) AS "Month", "SKU", SUM("Amount") AS r,
+         ROW_NUMBER() OVER (PARTITION BY "Month" ORDER BY SUM("Amount") DESC, "SKU") AS rank_no
+  FROM sales WHERE "Month" IS NOT NULL GROUP BY "Month", "SKU"
+) t WHERE rank_no <= 10
+""")
+
+MONTHLY_REVENUE_GROWTH_SQL = with_cleaned("""
+, m AS (SELECT CAST(strptime("Month", '%Y-%m') AS DATE) AS "Month", "Style", CAST(SUM("Amount") AS DOUBLE) AS "Revenue"
+        FROM sales WHERE "Month" IS NOT NULL GROUP BY "Month", "Style")
+SELECT a."Month", a."Style", a."Revenue", b."Revenue" AS "Prev_Revenue",
+       CASE WHEN b."Revenue" IS NOT NULL AND b."Revenue" <> 0
+            THEN (a."Revenue" - b."Revenue") / b."Revenue" END AS "Growth"
+FROM m a LEFT JOIN m b ON a."Style" = b."Style" AND b."Month" = CAST(a."Month" - INTERVAL 1 MONTH AS DATE)
+""")
+
+CUMULATIVE_MONTHLY_REVENUE_SQL = with_cleaned("""
+SELECT CAST(strptime("Month", '%Y-%m') AS DATE) AS "Month", CAST(SUM("Amount") AS DOUBLE) AS "Revenue",
+       CAST(SUM(SUM("Amount")) OVER (ORDER BY "Month" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
+         AS "Cumulative_Revenue"
+FROM sales WHERE "Month" IS NOT NULL GROUP BY "Month"
+""")
+
+FORECAST_STYLE_REVENUE_SQL = with_cleaned("""
+, m AS (SELECT CAST(strptime("Month", '%Y-%m') AS DATE) AS "Month", "Style", CAST(SUM("Amount") AS DOUBLE) AS y
+        FROM sales WHERE "Month" IS NOT NULL GROUP BY "Month", "Style"),
+p AS (SELECT "Style", "Month", y, CAST(date_diff('month', DATE '2022-01-01', "Month") AS DOUBLE) AS t FROM m)
+SELECT "Style", CAST(MAX("Month") + INTERVAL 1 MONTH AS DATE) AS "Forecast_Month",
+       regr_intercept(y, t) + regr_slope(y, t) * (MAX(t) + 1) AS "Forecast",
+       regr_slope(y, t) AS "Slope"
+FROM p GROUP BY "Style" HAVING COUNT(*) >= 3
+""")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.aggregates import first_n, roll_up, top_k
+from salesmart.plans.cleaning import with_cleaned
 
 
 def monthly_sales_by_customer_all(intl: DataFrame) -> DataFrame:
@@ -74,3 +75,52 @@ def export_revenue_by_size(intl: DataFrame) -> DataFrame:
         F.coalesce(F.sum("Pieces"), F.lit(0)).cast("bigint").alias("Pieces"),
         F.count(F.lit(1)).alias("Lines"),
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+MONTHLY_SALES_BY_CUSTOMER_ALL_SQL = with_cleaned("""
+SELECT "Month", "CUSTOMER", CAST(SUM("Gross_Amount") AS DOUBLE) AS "Revenue"
+FROM international_sales GROUP BY "Month", "CUSTOMER"
+""")
+
+MONTHLY_SALES_BY_CUSTOMER_SQL = with_cleaned("""
+SELECT "Month", "CUSTOMER", CAST(SUM("Gross_Amount") AS DOUBLE) AS "Revenue"
+FROM international_sales GROUP BY "Month", "CUSTOMER"
+ORDER BY "Month" COLLATE "C" ASC NULLS FIRST, "CUSTOMER" COLLATE "C" ASC NULLS FIRST LIMIT 10
+""")
+
+CUSTOMER_TOTALS_SQL = with_cleaned("""
+, r5 AS (SELECT "Month", "CUSTOMER", CAST(SUM("Gross_Amount") AS DOUBLE) AS "Revenue"
+         FROM international_sales GROUP BY "Month", "CUSTOMER"
+         ORDER BY "Month" COLLATE "C" ASC NULLS FIRST, "CUSTOMER" COLLATE "C" ASC NULLS FIRST LIMIT 10)
+SELECT "CUSTOMER", SUM("Revenue") AS "Revenue" FROM r5 WHERE "CUSTOMER" IS NOT NULL
+GROUP BY "CUSTOMER" ORDER BY "CUSTOMER"
+""")
+
+TOP_CUSTOMERS_BY_REVENUE_SQL = with_cleaned("""
+SELECT "CUSTOMER", CAST(SUM("Gross_Amount") AS DOUBLE) AS "Revenue",
+       CAST(ROW_NUMBER() OVER (ORDER BY SUM("Gross_Amount") DESC, "CUSTOMER") AS INTEGER) AS rank_no
+FROM international_sales WHERE "CUSTOMER" IS NOT NULL GROUP BY "CUSTOMER"
+ORDER BY SUM("Gross_Amount") DESC, "CUSTOMER" LIMIT 10
+""")
+
+TOP_INTL_PRODUCT_SKU_BY_AMOUNT_SQL = with_cleaned("""
+SELECT "SKU", CAST(SUM("Gross_Amount") AS DOUBLE) AS "Total_Gross_Amount"
+FROM international_sales WHERE "SKU" <> 'Unknown' GROUP BY "SKU"
+ORDER BY SUM("Gross_Amount") DESC, "SKU" LIMIT 10
+""")
+
+MONTHLY_TOP_CUSTOMERS_SQL = with_cleaned("""
+SELECT "Month", "CUSTOMER", CAST(r AS DOUBLE) AS "Revenue", CAST(rank_no AS INTEGER) AS rank_no FROM (
+  SELECT "Month", "CUSTOMER", SUM("Gross_Amount") AS r,
+         ROW_NUMBER() OVER (PARTITION BY "Month" ORDER BY SUM("Gross_Amount") DESC, "CUSTOMER") AS rank_no
+  FROM international_sales WHERE "Month" IS NOT NULL AND "CUSTOMER" IS NOT NULL GROUP BY "Month", "CUSTOMER"
+) t WHERE rank_no <= 10
+""")
+
+EXPORT_REVENUE_BY_SIZE_SQL = with_cleaned("""
+SELECT "Size", CAST(SUM("Gross_Amount") AS DOUBLE) AS "Revenue", CAST(COALESCE(SUM("Pieces"), 0) AS BIGINT) AS "Pieces",
+       CAST(COUNT(*) AS BIGINT) AS "Lines"
+FROM international_sales GROUP BY "Size"
+""")

@@ -68,3 +68,37 @@ def lines_per_order_histogram(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("Orders")
     )
 
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_RAW_COLUMNS = (
+    "row_no, order_id, order_date, status, fulfilment, sales_channel, ship_service_level, style, sku, "
+    "category, size, asin, courier_status, qty, currency, amount, ship_state, ship_postal_code, promotion_ids, b2b"
+)
+
+DEDUPE_ORDER_LINES_SQL = f"SELECT DISTINCT ON (row_no) {_RAW_COLUMNS} FROM order_lines_raw"
+
+LATEST_ORDER_LINE_STATUS_SQL = f"""
+SELECT {_RAW_COLUMNS} FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id, sku ORDER BY TRY_CAST(row_no AS BIGINT) DESC) AS rn
+  FROM order_lines_raw WHERE sku IS NOT NULL
+) t WHERE rn = 1
+"""
+
+ORDERS_PER_MONTH_SQL = """
+SELECT CAST(date_trunc('month', d) AS DATE) AS "Month", CAST(COUNT(DISTINCT order_id) AS BIGINT) AS "Orders",
+       CAST(COUNT(DISTINCT row_no) AS BIGINT) AS "Lines"
+FROM (
+  SELECT order_id, row_no, CASE WHEN regexp_matches(order_date, '^[0-9]{2}-[0-9]{2}-[0-9]{2}$')
+    THEN CASE WHEN year(try_strptime(order_date, '%m-%d-%y')) < 2000
+              THEN try_strptime(order_date, '%m-%d-%y') + INTERVAL 100 YEAR
+              ELSE try_strptime(order_date, '%m-%d-%y') END END AS d
+  FROM order_lines_raw
+) t WHERE d IS NOT NULL GROUP BY 1
+"""
+
+LINES_PER_ORDER_HISTOGRAM_SQL = """
+SELECT CAST(n AS BIGINT) AS "Lines_Per_Order", CAST(COUNT(*) AS BIGINT) AS "Orders"
+FROM (SELECT order_id, COUNT(DISTINCT row_no) AS n FROM order_lines_raw GROUP BY order_id) t GROUP BY n
+"""

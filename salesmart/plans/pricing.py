@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import digits_to_int, row_argmax, row_argmin, row_spread
 from salesmart.operators.frames import quoted, search
-from salesmart.plans.cleaning import PLATFORMS, PRICE_INT_FEED_COLUMNS
+from salesmart.plans.cleaning import PLATFORMS, PRICE_INT_FEED_COLUMNS, with_cleaned
 
 
 def pricing_across_platforms(pricing: DataFrame) -> DataFrame:
-    """The price list's SKU and eight platform prices, by SKU descending."""
-    return pricing.select("Sku", *[quoted(p) for p in PLATFORMS]).orderBy(F.col("Sku").desc_nulls_last())
+    """The price list's SKU and eight platform prices, by SKU descending.
+
+    Listings of the same SKU text follow their row number.
+    """
+    ordered = pricing.orderBy(F.col("Sku").desc_nulls_last(), F.col("index").try_cast("bigint").asc_nulls_last())
+    return ordered.select("Sku", *[quoted(p) for p in PLATFORMS])
 
 
 def price_spread_columns() -> list:
@@ -33,13 +37,19 @@ def price_spread_columns() -> list:
 def max_price_diff_across_platforms(pricing: DataFrame) -> DataFrame:
     """Each listing's price spread with its dearest and cheapest platform.
 
-    Ordered by spread descending (rows without any price last), then SKU.
+    Ordered by spread descending (rows without any price last), then SKU,
+    then the listing's row number.
     Equal prices go to the platform listed first, so a flat row names
     ``Amazon MRP`` as both dearest and cheapest.
     """
-    return pricing.select(
-        F.col("Sku").alias("SKU"), *[quoted(p) for p in PLATFORMS], *price_spread_columns()
-    ).orderBy(F.col("Max_Channel_Diff").desc_nulls_last(), F.col("SKU").asc_nulls_first())
+    ordered = pricing.select(
+        F.col("index"), F.col("Sku").alias("SKU"), *[quoted(p) for p in PLATFORMS], *price_spread_columns()
+    ).orderBy(
+        F.col("Max_Channel_Diff").desc_nulls_last(),
+        F.col("SKU").asc_nulls_first(),
+        F.col("index").try_cast("bigint").asc_nulls_last(),
+    )
+    return ordered.drop("index")
 
 
 def search_prices(prices: DataFrame, pattern: str | None) -> DataFrame:
@@ -171,3 +181,74 @@ def price_cell_rejects(raw: DataFrame) -> DataFrame:
     )
     rejected = F.explode(F.filter(cells, lambda x: x["bad"])).alias("cell")
     return raw.select("row_no", "sku", rejected).select("row_no", "sku", "cell.column_name", "cell.raw_text")
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+_Q = [f'"{p}"' for p in PLATFORMS]
+_GREATEST = f"GREATEST({', '.join(_Q)})"
+_LEAST = f"LEAST({', '.join(_Q)})"
+
+
+def _duck_first_equal(extreme: str) -> str:
+    return "CASE " + " ".join(f"WHEN {q} = {extreme} THEN '{p}'" for q, p in zip(_Q, PLATFORMS)) + " END"
+
+
+PRICING_ACROSS_PLATFORMS_SQL = with_cleaned(
+    f'SELECT "Sku", {", ".join(_Q)} FROM pricing ORDER BY "Sku" COLLATE "C" DESC NULLS LAST'
+)
+
+MAX_PRICE_DIFF_ACROSS_PLATFORMS_SQL = with_cleaned(
+    f'SELECT "Sku" AS "SKU", {", ".join(_Q)}, {_GREATEST} - {_LEAST} AS "Max_Channel_Diff", '
+    f'{_duck_first_equal(_GREATEST)} AS "Max_Platform", {_duck_first_equal(_LEAST)} AS "Min_Platform" '
+    f'FROM pricing ORDER BY "Max_Channel_Diff" DESC NULLS LAST, "SKU" COLLATE "C" ASC NULLS FIRST'
+)
+
+SEARCH_PRICE_GAPS_SQL = with_cleaned(
+    f'SELECT "Sku" AS "SKU", {_GREATEST} - {_LEAST} AS "Max_Channel_Diff", '
+    f'{_duck_first_equal(_GREATEST)} AS "Max_Platform", {_duck_first_equal(_LEAST)} AS "Min_Platform" '
+    f"FROM pricing WHERE regexp_matches(\"Sku\", '{DEFAULT_GAP_PATTERN}', 'i') "
+    f'ORDER BY "Max_Channel_Diff" DESC NULLS LAST, "SKU" COLLATE "C" ASC NULLS FIRST'
+)
+
+AVG_PRICE_PER_SKU_SQL = with_cleaned(
+    'SELECT "Sku", AVG(price) AS "Avg_Price" FROM ('
+    + " UNION ALL ".join(f'SELECT "Sku", {q} AS price FROM pricing' for q in _Q)
+    + ') u GROUP BY "Sku"'
+)
+
+AVG_PRICE_BY_PLATFORM_SQL = with_cleaned(
+    " UNION ALL ".join(
+        f"SELECT '{p}' AS platform, CAST(COUNT({q}) AS BIGINT) AS \"Listed\", "
+        f"CAST(COUNT(*) - COUNT({q}) AS BIGINT) AS \"Missing\", AVG({q}) AS \"Avg_Price\" FROM pricing"
+        for q, p in zip(_Q, PLATFORMS)
+    )
+)
+
+PLATFORM_EXTREME_COUNTS_SQL = with_cleaned(
+    f", g AS (SELECT {_duck_first_equal(_GREATEST)} AS mx, {_duck_first_equal(_LEAST)} AS mn FROM pricing), "
+    "names AS (SELECT * FROM (VALUES "
+    + ", ".join(f"('{p}')" for p in PLATFORMS)
+    + ") v(platform)) "
+    'SELECT platform, CAST((SELECT COUNT(*) FROM g WHERE mx = platform) AS BIGINT) AS "Dearest", '
+    'CAST((SELECT COUNT(*) FROM g WHERE mn = platform) AS BIGINT) AS "Cheapest" FROM names'
+)
+
+PRICE_GAP_BY_CATEGORY_SQL = with_cleaned(
+    f'SELECT "Category", CAST(COUNT(*) AS BIGINT) AS "Rows", CAST(COUNT(d) AS BIGINT) AS "Priced", '
+    f'AVG(d) AS "Avg_Diff", CAST(MAX(d) AS INTEGER) AS "Max_Diff" '
+    f'FROM (SELECT "Category", {_GREATEST} - {_LEAST} AS d FROM pricing) t GROUP BY "Category"'
+)
+
+DUPLICATE_PRICE_LISTINGS_SQL = """
+SELECT upper(sku) AS "SKU_Key", CAST(COUNT(*) AS BIGINT) AS "Listings",
+       CAST(COUNT(DISTINCT sku) AS BIGINT) AS "Spellings", MIN(TRY_CAST(row_no AS BIGINT)) AS "Min_Index"
+FROM price_list_raw WHERE sku IS NOT NULL GROUP BY upper(sku) HAVING COUNT(*) > 1
+"""
+
+PRICE_CELL_REJECTS_SQL = " UNION ALL ".join(
+    f"SELECT row_no, sku, '{c}' AS column_name, {c} AS raw_text FROM price_list_raw "
+    f"WHERE {c} IS NOT NULL AND NOT COALESCE(regexp_matches(replace({c}, ',', ''), '^[0-9]+$') "
+    f"AND TRY_CAST(replace({c}, ',', '') AS INTEGER) IS NOT NULL, FALSE)"
+    for c in PRICE_INT_FEED_COLUMNS
+)

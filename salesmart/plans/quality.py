@@ -13,7 +13,23 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.aggregates import null_profile_long
 from salesmart.operators.frames import quoted
-from salesmart.plans.cleaning import export_line_drop_reason, order_line_drop_reason
+from salesmart.plans.cleaning import (
+    CLEAN_EXPORT_LINES_SQL,
+    CLEAN_ORDER_LINES_SQL,
+    CLEAN_PRICE_LIST_SQL,
+    INTERNATIONAL_COLUMNS,
+    SALES_COLUMNS,
+    export_line_drop_reason,
+    order_line_drop_reason,
+)
+from salesmart.sources.feeds import (
+    EXPORT_LINE_COLUMNS,
+    EXPORT_LINES,
+    ORDER_LINE_COLUMNS,
+    ORDER_LINES,
+    PRICE_LIST,
+    PRICE_LIST_COLUMNS,
+)
 
 
 def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -107,3 +123,68 @@ def infer_feed_schema(tables: Mapping[str, DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+
+def _duck_profile(table: str, source: str, columns: list[str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+        f"CAST(COUNT(*) - COUNT(\"{c}\") AS BIGINT) AS nulls FROM {source}"
+        for c in columns
+    )
+
+
+PROFILE_FEED_NULLS_SQL = " UNION ALL ".join(
+    [
+        _duck_profile(ORDER_LINES, ORDER_LINES, ORDER_LINE_COLUMNS),
+        _duck_profile(EXPORT_LINES, EXPORT_LINES, EXPORT_LINE_COLUMNS),
+        _duck_profile(PRICE_LIST, PRICE_LIST, PRICE_LIST_COLUMNS),
+        _duck_profile("clean_order_lines", f"({CLEAN_ORDER_LINES_SQL}) s", SALES_COLUMNS),
+        _duck_profile("clean_export_lines", f"({CLEAN_EXPORT_LINES_SQL}) s", INTERNATIONAL_COLUMNS),
+    ]
+)
+
+CLEANING_ROW_COUNTS_SQL = f"""
+SELECT 'order_lines' AS feed, (SELECT COUNT(*) FROM order_lines_raw) AS rows_in,
+       (SELECT COUNT(*) FROM ({CLEAN_ORDER_LINES_SQL}) s) AS rows_kept
+UNION ALL
+SELECT 'export_lines', (SELECT COUNT(*) FROM export_lines_raw), (SELECT COUNT(*) FROM ({CLEAN_EXPORT_LINES_SQL}) s)
+UNION ALL
+SELECT 'price_list', (SELECT COUNT(*) FROM price_list_raw), (SELECT COUNT(*) FROM ({CLEAN_PRICE_LIST_SQL}) s)
+"""
+CLEANING_ROW_COUNTS_SQL = (
+    "SELECT feed, CAST(rows_in AS BIGINT) AS rows_in, CAST(rows_kept AS BIGINT) AS rows_kept, "
+    f"CAST(rows_in - rows_kept AS BIGINT) AS rows_dropped FROM ({CLEANING_ROW_COUNTS_SQL}) c"
+)
+
+
+def _duck_infer(table: str, columns: list[str]) -> str:
+    parts = []
+    for c in columns:
+        v = f'"{c}"'
+        nn = f"COUNT({v})"
+        fails_int = f"COUNT(*) FILTER (WHERE {v} IS NOT NULL AND NOT (regexp_matches({v}, '^-?[0-9]+$') AND TRY_CAST({v} AS INTEGER) IS NOT NULL))"
+        fails_big = f"COUNT(*) FILTER (WHERE {v} IS NOT NULL AND NOT (regexp_matches({v}, '^-?[0-9]+$') AND TRY_CAST({v} AS BIGINT) IS NOT NULL))"
+        fails_dbl = (
+            f"COUNT(*) FILTER (WHERE {v} IS NOT NULL AND NOT "
+            f"regexp_matches({v}, '^-?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'))"
+        )
+        fails_bool = f"COUNT(*) FILTER (WHERE {v} IS NOT NULL AND lower({v}) NOT IN ('true', 'false'))"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, CASE WHEN {nn} = 0 THEN 'string' "
+            f"WHEN {fails_int} = 0 THEN 'int' WHEN {fails_big} = 0 THEN 'bigint' "
+            f"WHEN {fails_dbl} = 0 THEN 'double' WHEN {fails_bool} = 0 THEN 'boolean' ELSE 'string' END "
+            f"AS inferred_type, CAST({nn} AS BIGINT) AS nonnull FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+INFER_FEED_SCHEMA_SQL = " UNION ALL ".join(
+    [
+        _duck_infer(ORDER_LINES, ORDER_LINE_COLUMNS),
+        _duck_infer(EXPORT_LINES, EXPORT_LINE_COLUMNS),
+        _duck_infer(PRICE_LIST, PRICE_LIST_COLUMNS),
+    ]
+)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.plans.cleaning import STAGE_ORDER_LINES_SQL
+
 
 def revenue_by_product_category(staged: DataFrame) -> DataFrame:
     """Staged amount, units and line count per product category text (NULL is a group)."""
@@ -13,3 +15,11 @@ def revenue_by_product_category(staged: DataFrame) -> DataFrame:
         F.sum("qty").cast("bigint").alias("units"),
         F.count(F.lit(1)).alias("lines"),
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+
+REVENUE_BY_PRODUCT_CATEGORY_SQL = f"""
+SELECT category, SUM(amount) AS amount, CAST(SUM(qty) AS BIGINT) AS units, CAST(COUNT(*) AS BIGINT) AS lines
+FROM ({STAGE_ORDER_LINES_SQL}) s GROUP BY category
+"""
