@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import cleaning, combined, domestic, export, order_feed, pricing, quality, staged
-from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINES, PRICE_LIST, read_feed
+from salesmart.plans import batch, cleaning, combined, domestic, estimates, export, order_feed, pricing, quality, staged
+from salesmart.session import scratch_path
+from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINES, PRICE_LIST, feed_path, read_feed
 
 
 def _orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,3 +270,39 @@ def realized_price_vs_list(spark: SparkSession, folder: str) -> DataFrame:
 
 def unpriced_sold_skus(spark: SparkSession, folder: str) -> DataFrame:
     return combined.unpriced_sold_skus(_sales(spark, folder), _prices(spark, folder))
+
+
+# ------------------------------------------------------------- estimates
+
+
+def approx_distinct_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_orders_by_month(_orders(spark, folder))
+
+
+def approx_distinct_skus_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_distinct_skus_by_month(_sales(spark, folder))
+
+
+def approx_amount_quantiles_by_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_amount_quantiles_by_fulfilment(_sales(spark, folder))
+
+
+def approx_heavy_hitter_skus(spark: SparkSession, folder: str) -> DataFrame:
+    return estimates.approx_heavy_hitter_skus(_sales(spark, folder))
+
+
+# ------------------------------------------------------------ batch jobs
+
+
+def _feed_paths(folder: str) -> dict[str, str]:
+    return {name: feed_path(folder, name) for name in (ORDER_LINES, EXPORT_LINES, PRICE_LIST)}
+
+
+def build_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the seven reports under a fresh folder in the session's checkpoint area."""
+    return batch.build_reports(spark, _feed_paths(folder), scratch_path(spark, "reports"))
+
+
+def publish_cleaned_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three cleaned tables under a fresh folder in the session's checkpoint area."""
+    return batch.publish_cleaned_tables(spark, _feed_paths(folder), scratch_path(spark, "cleaned"))
