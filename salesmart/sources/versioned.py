@@ -1,0 +1,105 @@
+"""A Parquet table kept as numbered, atomically published versions.
+
+Each commit writes a complete new version into a fresh folder
+``<root>/v=<number>-<attempt>``; Spark's job commit writes ``_SUCCESS`` there
+only when every task has finished.  Readers take the highest-numbered version
+that has the marker, so a stopped or failed write is never visible and a
+reader never sees a mix of two versions.  Committing a version number that
+is already committed does nothing, which makes replays (for example a
+streaming micro-batch run again after a restart) idempotent.
+
+Folders of failed attempts are left in place; nothing here deletes data.
+The file system is reached through Hadoop's API, so the root may be a local
+path, HDFS or an object store.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_VERSION_DIR = re.compile(r"^v=(\d+)-[0-9a-f]+$")
+
+
+class VersionedTable:
+    """Numbered versions of one table under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    # -- file system helpers -------------------------------------------------
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed(self) -> dict[int, str]:
+        """Committed version numbers and their folders."""
+        root, fs = self._fs()
+        if not fs.exists(root):
+            return {}
+        out: dict[int, str] = {}
+        for status in fs.listStatus(root):
+            if not status.isDirectory():
+                continue
+            name = status.getPath().getName()
+            m = _VERSION_DIR.match(name)
+            if not m:
+                continue
+            success = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(success):
+                n = int(m.group(1))
+                folder = f"{self.root}/{name}"
+                if n not in out or folder < out[n]:
+                    out[n] = folder
+        return out
+
+    def latest_version(self) -> int | None:
+        done = self.committed()
+        return max(done) if done else None
+
+    def read(self, version: int | None = None) -> DataFrame | None:
+        """The given (default: latest) committed version, or None if there is none."""
+        done = self.committed()
+        if not done:
+            return None
+        n = max(done) if version is None else version
+        if n not in done:
+            return None
+        return self.spark.read.parquet(done[n])
+
+    def commit(self, df: DataFrame, version: int | None = None) -> int:
+        """Write ``df`` as ``version`` (default: latest + 1) unless it is already committed."""
+        done = self.committed()
+        n = version if version is not None else (max(done) + 1 if done else 1)
+        if n in done:
+            return n
+        df.write.mode("errorifexists").parquet(f"{self.root}/v={n:010d}-{uuid.uuid4().hex}")
+        return n
+
+
+class AppendLog:
+    """An append-only table: each append is its own atomically committed folder.
+
+    The table is the union of the committed folders.  A stopped append leaves
+    a folder without ``_SUCCESS``, which readers ignore.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._versions = VersionedTable(spark, root)
+        self.spark = spark
+
+    def folders(self) -> list[str]:
+        done = self._versions.committed()
+        return [done[n] for n in sorted(done)]
+
+    def read(self) -> DataFrame | None:
+        folders = self.folders()
+        return self.spark.read.parquet(*folders) if folders else None
+
+    def append(self, df: DataFrame, sequence: int | None = None) -> int:
+        """Commit ``df`` as the next increment (or as ``sequence``, idempotently)."""
+        return self._versions.commit(df, sequence)
