@@ -11,7 +11,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import batch, cleaning, combined, domestic, estimates, export, order_feed, pricing, quality, staged
+from salesmart.plans import (
+    batch,
+    cleaning,
+    combined,
+    domestic,
+    estimates,
+    export,
+    models,
+    order_feed,
+    pricing,
+    quality,
+    staged,
+)
 from salesmart.session import scratch_path
 from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINES, PRICE_LIST, feed_path, read_feed
 
@@ -306,3 +318,14 @@ def build_reports(spark: SparkSession, folder: str) -> DataFrame:
 def publish_cleaned_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Write the three cleaned tables under a fresh folder in the session's checkpoint area."""
     return batch.publish_cleaned_tables(spark, _feed_paths(folder), scratch_path(spark, "cleaned"))
+
+
+# ----------------------------------------------------------------- models
+
+
+def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.cancellation_risk_model(_orders(spark, folder))
+
+
+def sku_price_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.sku_price_clusters(_pricing(spark, folder))
