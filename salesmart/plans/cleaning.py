@@ -53,14 +53,16 @@ SALES_COLUMNS = [
 ]
 
 
-def clean_order_lines(raw: DataFrame) -> DataFrame:
+def clean_order_lines(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Type the domestic feed into the ``sales`` table.
 
     Dates must be zero-padded ``MM-dd-yy`` real dates, else NULL (the row
     stays).  Style, SKU and courier status fall back to ``Unknown`` when NULL
     or empty.  Quantity truncates toward zero; amount is exact
     ``decimal(18,2)``.  Rows whose amount or quantity does not parse are
-    dropped; repeated feed rows are kept.
+    dropped; repeated feed rows are kept.  Raw columns named in ``keep`` are
+    carried unchanged after the typed ones, for reports on feed attributes
+    the ``sales`` table does not hold.
     """
     typed = raw.select(
         parse_date("order_date").alias("Date"),
@@ -74,9 +76,11 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
         order_amount().alias("Amount"),
         parse_bool("b2b").alias("B2B"),
         F.col("currency").alias("Currency"),
+        *[F.col(c) for c in keep],
     )
     kept = typed.where(F.col("Amount").isNotNull() & F.col("Qty").isNotNull())
-    return kept.withColumn("Month", month_key("Date"))
+    out = kept.withColumn("Month", month_key("Date"))
+    return out.select(*SALES_COLUMNS, *keep)
 
 
 def order_line_drop_reason() -> Column:

@@ -211,6 +211,12 @@ SEARCH_PRICE_GAPS_SQL = with_cleaned(
     f'ORDER BY "Max_Channel_Diff" DESC NULLS LAST, "SKU" COLLATE "C" ASC NULLS FIRST'
 )
 
+SEARCH_PRICES_SQL = with_cleaned(
+    f'SELECT "Sku", {", ".join(_Q)} FROM pricing '
+    f"WHERE regexp_matches(\"Sku\", '{DEFAULT_GAP_PATTERN}', 'i') "
+    'ORDER BY "Sku" COLLATE "C" DESC NULLS LAST'
+)
+
 AVG_PRICE_PER_SKU_SQL = with_cleaned(
     'SELECT "Sku", AVG(price) AS "Avg_Price" FROM ('
     + " UNION ALL ".join(f'SELECT "Sku", {q} AS price FROM pricing' for q in _Q)

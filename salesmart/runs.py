@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import (
+    attributes,
     batch,
     cleaning,
     combined,
@@ -329,3 +330,18 @@ def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def sku_price_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return models.sku_price_clusters(_pricing(spark, folder))
+
+
+# ----------------------------------------------------- feed attributes
+
+
+def revenue_by_ship_state(spark: SparkSession, folder: str) -> DataFrame:
+    return attributes.revenue_by_ship_state(_orders(spark, folder))
+
+
+def revenue_by_service_level(spark: SparkSession, folder: str) -> DataFrame:
+    return attributes.revenue_by_service_level(_orders(spark, folder))
+
+
+def promotion_code_usage(spark: SparkSession, folder: str) -> DataFrame:
+    return attributes.promotion_code_usage(_orders(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from salesmart import runs
-from salesmart.plans import cleaning, combined, domestic, export, order_feed, pricing, quality, staged
+from salesmart.plans import attributes, cleaning, combined, domestic, export, order_feed, pricing, quality, staged
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 # (job, reference SQL, columns whose order is part of the result)
@@ -60,6 +60,10 @@ CASES = {
     "style_revenue_by_channel": (runs.style_revenue_by_channel, combined.STYLE_REVENUE_BY_CHANNEL_SQL, ()),
     "realized_price_vs_list": (runs.realized_price_vs_list, combined.REALIZED_PRICE_VS_LIST_SQL, ()),
     "unpriced_sold_skus": (runs.unpriced_sold_skus, combined.UNPRICED_SOLD_SKUS_SQL, ()),
+    "revenue_by_ship_state": (runs.revenue_by_ship_state, attributes.REVENUE_BY_SHIP_STATE_SQL, ()),
+    "revenue_by_service_level": (runs.revenue_by_service_level, attributes.REVENUE_BY_SERVICE_LEVEL_SQL, ()),
+    "promotion_code_usage": (runs.promotion_code_usage, attributes.PROMOTION_CODE_USAGE_SQL, ()),
+    "search_prices": (runs.search_prices, pricing.SEARCH_PRICES_SQL, ("Sku",)),
 }
 
 
