@@ -10,6 +10,7 @@ folders lazily, by reading them back.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,13 @@ def _union_all(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def build_reports(spark: SparkSession, inputs: Mapping[str, str], out_dir: str) -> DataFrame:
+def build_reports(
+    spark: SparkSession,
+    inputs: Mapping[str, str],
+    out_dir: str,
+    persist: bool = False,
+    parallel_writes: int = 4,
+) -> DataFrame:
     """Profile and clean the three feeds, then write the seven report folders.
 
     ``inputs`` maps ``order_lines_raw``, ``export_lines_raw`` and
@@ -51,25 +58,26 @@ def build_reports(spark: SparkSession, inputs: Mapping[str, str], out_dir: str)
     ``<out_dir>/<report name>``, replacing earlier content.  The NULL profile
     of the raw and cleaned tables is written to ``<out_dir>/_profile``.
     Returns (report, row_count) rows read back from the written folders.
+
+    Each report reads only the columns it needs, so by default nothing is
+    persisted: re-scanning a few Parquet columns costs less than caching the
+    whole cleaned table at scale.  ``persist=True`` caches the cleaned tables
+    instead, which helps when the feeds are CSV text.  Up to
+    ``parallel_writes`` report jobs are submitted at once, so small reports
+    overlap instead of leaving executors idle between jobs.
     """
     raw_orders = read_feed_at(spark, inputs[ORDER_LINES], ORDER_LINES)
     raw_exports = read_feed_at(spark, inputs[EXPORT_LINES], EXPORT_LINES)
     raw_prices = read_feed_at(spark, inputs[PRICE_LIST], PRICE_LIST)
 
-    sales = cleaning.clean_order_lines(raw_orders).persist(StorageLevel.MEMORY_AND_DISK)
-    intl = cleaning.clean_export_lines(raw_exports).persist(StorageLevel.MEMORY_AND_DISK)
-    prices = cleaning.clean_price_list(raw_prices).persist(StorageLevel.MEMORY_AND_DISK)
+    sales = cleaning.clean_order_lines(raw_orders)
+    intl = cleaning.clean_export_lines(raw_exports)
+    prices = cleaning.clean_price_list(raw_prices)
+    if persist:
+        sales, intl, prices = (t.persist(StorageLevel.MEMORY_AND_DISK) for t in (sales, intl, prices))
     out = out_dir.rstrip("/")
     try:
-        profile = quality.profile_nulls(
-            {
-                ORDER_LINES: raw_orders,
-                EXPORT_LINES: raw_exports,
-                PRICE_LIST: raw_prices,
-                "clean_order_lines": sales,
-                "clean_export_lines": intl,
-            }
-        )
+        profile = quality.feed_null_profiles(raw_orders, raw_exports, raw_prices)
         write_parquet(profile.coalesce(1), f"{out}/_profile")
         reports = {
             "monthly_sales_by_category": domestic.monthly_sales_by_category(sales),
@@ -80,12 +88,14 @@ def build_reports(spark: SparkSession, inputs: Mapping[str, str], out_dir: str)
             "pricing_across_platforms": pricing.pricing_across_platforms(prices),
             "max_price_diff_across_platforms": pricing.max_price_diff_across_platforms(prices),
         }
-        for name in REPORTS:
-            write_parquet(reports[name], f"{out}/{name}")
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            done = [pool.submit(write_parquet, reports[name], f"{out}/{name}") for name in REPORTS]
+            for f in done:
+                f.result()
     finally:
-        sales.unpersist()
-        intl.unpersist()
-        prices.unpersist()
+        if persist:
+            for t in (sales, intl, prices):
+                t.unpersist()
     return _union_all([row_count(spark, f"{out}/{name}", "report", name) for name in REPORTS])
 
 

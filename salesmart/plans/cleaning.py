@@ -53,6 +53,30 @@ SALES_COLUMNS = [
 ]
 
 
+def order_line_columns() -> list[tuple[str, Column]]:
+    """The typed ``sales`` columns as (name, expression) over a raw domestic row."""
+    date = parse_date("order_date")
+    return [
+        ("Date", date),
+        ("Status", F.col("status")),
+        ("Fulfilment", F.col("fulfilment")),
+        ("Style", fill_blank("style")),
+        ("SKU", fill_blank("sku")),
+        ("ASIN", F.col("asin")),
+        ("Courier_Status", fill_blank("courier_status")),
+        ("Qty", order_qty()),
+        ("Amount", order_amount()),
+        ("B2B", parse_bool("b2b")),
+        ("Currency", F.col("currency")),
+        ("Month", month_key(date)),
+    ]
+
+
+def order_line_kept() -> Column:
+    """True when a raw domestic row survives cleaning: amount and quantity both parse."""
+    return order_amount().isNotNull() & order_qty().isNotNull()
+
+
 def clean_order_lines(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Type the domestic feed into the ``sales`` table.
 
@@ -64,23 +88,9 @@ def clean_order_lines(raw: DataFrame, keep: list[str] | tuple[str, ...] = ()) ->
     carried unchanged after the typed ones, for reports on feed attributes
     the ``sales`` table does not hold.
     """
-    typed = raw.select(
-        parse_date("order_date").alias("Date"),
-        F.col("status").alias("Status"),
-        F.col("fulfilment").alias("Fulfilment"),
-        fill_blank("style").alias("Style"),
-        fill_blank("sku").alias("SKU"),
-        F.col("asin").alias("ASIN"),
-        fill_blank("courier_status").alias("Courier_Status"),
-        order_qty().alias("Qty"),
-        order_amount().alias("Amount"),
-        parse_bool("b2b").alias("B2B"),
-        F.col("currency").alias("Currency"),
-        *[F.col(c) for c in keep],
+    return raw.where(order_line_kept()).select(
+        *[expr.alias(name) for name, expr in order_line_columns()], *[F.col(c) for c in keep]
     )
-    kept = typed.where(F.col("Amount").isNotNull() & F.col("Qty").isNotNull())
-    out = kept.withColumn("Month", month_key("Date"))
-    return out.select(*SALES_COLUMNS, *keep)
 
 
 def order_line_drop_reason() -> Column:
@@ -149,6 +159,26 @@ def export_date_shaped() -> Column:
     return F.coalesce(F.col("sale_date").rlike(PADDED_DATE_PATTERN), F.lit(False))
 
 
+def export_line_columns() -> list[tuple[str, Column]]:
+    """The typed ``international_sales`` columns as (name, expression) over a raw export row."""
+    return [
+        ("Date", parse_date("sale_date")),
+        ("Month", F.col("month_label")),
+        ("CUSTOMER", F.col("customer")),
+        ("Style", fill_blank("style")),
+        ("SKU", fill_blank("sku")),
+        ("Size", fill_blank("size")),
+        ("Pieces", truncate_to_int("pcs")),
+        ("Rate", parse_money("rate")),
+        ("Gross_Amount", export_gross_amount()),
+    ]
+
+
+def export_line_kept() -> Column:
+    """True when a raw export row survives cleaning: date-shaped and a parsable gross amount."""
+    return export_date_shaped() & export_gross_amount().isNotNull()
+
+
 def clean_export_lines(raw: DataFrame) -> DataFrame:
     """Type the export feed into the ``international_sales`` table.
 
@@ -156,18 +186,7 @@ def clean_export_lines(raw: DataFrame) -> DataFrame:
     it) and whose gross amount parses once commas are removed.  The rate is
     parsed without removing commas, so ``1,100.00`` gives NULL.
     """
-    kept = raw.where(export_date_shaped() & export_gross_amount().isNotNull())
-    return kept.select(
-        parse_date("sale_date").alias("Date"),
-        F.col("month_label").alias("Month"),
-        F.col("customer").alias("CUSTOMER"),
-        fill_blank("style").alias("Style"),
-        fill_blank("sku").alias("SKU"),
-        fill_blank("size").alias("Size"),
-        truncate_to_int("pcs").alias("Pieces"),
-        parse_money("rate").alias("Rate"),
-        export_gross_amount().alias("Gross_Amount"),
-    )
+    return raw.where(export_line_kept()).select(*[expr.alias(name) for name, expr in export_line_columns()])
 
 
 def export_line_drop_reason() -> Column:

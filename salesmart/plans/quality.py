@@ -19,8 +19,12 @@ from salesmart.plans.cleaning import (
     CLEAN_PRICE_LIST_SQL,
     INTERNATIONAL_COLUMNS,
     SALES_COLUMNS,
+    export_line_columns,
     export_line_drop_reason,
+    export_line_kept,
+    order_line_columns,
     order_line_drop_reason,
+    order_line_kept,
 )
 from salesmart.sources.feeds import (
     EXPORT_LINE_COLUMNS,
@@ -41,6 +45,43 @@ def profile_nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def profile_with_cleaned(
+    raw: DataFrame,
+    raw_name: str,
+    cleaned_name: str,
+    cleaned_columns: list[tuple[str, Column]],
+    kept: Column,
+) -> DataFrame:
+    """NULL profiles of a raw feed and of its cleaned table from one scan of the feed.
+
+    The cleaned columns are evaluated as expressions on the raw rows and
+    counted only where ``kept`` holds, which is exactly the cleaned table.
+    """
+    aggs = [F.count_if(quoted(c).isNull()).cast("bigint").alias(f"r__{i}") for i, c in enumerate(raw.columns)]
+    aggs += [
+        F.count_if(kept & expr.isNull()).cast("bigint").alias(f"c__{i}") for i, (_, expr) in enumerate(cleaned_columns)
+    ]
+    rows = [
+        F.struct(F.lit(raw_name).alias("table_name"), F.lit(c).alias("column_name"), F.col(f"r__{i}").alias("nulls"))
+        for i, c in enumerate(raw.columns)
+    ] + [
+        F.struct(F.lit(cleaned_name).alias("table_name"), F.lit(n).alias("column_name"), F.col(f"c__{i}").alias("nulls"))
+        for i, (n, _) in enumerate(cleaned_columns)
+    ]
+    return raw.agg(*aggs).select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+
+
+def feed_null_profiles(order_lines: DataFrame, export_lines: DataFrame, price_list: DataFrame) -> DataFrame:
+    """NULL profiles of the three raw feeds and the two cleaned sales tables, one scan per feed."""
+    return (
+        profile_with_cleaned(order_lines, ORDER_LINES, "clean_order_lines", order_line_columns(), order_line_kept())
+        .unionByName(
+            profile_with_cleaned(export_lines, EXPORT_LINES, "clean_export_lines", export_line_columns(), export_line_kept())
+        )
+        .unionByName(null_profile_long(price_list, PRICE_LIST))
+    )
+
+
 def cleaning_row_counts(order_lines: DataFrame, export_lines: DataFrame, price_list: DataFrame) -> DataFrame:
     """Rows read, kept and dropped by each batch cleaner, one pass per feed.
 

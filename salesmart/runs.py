@@ -81,15 +81,7 @@ def quarantine_export_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_feed_nulls(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.profile_nulls(
-        {
-            ORDER_LINES: _orders(spark, folder),
-            EXPORT_LINES: _exports(spark, folder),
-            PRICE_LIST: _prices(spark, folder),
-            "clean_order_lines": _sales(spark, folder),
-            "clean_export_lines": _intl(spark, folder),
-        }
-    )
+    return quality.feed_null_profiles(_orders(spark, folder), _exports(spark, folder), _prices(spark, folder))
 
 
 def cleaning_row_counts(spark: SparkSession, folder: str) -> DataFrame:
