@@ -1,15 +1,18 @@
 """Keyed deduplication and last-writer-wins upserts.
 
-These are hash aggregates on the key, so each key is resolved on one reducer
-after a map-side partial aggregate.  Nothing is sorted: ``max_by`` keeps the
-winning row per key in a single pass.
+Each key is resolved on one reducer: rows are hash-partitioned by the key,
+sorted within the partition and the first row per key is kept
+(``row_number() = 1``, which Spark also pre-filters before the shuffle).
+This beats a ``first``/``max_by`` aggregate over string columns, which Spark
+can only run as a sort-based aggregate on both sides of the shuffle.  Keys
+here are near-unique (feed rows, order lines), so no key is hot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.frames import quoted
@@ -17,7 +20,8 @@ from salesmart.operators.frames import quoted
 
 def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct key; use when rows sharing a key are identical."""
-    return df.dropDuplicates(list(keys))
+    w = Window.partitionBy(*[quoted(k) for k in keys]).orderBy(*[quoted(k) for k in keys])
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def latest_by_key(
@@ -32,15 +36,11 @@ def latest_by_key(
     Rows whose ``order`` is NULL never win over a row with a value.  With
     ``drop_null_keys`` rows with any NULL key column are excluded first.
     """
-    cols = df.columns
     if drop_null_keys:
         for k in keys:
             df = df.where(quoted(k).isNotNull())
-    packed = F.struct(*[quoted(c) for c in cols])
-    winners = df.groupBy(*[quoted(k).alias(f"__k{i}") for i, k in enumerate(keys)]).agg(
-        F.max_by(packed, order).alias("__row")
-    )
-    return winners.select(*[F.col(f"__row.`{c}`").alias(c) for c in cols])
+    w = Window.partitionBy(*[quoted(k) for k in keys]).orderBy(order.desc_nulls_last())
+    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
 
 
 def merge_latest(

@@ -61,23 +61,32 @@ _SUMMARY_SCHEMA = StructType(
 )
 
 
+_NULL_KEY = "\u0000null"
+
+
 def _misra_gries(key: str, k: int):
+    """Per-partition Misra-Gries summary with at most ``k`` counters, merged batch by batch.
+
+    Counters are a pandas Series indexed by key, so merging a batch and
+    pruning are vectorized; nothing loops over rows in Python.
+    """
+
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
+        counters = pd.Series(dtype="int64")
         total = 0
         for pdf in batches:
             total += len(pdf)
-            for value, c in pdf[key].value_counts(dropna=False).items():
-                counters[value] = counters.get(value, 0) + int(c)
+            counts = pdf[key].fillna(_NULL_KEY).value_counts()
+            counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > k:
                 # Subtract the (k+1)-th largest count and keep what stays positive.
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {v: c - cut for v, c in counters.items() if c > cut}
-        keys = [None if (isinstance(v, float) and math.isnan(v)) else v for v in counters]
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        keys = [None if v == _NULL_KEY else v for v in counters.index]
         yield pd.DataFrame(
             {
                 "key": keys + [None],
-                "count": list(counters.values()) + [total],
+                "count": counters.tolist() + [total],
                 "is_total": [False] * len(keys) + [True],
             }
         )
