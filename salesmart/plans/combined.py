@@ -55,7 +55,7 @@ def realized_price_vs_list(sales: DataFrame, pricing: DataFrame) -> DataFrame:
         .agg(F.min("`Amazon MRP`").alias("List_Price"))
     )
     joined = sold.join(listed, "SKU_Key", "inner")
-    unit_price = (F.col("_rev") / F.col("Units")).cast("double")
+    unit_price = F.col("_rev").cast("double") / F.col("Units")
     return joined.select(
         "SKU_Key",
         "Units",

@@ -136,7 +136,7 @@ def b2b_revenue_share(sales: DataFrame) -> DataFrame:
     total = F.sum("_rev").over(Window.partitionBy())
     return grouped.select(
         "B2B", _money("_rev").alias("Revenue"), "Lines",
-        F.when(total != 0, (F.col("_rev") / total).cast("double")).alias("Share"),
+        F.when(total != 0, F.col("_rev").cast("double") / total.cast("double")).alias("Share"),
     )
 
 
