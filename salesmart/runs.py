@@ -42,14 +42,17 @@ def _prices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the domestic feed into the ``sales`` table."""
     return cleaning.clean_order_lines(_orders(spark, folder))
 
 
 def _intl(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the export feed into the ``international_sales`` table."""
     return cleaning.clean_export_lines(_exports(spark, folder))
 
 
 def _pricing(spark: SparkSession, folder: str) -> DataFrame:
+    """Type the price list into the ``pricing`` table; every row and column kept."""
     return cleaning.clean_price_list(_prices(spark, folder))
 
 
@@ -57,38 +60,47 @@ def _pricing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed domestic ``sales`` table; rows whose amount or quantity does not parse are dropped."""
     return _sales(spark, folder)
 
 
 def clean_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed export ``international_sales`` table; shifted and unpriced rows are dropped."""
     return _intl(spark, folder)
 
 
 def clean_price_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed ``pricing`` table with guarded integer prices; every listing kept."""
     return _pricing(spark, folder)
 
 
 def stage_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The loader's staging form of the domestic feed; every row is kept."""
     return cleaning.stage_order_lines(_orders(spark, folder))
 
 
 def quarantine_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw domestic rows that :func:`clean_order_lines` drops, with the reason."""
     return cleaning.quarantine_order_lines(_orders(spark, folder))
 
 
 def quarantine_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw export rows that :func:`clean_export_lines` drops, with the reason."""
     return cleaning.quarantine_export_lines(_exports(spark, folder))
 
 
 def profile_feed_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL profiles of the three raw feeds and the two cleaned sales tables, one scan per feed."""
     return quality.feed_null_profiles(_orders(spark, folder), _exports(spark, folder), _prices(spark, folder))
 
 
 def cleaning_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read, kept and dropped by each batch cleaner, one pass per feed."""
     return quality.cleaning_row_counts(_orders(spark, folder), _exports(spark, folder), _prices(spark, folder))
 
 
 def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`infer_types` for several tables, stacked."""
     return quality.infer_feed_schema(
         {ORDER_LINES: _orders(spark, folder), EXPORT_LINES: _exports(spark, folder), PRICE_LIST: _prices(spark, folder)}
     )
@@ -98,18 +110,22 @@ def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct ``row_no``; re-delivered copies are dropped."""
     return order_feed.dedupe_order_lines(_orders(spark, folder))
 
 
 def latest_order_line_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest delivered state of each order line (order and SKU)."""
     return order_feed.latest_order_line_status(_orders(spark, folder))
 
 
 def orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct orders and distinct feed rows per calendar month."""
     return order_feed.orders_per_month(_orders(spark, folder))
 
 
 def lines_per_order_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many orders have each number of distinct lines (feed rows)."""
     return order_feed.lines_per_order_histogram(_orders(spark, folder))
 
 
@@ -117,70 +133,87 @@ def lines_per_order_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` styles with the highest all-time revenue (undated rows count)."""
     return domestic.top_categories(_sales(spark, folder))
 
 
 def monthly_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of the top ``k`` styles, ordered by month and style."""
     return domestic.monthly_sales_by_category(_sales(spark, folder))
 
 
 def top_product_sku_by_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` SKUs with the highest revenue and their line counts."""
     return domestic.top_product_sku_by_amount(_sales(spark, folder))
 
 
 def sales_by_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and line count per fulfilment channel (unordered)."""
     return domestic.sales_by_fulfilment(_sales(spark, folder))
 
 
 def fulfilment_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each channel's fraction of revenue, from :func:`sales_by_fulfilment` rows."""
     return domestic.fulfilment_share(domestic.sales_by_fulfilment(_sales(spark, folder)))
 
 
 def monthly_revenue_by_style(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and line count per month and style (every style, dated rows)."""
     return domestic.monthly_revenue_by_style(_sales(spark, folder))
 
 
 def monthly_revenue_by_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and line count per month and fulfilment channel."""
     return domestic.monthly_revenue_by_fulfilment(_sales(spark, folder))
 
 
 def revenue_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and line count per status text exactly as delivered."""
     return domestic.revenue_by_status(_sales(spark, folder))
 
 
 def cancelled_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month, line count, cancelled line count and their ratio."""
     return domestic.cancelled_share_by_month(_sales(spark, folder))
 
 
 def b2b_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, line count and revenue share of business vs consumer buyers."""
     return domestic.b2b_revenue_share(_sales(spark, folder))
 
 
 def sku_units_sold(spark: SparkSession, folder: str) -> DataFrame:
+    """Units, revenue and line count per SKU."""
     return domestic.sku_units_sold(_sales(spark, folder))
 
 
 def style_revenue_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every style with its all-time revenue and dense rank (1 = highest)."""
     return domestic.style_revenue_rank(_sales(spark, folder))
 
 
 def monthly_top_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` highest-revenue SKUs of each month, with their position."""
     return domestic.monthly_top_skus(_sales(spark, folder))
 
 
 def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month revenue change per style; gaps are not bridged."""
     return domestic.monthly_revenue_growth(_sales(spark, folder))
 
 
 def cumulative_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per month and its running total since the first month."""
     return domestic.cumulative_monthly_revenue(_sales(spark, folder))
 
 
 def forecast_style_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-month revenue forecast per style from a least-squares line."""
     return domestic.forecast_style_revenue(domestic.monthly_revenue_by_style(_sales(spark, folder)))
 
 
 def revenue_by_product_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged amount, units and line count per product category text (NULL is a group)."""
     return staged.revenue_by_product_category(cleaning.stage_order_lines(_orders(spark, folder)))
 
 
@@ -188,30 +221,37 @@ def revenue_by_product_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ``n`` (month label, customer) groups in label text order."""
     return export.monthly_sales_by_customer(_intl(spark, folder))
 
 
 def monthly_sales_by_customer_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per month label and customer, every group (NULLs form groups)."""
     return export.monthly_sales_by_customer_all(_intl(spark, folder))
 
 
 def customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue per customer summed over month-customer rows; NULL customers dropped."""
     return export.customer_totals(export.monthly_sales_by_customer(_intl(spark, folder)))
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` customers with the highest revenue over all months, ranked."""
     return export.top_customers_by_revenue(_intl(spark, folder))
 
 
 def top_intl_product_sku_by_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` export SKUs with the highest gross amount, ``Unknown`` excluded."""
     return export.top_intl_product_sku_by_amount(_intl(spark, folder))
 
 
 def monthly_top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``k`` highest-revenue customers of each month label, with position."""
     return export.monthly_top_customers(_intl(spark, folder))
 
 
 def export_revenue_by_size(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, pieces and line count per garment size (``Unknown`` included)."""
     return export.export_revenue_by_size(_intl(spark, folder))
 
 
@@ -219,42 +259,52 @@ def export_revenue_by_size(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pricing_across_platforms(spark: SparkSession, folder: str) -> DataFrame:
+    """The price list's SKU and eight platform prices, by SKU descending."""
     return pricing.pricing_across_platforms(_pricing(spark, folder))
 
 
 def max_price_diff_across_platforms(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing's price spread with its dearest and cheapest platform."""
     return pricing.max_price_diff_across_platforms(_pricing(spark, folder))
 
 
 def search_prices(spark: SparkSession, folder: str, pattern: str | None = pricing.DEFAULT_GAP_PATTERN) -> DataFrame:
+    """Search :func:`pricing_across_platforms` rows by SKU (regex, any case)."""
     return pricing.search_prices(pricing.pricing_across_platforms(_pricing(spark, folder)), pattern)
 
 
 def search_price_gaps(spark: SparkSession, folder: str, pattern: str | None = pricing.DEFAULT_GAP_PATTERN) -> DataFrame:
+    """Search :func:`max_price_diff_across_platforms` rows by SKU."""
     return pricing.search_price_gaps(pricing.max_price_diff_across_platforms(_pricing(spark, folder)), pattern)
 
 
 def avg_price_per_sku(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean of all non-NULL platform prices per exact SKU text (NULL SKU is a group)."""
     return pricing.avg_price_per_sku(_pricing(spark, folder))
 
 
 def avg_price_by_platform(spark: SparkSession, folder: str) -> DataFrame:
+    """Per platform: listings with a price, listings without, and the mean price."""
     return pricing.avg_price_by_platform(_pricing(spark, folder))
 
 
 def platform_extreme_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per platform, how many listings it is the dearest and the cheapest for."""
     return pricing.platform_extreme_counts(pricing.max_price_diff_across_platforms(_pricing(spark, folder)))
 
 
 def price_gap_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per category: listings, priced listings, mean and largest price spread."""
     return pricing.price_gap_by_category(_pricing(spark, folder))
 
 
 def duplicate_price_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs listed more than once, matching case-insensitively."""
     return pricing.duplicate_price_listings(_prices(spark, folder))
 
 
 def price_cell_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Price-list cells holding text that the integer guard turns into NULL."""
     return pricing.price_cell_rejects(_prices(spark, folder))
 
 
@@ -262,18 +312,22 @@ def price_cell_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def domestic_vs_export_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue of both channels, on the calendar month of each line's date."""
     return combined.domestic_vs_export_monthly(_sales(spark, folder), _intl(spark, folder))
 
 
 def style_revenue_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """All-time revenue per style in each feed; a style sold in one feed only has NULL for the other."""
     return combined.style_revenue_by_channel(_sales(spark, folder), _intl(spark, folder))
 
 
 def realized_price_vs_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Average realized unit price per SKU against its smallest listed Amazon price."""
     return combined.realized_price_vs_list(_sales(spark, folder), _pricing(spark, folder))
 
 
 def unpriced_sold_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """Sold SKUs (other than ``Unknown``) that no listing names, ignoring case."""
     return combined.unpriced_sold_skus(_sales(spark, folder), _prices(spark, folder))
 
 
@@ -281,18 +335,22 @@ def unpriced_sold_skus(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_orders_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct orders per month, on the months of :func:`orders_per_month`."""
     return estimates.approx_distinct_orders_by_month(_orders(spark, folder))
 
 
 def approx_distinct_skus_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct SKU texts per month of the cleaned sales."""
     return estimates.approx_distinct_skus_by_month(_sales(spark, folder))
 
 
 def approx_amount_quantiles_by_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile line amount per channel."""
     return estimates.approx_amount_quantiles_by_fulfilment(_sales(spark, folder))
 
 
 def approx_heavy_hitter_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """SKUs holding at least ``support`` of the cleaned lines, in one bounded pass."""
     return estimates.approx_heavy_hitter_skus(_sales(spark, folder))
 
 
@@ -317,10 +375,12 @@ def publish_cleaned_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cancellation_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every order line's cancellation probability."""
     return models.cancellation_risk_model(_orders(spark, folder))
 
 
 def sku_price_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Assign each priced listing to one of ``k`` clusters of similar price profiles."""
     return models.sku_price_clusters(_pricing(spark, folder))
 
 
@@ -328,12 +388,15 @@ def sku_price_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_ship_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, line count and distinct orders per shipping state."""
     return attributes.revenue_by_ship_state(_orders(spark, folder))
 
 
 def revenue_by_service_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, line count and cancelled share per sales channel and service level."""
     return attributes.revenue_by_service_level(_orders(spark, folder))
 
 
 def promotion_code_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and revenue of the lines carrying each promotion code."""
     return attributes.promotion_code_usage(_orders(spark, folder))
