@@ -59,15 +59,17 @@ def append_sales_jdbc(feed: DataFrame, url: str, table: str, properties: Mapping
 def append_new_rows(spark: SparkSession, delivery: DataFrame, target: AppendLog, key: str = "row_no") -> int:
     """Append the rows of ``delivery`` whose ``key`` the target does not hold yet.
 
-    Rows whose key is already loaded are dropped, then copies within the
-    delivery collapse to one row per key.  A rerun
+    Copies within the delivery first collapse to one row per key (before
+    any shuffle, so a much-repeated row costs one row per map task); then
+    keys the target already holds are dropped by an anti-join.  A rerun
     of a delivery finds every key present and appends nothing.  Returns the
     number of the committed increment.
     """
+    incoming = dedupe_by_key(delivery, [key])
     current = target.read()
     if current is not None:
-        delivery = delivery.join(current.select(key), key, "left_anti")
-    return target.append(dedupe_by_key(delivery, [key]))
+        incoming = incoming.join(current.select(key), key, "left_anti")
+    return target.append(incoming)
 
 
 def merge_delivery(spark: SparkSession, delivery: DataFrame, table: VersionedTable, version: int | None = None) -> int:

@@ -8,7 +8,7 @@ key; nothing is sorted globally.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import parse_date
@@ -70,6 +70,42 @@ def lines_per_order_histogram(raw: DataFrame) -> DataFrame:
 
 
 
+def order_date_lateness(raw: DataFrame, bucket_rows: int = 1_000_000) -> DataFrame:
+    """How many days each feed row's order date lags the newest date delivered before it.
+
+    Rows are taken in arrival order (integer row number, copies once).  A
+    row's lateness is the number of days its date lies before the largest
+    date of all earlier rows (0 if not earlier); rows without a real date, and
+    the first dated row, have none.  Returns the count of rows per lateness,
+    the evidence for choosing a streaming watermark.
+
+    The running maximum is computed without a single ordered partition: rows
+    are cut into fixed ranges of ``bucket_rows`` row numbers, each range takes
+    its running maximum in parallel, and the maxima of all earlier ranges (one
+    row per range) are carried in by a small window.
+    """
+    n = row_number_value()
+    lines = dedupe_by_key(raw, ["row_no"]).select(
+        n.alias("_n"), parse_date("order_date").alias("_d")
+    ).where(F.col("_n").isNotNull())
+    lines = lines.withColumn("_b", F.floor(F.col("_n") / F.lit(bucket_rows)))
+    per_bucket = lines.groupBy("_b").agg(F.max("_d").alias("_bmax"))
+    carried = per_bucket.select(
+        "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
+    )
+    within = F.max("_d").over(Window.partitionBy("_b").orderBy("_n").rowsBetween(Window.unboundedPreceding, -1))
+    ranked = lines.withColumn("_within", within).join(F.broadcast(carried), "_b")
+    prev = F.greatest(F.col("_before"), F.col("_within"))
+    late = ranked.select(
+        F.when(F.col("_d") < prev, F.datediff(prev, F.col("_d"))).otherwise(F.lit(0)).alias("Lateness_Days"),
+        prev.alias("_prev"),
+        "_d",
+    ).where(F.col("_d").isNotNull() & F.col("_prev").isNotNull())
+    return late.groupBy(F.col("Lateness_Days").cast("int").alias("Lateness_Days")).agg(
+        F.count(F.lit(1)).alias("Lines")
+    )
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _RAW_COLUMNS = (
@@ -102,3 +138,19 @@ LINES_PER_ORDER_HISTOGRAM_SQL = """
 SELECT CAST(n AS BIGINT) AS "Lines_Per_Order", CAST(COUNT(*) AS BIGINT) AS "Orders"
 FROM (SELECT order_id, COUNT(DISTINCT row_no) AS n FROM order_lines_raw GROUP BY order_id) t GROUP BY n
 """
+
+ORDER_DATE_LATENESS_SQL = """
+WITH l AS (SELECT DISTINCT ON (row_no) row_no, order_date FROM order_lines_raw),
+t AS (
+  SELECT TRY_CAST(row_no AS BIGINT) AS n,
+         CASE WHEN regexp_matches(order_date, '^[0-9]{2}-[0-9]{2}-[0-9]{2}$')
+              THEN CAST(CASE WHEN year(try_strptime(order_date, '%m-%d-%y')) < 2000
+                             THEN try_strptime(order_date, '%m-%d-%y') + INTERVAL 100 YEAR
+                             ELSE try_strptime(order_date, '%m-%d-%y') END AS DATE) END AS d
+  FROM l),
+m AS (SELECT n, d, MAX(d) OVER (ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS pm
+      FROM t WHERE n IS NOT NULL)
+SELECT CAST(CASE WHEN d < pm THEN date_diff('day', d, pm) ELSE 0 END AS INTEGER) AS "Lateness_Days",
+       CAST(COUNT(*) AS BIGINT) AS "Lines"
+FROM m WHERE d IS NOT NULL AND pm IS NOT NULL GROUP BY 1
+"""

@@ -124,6 +124,11 @@ def orders_per_month(spark: SparkSession, folder: str) -> DataFrame:
     return order_feed.orders_per_month(_orders(spark, folder))
 
 
+def order_date_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days each feed row's order date lags the newest date delivered before it."""
+    return order_feed.order_date_lateness(_orders(spark, folder))
+
+
 def lines_per_order_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """How many orders have each number of distinct lines (feed rows)."""
     return order_feed.lines_per_order_histogram(_orders(spark, folder))

@@ -6,6 +6,7 @@ import pytest
 
 from salesmart import runs
 from salesmart.plans import attributes, cleaning, combined, domestic, export, order_feed, pricing, quality, staged
+from salesmart.sources.feeds import read_order_lines
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
 # (job, reference SQL, columns whose order is part of the result)
@@ -64,6 +65,7 @@ CASES = {
     "revenue_by_service_level": (runs.revenue_by_service_level, attributes.REVENUE_BY_SERVICE_LEVEL_SQL, ()),
     "promotion_code_usage": (runs.promotion_code_usage, attributes.PROMOTION_CODE_USAGE_SQL, ()),
     "search_prices": (runs.search_prices, pricing.SEARCH_PRICES_SQL, ("Sku",)),
+    "order_date_lateness": (runs.order_date_lateness, order_feed.ORDER_DATE_LATENESS_SQL, ()),
 }
 
 
@@ -78,3 +80,10 @@ def test_matches_reference_sql_on_odd_rows(name, spark, odd_folder, duck_odd):
     """The same comparison on a copy of the feeds with extra NULLs and repeated keys."""
     job, sql, ordered = CASES[name]
     assert_same_rows(spark_rows(job(spark, odd_folder)), duck_rows(duck_odd, sql), ordered=ordered)
+
+
+def test_lateness_does_not_depend_on_bucket_size(spark, mid_folder):
+    raw = read_order_lines(spark, mid_folder)
+    want = sorted(tuple(r) for r in order_feed.order_date_lateness(raw).collect())
+    for rows in (7, 1000):
+        assert sorted(tuple(r) for r in order_feed.order_date_lateness(raw, bucket_rows=rows).collect()) == want
