@@ -42,7 +42,8 @@ def realized_price_vs_list(sales: DataFrame, pricing: DataFrame) -> DataFrame:
     Sales with a positive quantity and a known SKU are summed per upper-cased
     SKU; listings are reduced to their smallest non-NULL ``Amazon MRP`` per
     upper-cased SKU; the two one-row-per-key sides are then inner-joined, so
-    a sale counts once however many listings match it.
+    a sale counts once however many listings match it.  A zero list price
+    gives no discount (NULL).
     """
     sold = (
         sales.where((F.col("Qty") > 0) & (F.col("SKU") != "Unknown"))
@@ -62,7 +63,7 @@ def realized_price_vs_list(sales: DataFrame, pricing: DataFrame) -> DataFrame:
         F.col("_rev").cast("double").alias("Revenue"),
         unit_price.alias("Unit_Price"),
         F.col("List_Price").cast("int"),
-        (F.lit(1.0) - unit_price / F.col("List_Price")).alias("Discount"),
+        (F.lit(1.0) - F.try_divide(unit_price, F.col("List_Price").cast("double"))).alias("Discount"),
     )
 
 
@@ -101,7 +102,7 @@ l AS (SELECT upper("Sku") AS k, MIN("Amazon MRP") AS lp FROM pricing
       WHERE "Sku" IS NOT NULL AND "Amazon MRP" IS NOT NULL GROUP BY 1)
 SELECT s.k AS "SKU_Key", CAST(units AS BIGINT) AS "Units", CAST(rev AS DOUBLE) AS "Revenue",
        CAST(rev AS DOUBLE) / units AS "Unit_Price", CAST(lp AS INTEGER) AS "List_Price",
-       1 - (CAST(rev AS DOUBLE) / units) / lp AS "Discount"
+       CASE WHEN lp <> 0 THEN 1 - (CAST(rev AS DOUBLE) / units) / lp END AS "Discount"
 FROM s JOIN l ON s.k = l.k
 """)
 
