@@ -103,3 +103,48 @@ class AppendLog:
     def append(self, df: DataFrame, sequence: int | None = None) -> int:
         """Commit ``df`` as the next increment (or as ``sequence``, idempotently)."""
         return self._versions.commit(df, sequence)
+
+
+class MergeOnReadTable:
+    """A keyed table kept as a compacted base plus appended deltas.
+
+    Each commit appends only its own rows (the delta) under a sequence
+    number, so a write costs the size of the delta, not of the table.
+    Readers resolve the table as ``resolve(base + pending deltas)``, for
+    example latest row per key.  Every ``compact_every`` sequence numbers
+    the resolved table is written as a new base whose version is the last
+    sequence it includes; deltas up to it are then no longer read.  Appends
+    and compactions are idempotent by sequence number, so replays are safe.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, resolve, compact_every: int = 20):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.resolve = resolve
+        self.compact_every = compact_every
+        self.base = VersionedTable(spark, f"{self.root}/base")
+        self.deltas = VersionedTable(spark, f"{self.root}/delta")
+
+    def read(self) -> DataFrame | None:
+        base_done = self.base.committed()
+        base_seq = max(base_done) if base_done else 0
+        parts = [base_done[base_seq]] if base_done else []
+        parts += [folder for seq, folder in sorted(self.deltas.committed().items()) if seq > base_seq]
+        if not parts:
+            return None
+        return self.resolve(self.spark.read.parquet(*parts))
+
+    def commit(self, delta: DataFrame, sequence: int) -> None:
+        """Append ``delta`` as ``sequence``; compact when the sequence is due."""
+        self.deltas.commit(delta, sequence)
+        if sequence % self.compact_every == 0 and sequence not in self.base.committed():
+            self.compact(sequence)
+
+    def compact(self, sequence: int) -> None:
+        """Write the resolved table up to ``sequence`` as a new base."""
+        base_done = self.base.committed()
+        base_seq = max(base_done) if base_done else 0
+        parts = [base_done[base_seq]] if base_done else []
+        parts += [f for s, f in sorted(self.deltas.committed().items()) if base_seq < s <= sequence]
+        if parts:
+            self.base.commit(self.resolve(self.spark.read.parquet(*parts)), sequence)

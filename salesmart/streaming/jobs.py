@@ -20,9 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.operators.keyed import latest_by_key
 from salesmart.plans import cleaning, domestic, export
-from salesmart.plans.order_feed import ORDER_LINE_KEY, merge_order_lines, row_number_value
+from salesmart.plans.order_feed import ORDER_LINE_KEY, row_number_value
 from salesmart.sources.feeds import feed_schema
-from salesmart.sources.versioned import AppendLog, VersionedTable
+from salesmart.sources.versioned import AppendLog, MergeOnReadTable, VersionedTable
 
 
 def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -143,20 +143,29 @@ def start_export_customer_revenue(raw_stream: DataFrame, table: str, checkpoint:
     return _start_running_table(result, table, checkpoint, available_now)
 
 
-def start_latest_order_status(raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def latest_order_lines_table(spark: SparkSession, table: str, compact_every: int = 20) -> MergeOnReadTable:
+    """The kept table of latest order lines behind :func:`start_latest_order_status`."""
+    return MergeOnReadTable(
+        spark, table, lambda df: latest_by_key(df, ORDER_LINE_KEY, row_number_value()), compact_every
+    )
+
+
+def start_latest_order_status(
+    raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, compact_every: int = 20
+) -> StreamingQuery:
     """Merge each batch into a table of the latest state of each order line.
 
     A row replaces the kept row of its (order, SKU) only when its row number
     is larger, so an update that arrives before the row it supersedes still
-    wins.  Each batch commits a new version of the table.
+    wins.  Each batch appends just its own newest row per order line as a
+    delta; the table resolves base plus deltas on read and is compacted every
+    ``compact_every`` batches, so a batch never rewrites the whole table.
+    Read it with :func:`latest_order_lines_table` ``(...).read()``.
     """
     spark = raw_stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        target = VersionedTable(spark, table)
-        if batch_id + 1 in target.committed():
-            return
         newest = latest_by_key(batch, ORDER_LINE_KEY, row_number_value())
-        target.commit(merge_order_lines(target.read(), newest), batch_id + 1)
+        latest_order_lines_table(spark, table, compact_every).commit(newest, batch_id + 1)
 
     return _start(raw_stream, handle, checkpoint, available_now=available_now)

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import runs
+from salesmart.operators.keyed import latest_by_key
 from salesmart.plans import loads
 from salesmart.plans.order_feed import merge_order_lines
 from salesmart.sources.jdbc import validate_table_name
-from salesmart.sources.versioned import AppendLog, VersionedTable
+from salesmart.sources.versioned import AppendLog, MergeOnReadTable, VersionedTable
 from salesmart.sources.feeds import read_order_lines
 
 
@@ -96,3 +97,15 @@ def test_merge_delivery_in_two_halves_equals_latest(spark, small_folder, tmp_fol
     loads.merge_delivery(spark, feed.where(n % 2 == 0), table)
     loads.merge_delivery(spark, feed.where(n % 2 == 1), table)
     assert rows(table.read()) == rows(runs.latest_order_line_status(spark, small_folder))
+
+
+def test_merge_on_read_table_resolves_and_compacts(spark, tmp_folder):
+    schema = "k string, n long"
+    table = MergeOnReadTable(spark, os.path.join(tmp_folder, "mor"), lambda df: latest_by_key(df, ["k"], F.col("n")), 2)
+    assert table.read() is None
+    table.commit(spark.createDataFrame([("a", 1), ("b", 5)], schema), 1)
+    table.commit(spark.createDataFrame([("a", 3)], schema), 2)
+    table.commit(spark.createDataFrame([("a", 3)], schema), 2)
+    table.commit(spark.createDataFrame([("b", 4), ("c", 1)], schema), 3)
+    assert table.base.latest_version() == 2
+    assert rows(table.read()) == Counter({("a", 3): 1, ("b", 5): 1, ("c", 1): 1})

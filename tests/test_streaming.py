@@ -39,9 +39,11 @@ def test_latest_status_in_any_arrival_order(spark, small_folder, tmp_folder):
         work = os.path.join(tmp_folder, f"latest-{reverse}")
         _stream_in_rounds(
             spark, work, _slices(raw, 3, reverse),
-            lambda s: jobs.start_latest_order_status(s, f"{work}/table", f"{work}/ckpt"),
+            lambda s: jobs.start_latest_order_status(s, f"{work}/table", f"{work}/ckpt", compact_every=2),
         )
-        assert rows(VersionedTable(spark, f"{work}/table").read()) == want
+        table = jobs.latest_order_lines_table(spark, f"{work}/table", compact_every=2)
+        assert table.base.latest_version() == 2
+        assert rows(table.read()) == want
 
 
 def test_clean_and_quarantine_streams(spark, small_folder, tmp_folder):
