@@ -78,6 +78,23 @@ def unpriced_sold_skus(sales: DataFrame, price_list_raw: DataFrame) -> DataFrame
     return sold.join(listed, F.upper(sold["SKU"]) == listed["_key"], "left_anti")
 
 
+def unsold_listed_skus(sales: DataFrame, intl: DataFrame, pricing: DataFrame) -> DataFrame:
+    """Listings whose SKU sold in neither feed, ignoring case: catalogue dead stock.
+
+    The sold SKUs of both feeds are reduced to one row per upper-cased key
+    before the anti-join, so the join sees each key once.
+    """
+    sold = (
+        sales.select(F.upper("SKU").alias("_key"))
+        .unionByName(intl.select(F.upper("SKU").alias("_key")))
+        .distinct()
+    )
+    listed = pricing.where(F.col("Sku").isNotNull()).select(
+        "index", "Sku", "Category", F.upper("Sku").alias("_key")
+    )
+    return listed.join(sold, "_key", "left_anti").select("index", "Sku", "Category")
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 DOMESTIC_VS_EXPORT_MONTHLY_SQL = with_cleaned("""
@@ -112,3 +129,9 @@ FROM sales WHERE "SKU" <> 'Unknown'
   AND upper("SKU") NOT IN (SELECT upper(sku) FROM price_list_raw WHERE sku IS NOT NULL)
 GROUP BY "SKU"
 """)
+
+UNSOLD_LISTED_SKUS_SQL = with_cleaned("""
+SELECT "index", "Sku", "Category" FROM pricing
+WHERE "Sku" IS NOT NULL
+  AND upper("Sku") NOT IN (SELECT upper("SKU") FROM sales UNION SELECT upper("SKU") FROM international_sales)
+""")

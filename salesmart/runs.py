@@ -405,3 +405,13 @@ def revenue_by_service_level(spark: SparkSession, folder: str) -> DataFrame:
 def promotion_code_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Lines and revenue of the lines carrying each promotion code."""
     return attributes.promotion_code_usage(_orders(spark, folder))
+
+
+def unsold_listed_skus(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings whose SKU sold in neither feed, ignoring case."""
+    return combined.unsold_listed_skus(_sales(spark, folder), _intl(spark, folder), _pricing(spark, folder))
+
+
+def size_mix_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged units and lines per product category and size, with each size's unit share."""
+    return staged.size_mix_by_category(cleaning.stage_order_lines(_orders(spark, folder)))

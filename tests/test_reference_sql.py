@@ -66,6 +66,8 @@ CASES = {
     "promotion_code_usage": (runs.promotion_code_usage, attributes.PROMOTION_CODE_USAGE_SQL, ()),
     "search_prices": (runs.search_prices, pricing.SEARCH_PRICES_SQL, ("Sku",)),
     "order_date_lateness": (runs.order_date_lateness, order_feed.ORDER_DATE_LATENESS_SQL, ()),
+    "unsold_listed_skus": (runs.unsold_listed_skus, combined.UNSOLD_LISTED_SKUS_SQL, ()),
+    "size_mix_by_category": (runs.size_mix_by_category, staged.SIZE_MIX_BY_CATEGORY_SQL, ()),
 }
 
 
