@@ -5,25 +5,20 @@ single partition.  :func:`dense_rank_desc` instead cuts the value range into
 buckets at approximate quantiles (a small driver-side list of cut points),
 ranks the distinct values inside each bucket in parallel, and adds to each
 bucket the number of distinct values in the buckets above it.  The bucket is
-a pure function of the value, so recomputing any part of the plan gives the
-same buckets, and the rank stays exact whatever the cut points are.
+a pure function of the value (a binary search over the cut points), so
+recomputing any part of the plan gives the same buckets, and the rank stays
+exact whatever the cut points are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.frames import quoted
 
 
-def _bucket_of(value: Column, cuts: list[float]) -> Column:
-    """Number of cut points strictly above the value: 0 for the largest values."""
-    if not cuts:
-        return F.lit(0)
-    return F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]), lambda b: b > value.cast("double")))
-
-
 def dense_rank_desc(
     df: DataFrame,
     value: str,
@@ -37,18 +32,25 @@ def dense_rank_desc(
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = df.select(quoted(value).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    distinct = (
+        df.select(quoted(value).alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .distinct()
+        .withColumn("_d", F.col("_v").cast("double"))
+    )
     cuts: list[float] = []
     if n > 1:
         probs = [i / n for i in range(1, n)]
-        cuts = sorted(set(distinct.select(F.col("_v").cast("double").alias("_d")).approxQuantile("_d", probs, 0.001)))
-    bucketed = distinct.withColumn("_b", _bucket_of(F.col("_v"), cuts))
+        cuts = sorted(set(distinct.approxQuantile("_d", probs, 0.001)))
+    splits = [float("-inf"), *cuts, float("inf")]
+    if len(splits) < 3:
+        splits = [float("-inf"), 0.0, float("inf")]
+    bucketed = Bucketizer(splits=splits, inputCol="_d", outputCol="_b").transform(distinct)
     local = bucketed.withColumn("_local", F.dense_rank().over(Window.partitionBy("_b").orderBy(F.col("_v").desc())))
     sizes = bucketed.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
     # At most ``n`` rows: one per bucket, so this running total is tiny.
-    offsets = sizes.select(
-        "_b", F.sum("_n").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_off")
-    )
+    above = Window.orderBy(F.col("_b").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_b", F.sum("_n").over(above).alias("_off"))
     ranks = local.join(F.broadcast(offsets), "_b").select(
         "_v", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("int").alias(rank_col)
     )

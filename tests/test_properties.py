@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import random
 from collections import Counter
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from salesmart import runs
+from salesmart.operators.ranking import dense_rank_desc
 from salesmart.plans import cleaning, domestic, pricing
 from salesmart.sources.feeds import ORDER_LINE_COLUMNS, PRICE_LIST_COLUMNS, read_order_lines
 
@@ -47,3 +49,14 @@ def test_reports_do_not_depend_on_partitioning(spark, mid_folder):
     for n in (1, 7):
         shuffled = cleaning.clean_order_lines(raw.repartition(n))
         assert Counter(tuple(r) for r in domestic.monthly_revenue_by_style(shuffled).collect()) == base
+
+
+def test_distributed_dense_rank_matches_a_plain_rank(spark):
+    rng = random.Random(11)
+    # Made-up values with many ties, a NULL and negatives.
+    rows = [(f"s{i}", rng.choice([None, *range(-5, 40)])) for i in range(400)]
+    df = spark.createDataFrame(rows, "k string, v int")
+    got = {r.k: r.rank_no for r in dense_rank_desc(df, "v", buckets=7).collect()}
+    values = sorted({v for _, v in rows if v is not None}, reverse=True)
+    want = {k: (values.index(v) + 1 if v is not None else None) for k, v in rows}
+    assert got == want
