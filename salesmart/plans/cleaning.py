@@ -189,6 +189,46 @@ def clean_export_lines(raw: DataFrame) -> DataFrame:
     return raw.where(export_line_kept()).select(*[expr.alias(name) for name, expr in export_line_columns()])
 
 
+def export_line_shifted() -> Column:
+    """True for a raw export row shifted one column to the right.
+
+    Such a row carries the customer in ``sale_date``, the date in
+    ``month_label``, the month label in ``customer``, the pieces in ``size``,
+    the rate in ``pcs`` and the gross amount in ``rate``.
+    """
+    return (
+        ~export_date_shaped()
+        & F.coalesce(F.col("month_label").rlike(PADDED_DATE_PATTERN), F.lit(False))
+        & parse_money(strip_thousands("rate")).isNotNull()
+    )
+
+
+def recover_shifted_export_lines(raw: DataFrame) -> DataFrame:
+    """Realign the shifted export rows into the ``international_sales`` columns.
+
+    The size, pushed out by the shift, is taken from the SKU's last
+    ``-``-separated part (a SKU is style, dash, size), else ``Unknown``.
+    The rules of :func:`clean_export_lines` apply to the realigned values.
+    """
+    size = F.element_at(F.split(F.col("sku"), "-"), -1)
+    return raw.where(export_line_shifted()).select(
+        parse_date("month_label").alias("Date"),
+        F.col("customer").alias("Month"),
+        F.col("sale_date").alias("CUSTOMER"),
+        fill_blank("style").alias("Style"),
+        fill_blank("sku").alias("SKU"),
+        fill_blank(F.when(F.col("sku").contains("-"), size)).alias("Size"),
+        truncate_to_int("size").alias("Pieces"),
+        parse_money("pcs").alias("Rate"),
+        parse_money(strip_thousands("rate")).alias("Gross_Amount"),
+    )
+
+
+def clean_export_lines_with_recovery(raw: DataFrame) -> DataFrame:
+    """:func:`clean_export_lines` plus the realigned shifted rows."""
+    return clean_export_lines(raw).unionByName(recover_shifted_export_lines(raw))
+
+
 def export_line_drop_reason() -> Column:
     """Why :func:`clean_export_lines` drops a raw row; NULL when it is kept."""
     return F.when(~export_date_shaped(), F.lit("bad_date_shape")).when(
@@ -399,3 +439,16 @@ def with_cleaned(body: str) -> str:
         f"international_sales AS ({CLEAN_EXPORT_LINES_SQL}),\n"
         f"pricing AS ({CLEAN_PRICE_LIST_SQL})\n{body}"
     )
+
+RECOVER_SHIFTED_EXPORT_LINES_SQL = f"""
+SELECT {_duck_padded_date('month_label')} AS "Date", customer AS "Month", sale_date AS "CUSTOMER",
+       {_duck_blank('style')} AS "Style", {_duck_blank('sku')} AS "SKU",
+       COALESCE(NULLIF(CASE WHEN contains(sku, '-') THEN string_split(sku, '-')[-1] END, ''), 'Unknown') AS "Size",
+       {_duck_trunc_int('size')} AS "Pieces",
+       TRY_CAST(pcs AS DECIMAL(18,2)) AS "Rate",
+       TRY_CAST(replace(rate, ',', '') AS DECIMAL(18,2)) AS "Gross_Amount"
+FROM export_lines_raw
+WHERE NOT {_DUCK_SHAPED}
+  AND COALESCE(regexp_matches(month_label, '^[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}$'), FALSE)
+  AND TRY_CAST(replace(rate, ',', '') AS DECIMAL(18,2)) IS NOT NULL
+"""

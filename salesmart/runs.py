@@ -415,3 +415,8 @@ def unsold_listed_skus(spark: SparkSession, folder: str) -> DataFrame:
 def size_mix_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Staged units and lines per product category and size, with each size's unit share."""
     return staged.size_mix_by_category(cleaning.stage_order_lines(_orders(spark, folder)))
+
+
+def recover_shifted_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Export rows shifted one column to the right, realigned into the cleaned columns."""
+    return cleaning.recover_shifted_export_lines(_exports(spark, folder))

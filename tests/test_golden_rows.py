@@ -173,3 +173,10 @@ def test_platform_extremes_count_each_priced_row_once(prices):
     assert len(counts) == 8
     assert sum(d for d, _ in counts.values()) == 3 == sum(c for _, c in counts.values())
     assert counts["Myntra MRP"] == (1, 0) and counts["Flipkart MRP"] == (0, 2)
+
+
+def test_shifted_export_row_is_recovered(spark):
+    raw = _frame(spark, EXPORTS, EXPORT_LINE_COLUMNS, EXPORT_LINE_COLUMNS)
+    got = [tuple(r) for r in cleaning.recover_shifted_export_lines(raw).collect()]
+    assert got == [(datetime.date(2021, 8, 15), "Aug-21", "GAMMA", "ST1", "ST1-M", "M", 1, Decimal("10.00"), Decimal("10.00"))]
+    assert cleaning.clean_export_lines_with_recovery(raw).count() == 6

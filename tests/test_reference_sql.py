@@ -68,6 +68,7 @@ CASES = {
     "order_date_lateness": (runs.order_date_lateness, order_feed.ORDER_DATE_LATENESS_SQL, ()),
     "unsold_listed_skus": (runs.unsold_listed_skus, combined.UNSOLD_LISTED_SKUS_SQL, ()),
     "size_mix_by_category": (runs.size_mix_by_category, staged.SIZE_MIX_BY_CATEGORY_SQL, ()),
+    "recover_shifted_export_lines": (runs.recover_shifted_export_lines, cleaning.RECOVER_SHIFTED_EXPORT_LINES_SQL, ()),
 }
 
 
