@@ -133,3 +133,30 @@ def write_quarantine(spark: SparkSession, inputs: Mapping[str, str], out_dir: st
     return _union_all(
         [row_count(spark, f"{out}/{n}", "table_name", n) for n in ["quarantine_order_lines", "quarantine_export_lines"]]
     )
+
+
+# ------------------------------------------------- reference SQL (DuckDB)
+# The returned rows: each written folder's name and row count.
+
+_REPORT_SQL = {
+    "monthly_sales_by_category": domestic.MONTHLY_SALES_BY_CATEGORY_SQL,
+    "top_product_sku_by_amount": domestic.TOP_PRODUCT_SKU_BY_AMOUNT_SQL,
+    "sales_by_fulfilment": domestic.SALES_BY_FULFILMENT_SQL,
+    "monthly_sales_by_customer": export.MONTHLY_SALES_BY_CUSTOMER_SQL,
+    "top_intl_product_sku_by_amount": export.TOP_INTL_PRODUCT_SKU_BY_AMOUNT_SQL,
+    "pricing_across_platforms": pricing.PRICING_ACROSS_PLATFORMS_SQL,
+    "max_price_diff_across_platforms": pricing.MAX_PRICE_DIFF_ACROSS_PLATFORMS_SQL,
+}
+
+BUILD_REPORTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS report, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({_REPORT_SQL[name]}) r" for name in REPORTS
+)
+
+PUBLISH_CLEANED_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM ({sql}) t"
+    for name, sql in [
+        ("sales", cleaning.CLEAN_ORDER_LINES_SQL),
+        ("international_sales", cleaning.CLEAN_EXPORT_LINES_SQL),
+        ("pricing", cleaning.CLEAN_PRICE_LIST_SQL),
+    ]
+)

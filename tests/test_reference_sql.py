@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from salesmart import runs
-from salesmart.plans import attributes, cleaning, combined, domestic, export, order_feed, pricing, quality, staged
+from salesmart.plans import attributes, batch, cleaning, combined, domestic, export, order_feed, pricing, quality, staged
 from salesmart.sources.feeds import read_order_lines
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -69,6 +69,8 @@ CASES = {
     "unsold_listed_skus": (runs.unsold_listed_skus, combined.UNSOLD_LISTED_SKUS_SQL, ()),
     "size_mix_by_category": (runs.size_mix_by_category, staged.SIZE_MIX_BY_CATEGORY_SQL, ()),
     "recover_shifted_export_lines": (runs.recover_shifted_export_lines, cleaning.RECOVER_SHIFTED_EXPORT_LINES_SQL, ()),
+    "build_reports": (runs.build_reports, batch.BUILD_REPORTS_SQL, ()),
+    "publish_cleaned_tables": (runs.publish_cleaned_tables, batch.PUBLISH_CLEANED_TABLES_SQL, ()),
 }
 
 
