@@ -119,20 +119,32 @@ def publish_cleaned_tables(spark: SparkSession, inputs: Mapping[str, str], out_d
     return _union_all([row_count(spark, f"{out}/{name}", "table_name", name) for name in CLEANED_TABLES])
 
 
-def write_quarantine(spark: SparkSession, inputs: Mapping[str, str], out_dir: str) -> DataFrame:
-    """Write the dropped domestic and export rows with reasons next to the cleaned tables."""
+def clean_with_quarantine(spark: SparkSession, raw: DataFrame, feed: str, out_dir: str) -> DataFrame:
+    """Write a feed's cleaned table and, next to it, the rows cleaning dropped.
+
+    ``feed`` is ``order_lines_raw`` or ``export_lines_raw``; the folders are
+    ``<out_dir>/sales`` or ``<out_dir>/international_sales`` and
+    ``<out_dir>/quarantine_order_lines`` or ``<out_dir>/quarantine_export_lines``,
+    each replacing earlier content.  Returns the written quarantine, read back.
+    """
     out = out_dir.rstrip("/")
-    write_parquet(
-        cleaning.quarantine_order_lines(read_feed_at(spark, inputs[ORDER_LINES], ORDER_LINES)),
-        f"{out}/quarantine_order_lines",
-    )
-    write_parquet(
-        cleaning.quarantine_export_lines(read_feed_at(spark, inputs[EXPORT_LINES], EXPORT_LINES)),
-        f"{out}/quarantine_export_lines",
-    )
-    return _union_all(
-        [row_count(spark, f"{out}/{n}", "table_name", n) for n in ["quarantine_order_lines", "quarantine_export_lines"]]
-    )
+    if feed == ORDER_LINES:
+        cleaned, dropped, names = (
+            cleaning.clean_order_lines(raw), cleaning.quarantine_order_lines(raw), ("sales", "quarantine_order_lines")
+        )
+    elif feed == EXPORT_LINES:
+        cleaned, dropped, names = (
+            cleaning.clean_export_lines(raw),
+            cleaning.quarantine_export_lines(raw),
+            ("international_sales", "quarantine_export_lines"),
+        )
+    else:
+        raise ValueError(f"no quarantine for feed {feed!r}")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for f in [pool.submit(write_parquet, cleaned, f"{out}/{names[0]}"),
+                  pool.submit(write_parquet, dropped, f"{out}/{names[1]}")]:
+            f.result()
+    return spark.read.parquet(f"{out}/{names[1]}")
 
 
 # ------------------------------------------------- reference SQL (DuckDB)

@@ -80,13 +80,13 @@ def stage_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw domestic rows that :func:`clean_order_lines` drops, with the reason."""
-    return cleaning.quarantine_order_lines(_orders(spark, folder))
+    """The raw domestic rows the cleaning drops, with the reason, written next to the cleaned table."""
+    return batch.clean_with_quarantine(spark, _orders(spark, folder), ORDER_LINES, scratch_path(spark, "quarantine"))
 
 
 def quarantine_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw export rows that :func:`clean_export_lines` drops, with the reason."""
-    return cleaning.quarantine_export_lines(_exports(spark, folder))
+    """The raw export rows the cleaning drops, with the reason, written next to the cleaned table."""
+    return batch.clean_with_quarantine(spark, _exports(spark, folder), EXPORT_LINES, scratch_path(spark, "quarantine"))
 
 
 def profile_feed_nulls(spark: SparkSession, folder: str) -> DataFrame:
