@@ -1,12 +1,13 @@
 """A Parquet table kept as numbered, atomically published versions.
 
 Each commit writes a complete new version into a fresh folder
-``<root>/v=<number>-<attempt>``; Spark's job commit writes ``_SUCCESS`` there
-only when every task has finished.  Readers take the highest-numbered version
-that has the marker, so a stopped or failed write is never visible and a
-reader never sees a mix of two versions.  Committing a version number that
-is already committed does nothing, which makes replays (for example a
-streaming micro-batch run again after a restart) idempotent.
+``<root>/v=<number>-<attempt>`` and, once Spark's write job has finished,
+creates a ``_COMMITTED`` marker file in it.  Readers take the
+highest-numbered version that has the marker, so a stopped or failed write
+is never visible and a reader never sees a mix of two versions.  The marker
+does not depend on the output committer writing ``_SUCCESS``.  Committing a
+version number that is already committed does nothing, which makes replays
+(for example a streaming micro-batch run again after a restart) idempotent.
 
 Folders of failed attempts are left in place; nothing here deletes data.
 The file system is reached through Hadoop's API, so the root may be a local
@@ -21,6 +22,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _VERSION_DIR = re.compile(r"^v=(\d+)-[0-9a-f]+$")
+# Marker file of a finished version; readers ignore files starting with "_".
+COMMIT_MARKER = "_COMMITTED"
 
 
 class VersionedTable:
@@ -49,8 +52,8 @@ class VersionedTable:
             m = _VERSION_DIR.match(name)
             if not m:
                 continue
-            success = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(success):
+            marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
+            if fs.exists(marker):
                 n = int(m.group(1))
                 folder = f"{self.root}/{name}"
                 if n not in out or folder < out[n]:
@@ -77,15 +80,23 @@ class VersionedTable:
         n = version if version is not None else (max(done) + 1 if done else 1)
         if n in done:
             return n
-        df.write.mode("errorifexists").parquet(f"{self.root}/v={n:010d}-{uuid.uuid4().hex}")
+        folder = f"{self.root}/v={n:010d}-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(folder)
+        self._mark(folder)
         return n
 
+    def _mark(self, folder: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(folder, COMMIT_MARKER)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.create(path, False).close()
+
 
 class AppendLog:
     """An append-only table: each append is its own atomically committed folder.
 
     The table is the union of the committed folders.  A stopped append leaves
-    a folder without ``_SUCCESS``, which readers ignore.
+    a folder without the commit marker, which readers ignore.
     """
 
     def __init__(self, spark: SparkSession, root: str):
