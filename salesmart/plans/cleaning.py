@@ -32,7 +32,7 @@ from salesmart.functions import (
 )
 from salesmart.functions.parsing import PADDED_DATE_PATTERN
 from salesmart.operators.frames import normalize_headers, quoted, select_required
-from salesmart.sources.files import replace_na_tokens
+from salesmart.sources.files import NA_TOKENS, replace_na_tokens
 
 # ---------------------------------------------------------------- domestic
 
@@ -362,11 +362,7 @@ SELECT * FROM (
 ) t WHERE reason IS NOT NULL
 """
 
-_DUCK_NA = ", ".join("'" + t.replace("'", "''") + "'" for t in [
-    "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan",
-    "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a",
-    "nan", "null",
-])
+_DUCK_NA = ", ".join("'" + t.replace("'", "''") + "'" for t in NA_TOKENS)
 
 
 def _duck_na(c: str) -> str:
@@ -385,9 +381,7 @@ SELECT category, size,
        CASE WHEN b2b = 'True' THEN TRUE WHEN b2b = 'False' THEN FALSE END AS b2b,
        currency
 FROM (
-  SELECT {", ".join(_duck_na(c) + " AS " + c for c in [
-      "category", "size", "order_date", "status", "fulfilment", "style", "sku",
-      "asin", "courier_status", "qty", "amount", "b2b", "currency"])}
+  SELECT {", ".join(_duck_na(c) + " AS " + c for c in STAGED_COLUMNS)}
   FROM order_lines_raw
 ) t
 """
