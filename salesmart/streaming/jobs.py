@@ -97,12 +97,14 @@ def start_daily_revenue_watermark(
     """
     spark = raw_stream.sparkSession
     sales = cleaning.clean_order_lines(raw_stream).where(F.col("Date").isNotNull())
+    # The day itself (its midnight) is the event time and the grouping key, so
+    # days do not depend on how the session's time zone aligns time windows.
     daily = (
         sales.withColumn("event_time", F.col("Date").cast("timestamp"))
         .withWatermark("event_time", lateness)
-        .groupBy(F.window("event_time", "1 day").alias("w"))
+        .groupBy("event_time")
         .agg(F.sum("Amount").alias("_rev"), F.count(F.lit(1)).alias("Lines"))
-        .select(F.to_date(F.col("w.start")).alias("Day"), F.col("_rev").cast("double").alias("Revenue"), "Lines")
+        .select(F.to_date("event_time").alias("Day"), F.col("_rev").cast("double").alias("Revenue"), "Lines")
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:

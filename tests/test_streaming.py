@@ -10,6 +10,7 @@ from salesmart import runs
 from salesmart.sources.feeds import ORDER_LINE_COLUMNS, ORDER_LINES, read_order_lines
 from salesmart.sources.versioned import AppendLog, VersionedTable
 from salesmart.streaming import jobs
+import pytest
 from pyspark.sql import functions as F
 
 
@@ -86,7 +87,17 @@ def _line(row_no: int, day: str, amount: str = "1.00") -> dict:
     return base
 
 
-def test_daily_revenue_watermark_drops_only_too_late_rows(spark, tmp_folder):
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata", "America/Los_Angeles"])
+def test_daily_revenue_watermark_drops_only_too_late_rows(spark, tmp_folder, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        _check_daily_watermark(spark, tmp_folder)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def _check_daily_watermark(spark, tmp_folder):
     schema = ", ".join(f"{c} string" for c in ORDER_LINE_COLUMNS)
     first = [_line(i, f"01-{i:02d}-22") for i in range(1, 11)]
     second = [_line(20, "01-07-22"), _line(21, "01-02-22"), _line(22, "02-01-22")]
