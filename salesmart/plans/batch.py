@@ -78,7 +78,6 @@ def build_reports(
     out = out_dir.rstrip("/")
     try:
         profile = quality.feed_null_profiles(raw_orders, raw_exports, raw_prices)
-        write_parquet(profile.coalesce(1), f"{out}/_profile")
         reports = {
             "monthly_sales_by_category": domestic.monthly_sales_by_category(sales),
             "top_product_sku_by_amount": domestic.top_product_sku_by_amount(sales),
@@ -89,7 +88,8 @@ def build_reports(
             "max_price_diff_across_platforms": pricing.max_price_diff_across_platforms(prices),
         }
         with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-            done = [pool.submit(write_parquet, reports[name], f"{out}/{name}") for name in REPORTS]
+            done = [pool.submit(write_parquet, profile.coalesce(1), f"{out}/_profile")]
+            done += [pool.submit(write_parquet, reports[name], f"{out}/{name}") for name in REPORTS]
             for f in done:
                 f.result()
     finally:
