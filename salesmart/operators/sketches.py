@@ -110,13 +110,15 @@ def heavy_hitters(
     """
     k = math.ceil(1 / error)
     summaries = df.select(quoted(key).cast("string").alias(key)).mapInPandas(_misra_gries(key, k), _SUMMARY_SCHEMA)
-    # One aggregate merges the summaries and the partition totals.  Its result
-    # has at most k + 1 rows per input partition whatever the data size, so
-    # the grand total is taken with a window over that bounded result rather
-    # than by scanning the input a second time.
+    # One aggregate merges the summaries and the partition totals.  Estimates
+    # never exceed the true counts, so at most 1/(support - error) keys can
+    # reach the threshold, and the grand total N is larger than any estimate:
+    # the top few rows by count always hold N and every key that can qualify.
+    # The final window runs over those few rows only.
     merged = summaries.groupBy("key", "is_total").agg(F.sum("count").alias(alias))
-    total = F.sum(F.when(F.col("is_total"), F.col(alias))).over(Window.partitionBy())
-    with_total = merged.withColumn("_n", total)
+    keep = math.floor(1 / (support - error)) + 2
+    top = merged.orderBy(F.col(alias).desc(), F.col("is_total").desc()).limit(keep)
+    with_total = top.withColumn("_n", F.max(F.when(F.col("is_total"), F.col(alias))).over(Window.partitionBy()))
     estimates = with_total.where(~F.col("is_total"))
     return estimates.where(F.col(alias) >= F.lit(support - error) * F.col("_n")).select(
         F.col("key").alias(key), F.col(alias).cast("bigint")
