@@ -209,6 +209,15 @@ def cumulative_monthly_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
+def daily_revenue(sales: DataFrame) -> DataFrame:
+    """Revenue and line count per order day (undated rows left out)."""
+    return (
+        sales.where(F.col("Date").isNotNull())
+        .groupBy(F.col("Date").alias("Day"))
+        .agg(F.sum("Amount").cast("double").alias("Revenue"), F.count(F.lit(1)).alias("Lines"))
+    )
+
+
 def forecast_style_revenue(monthly_by_style: DataFrame, origin: str = "2022-01-01", min_months: int = 3) -> DataFrame:
     """Next-month revenue forecast per style from a least-squares line.
 
@@ -346,3 +355,8 @@ SELECT "Style", CAST(MAX("Month") + INTERVAL 1 MONTH AS DATE) AS "Forecast_Month
        regr_slope(y, t) AS "Slope"
 FROM p GROUP BY "Style" HAVING COUNT(*) >= 3
 """)
+
+DAILY_REVENUE_SQL = with_cleaned("""
+SELECT "Date" AS "Day", CAST(SUM("Amount") AS DOUBLE) AS "Revenue", CAST(COUNT(*) AS BIGINT) AS "Lines"
+FROM sales WHERE "Date" IS NOT NULL GROUP BY "Date"
+""")

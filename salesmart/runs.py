@@ -212,6 +212,11 @@ def cumulative_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return domestic.cumulative_monthly_revenue(_sales(spark, folder))
 
 
+def daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and line count per order day (undated rows left out)."""
+    return domestic.daily_revenue(_sales(spark, folder))
+
+
 def forecast_style_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Next-month revenue forecast per style from a least-squares line."""
     return domestic.forecast_style_revenue(domestic.monthly_revenue_by_style(_sales(spark, folder)))

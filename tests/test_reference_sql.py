@@ -70,6 +70,7 @@ CASES = {
     "size_mix_by_category": (runs.size_mix_by_category, staged.SIZE_MIX_BY_CATEGORY_SQL, ()),
     "recover_shifted_export_lines": (runs.recover_shifted_export_lines, cleaning.RECOVER_SHIFTED_EXPORT_LINES_SQL, ()),
     "build_reports": (runs.build_reports, batch.BUILD_REPORTS_SQL, ()),
+    "daily_revenue": (runs.daily_revenue, domestic.DAILY_REVENUE_SQL, ()),
     "publish_cleaned_tables": (runs.publish_cleaned_tables, batch.PUBLISH_CLEANED_TABLES_SQL, ()),
 }
 

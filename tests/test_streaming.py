@@ -113,3 +113,18 @@ def _check_daily_watermark(spark, tmp_folder):
     want[datetime.date(2022, 1, 7)] = 2
     want[datetime.date(2022, 2, 1)] = 1
     assert got == want
+
+
+def test_finalized_days_equal_the_batch_daily_revenue(spark, small_folder, tmp_folder):
+    """Rows arrive in feed order; with a lateness longer than any delay, every emitted day is complete."""
+    raw = read_order_lines(spark, small_folder)
+    n = F.col("row_no").try_cast("bigint")
+    cut = raw.agg(F.percentile_approx(n, 0.5)).first()[0]
+    work = os.path.join(tmp_folder, "daily-all")
+    _stream_in_rounds(
+        spark, work, [raw.where(n <= cut), raw.where(n > cut)],
+        lambda s: jobs.start_daily_revenue_watermark(s, f"{work}/out", f"{work}/ckpt", lateness="400 days"),
+    )
+    got = {r.Day: (round(r.Revenue, 2), r.Lines) for r in AppendLog(spark, f"{work}/out").read().collect()}
+    want = {r.Day: (round(r.Revenue, 2), r.Lines) for r in runs.daily_revenue(spark, small_folder).collect()}
+    assert got and all(want[d] == v for d, v in got.items())
