@@ -24,12 +24,18 @@ from salesmart.operators.keyed import (
     latest_by_key,
     merge_latest,
 )
+from salesmart.operators.ranking import dense_rank_desc
+from salesmart.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
 
 __all__ = [
+    "approx_distinct_by",
+    "approx_quantiles_by",
     "convert_columns",
     "dedupe_by_key",
+    "dense_rank_desc",
     "exclude_value",
     "first_n",
+    "heavy_hitters",
     "keep_keys_in",
     "keep_matching",
     "latest_by_key",
