@@ -166,6 +166,28 @@ def infer_feed_schema(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def customer_spellings(export_lines: DataFrame) -> DataFrame:
+    """Export customers written more than one way (case or surrounding spaces).
+
+    Groups the raw customer texts by their trimmed upper-case form and keeps
+    groups with more than one spelling, with their line count.
+    """
+    return (
+        export_lines.where(F.col("customer").isNotNull())
+        .groupBy(F.upper(F.trim("customer")).alias("Customer_Key"))
+        .agg(F.count_distinct("customer").alias("Spellings"), F.count(F.lit(1)).alias("Lines"))
+        .where(F.col("Spellings") > 1)
+    )
+
+
+def sku_style_mismatches(order_lines: DataFrame) -> DataFrame:
+    """Domestic feed rows whose SKU does not start with their style and a dash."""
+    style, sku = F.col("style"), F.col("sku")
+    return order_lines.where(
+        style.isNotNull() & sku.isNotNull() & (style != "") & ~sku.startswith(F.concat(style, F.lit("-")))
+    ).select("row_no", "order_id", "style", "sku")
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 
@@ -229,3 +251,14 @@ INFER_FEED_SCHEMA_SQL = " UNION ALL ".join(
         _duck_infer(PRICE_LIST, PRICE_LIST_COLUMNS),
     ]
 )
+
+CUSTOMER_SPELLINGS_SQL = """
+SELECT upper(trim(customer)) AS "Customer_Key", CAST(COUNT(DISTINCT customer) AS BIGINT) AS "Spellings",
+       CAST(COUNT(*) AS BIGINT) AS "Lines"
+FROM export_lines_raw WHERE customer IS NOT NULL GROUP BY 1 HAVING COUNT(DISTINCT customer) > 1
+"""
+
+SKU_STYLE_MISMATCHES_SQL = """
+SELECT row_no, order_id, style, sku FROM order_lines_raw
+WHERE style IS NOT NULL AND sku IS NOT NULL AND style <> '' AND NOT starts_with(sku, style || '-')
+"""

@@ -99,6 +99,16 @@ def cleaning_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.cleaning_row_counts(_orders(spark, folder), _exports(spark, folder), _prices(spark, folder))
 
 
+def customer_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Export customers written more than one way (case or surrounding spaces)."""
+    return quality.customer_spellings(_exports(spark, folder))
+
+
+def sku_style_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Domestic feed rows whose SKU does not start with their style and a dash."""
+    return quality.sku_style_mismatches(_orders(spark, folder))
+
+
 def infer_feed_schema(spark: SparkSession, folder: str) -> DataFrame:
     """:func:`infer_types` for several tables, stacked."""
     return quality.infer_feed_schema(

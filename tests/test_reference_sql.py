@@ -71,6 +71,8 @@ CASES = {
     "recover_shifted_export_lines": (runs.recover_shifted_export_lines, cleaning.RECOVER_SHIFTED_EXPORT_LINES_SQL, ()),
     "build_reports": (runs.build_reports, batch.BUILD_REPORTS_SQL, ()),
     "daily_revenue": (runs.daily_revenue, domestic.DAILY_REVENUE_SQL, ()),
+    "customer_spellings": (runs.customer_spellings, quality.CUSTOMER_SPELLINGS_SQL, ()),
+    "sku_style_mismatches": (runs.sku_style_mismatches, quality.SKU_STYLE_MISMATCHES_SQL, ()),
     "publish_cleaned_tables": (runs.publish_cleaned_tables, batch.PUBLISH_CLEANED_TABLES_SQL, ()),
 }
 
