@@ -31,7 +31,7 @@ from salesmart.functions import (
     truncate_to_int,
 )
 from salesmart.functions.parsing import PADDED_DATE_PATTERN
-from salesmart.operators.frames import normalize_headers, quoted, select_required
+from salesmart.operators.frames import convert_columns, normalize_headers, select_required
 from salesmart.sources.files import NA_TOKENS, replace_na_tokens
 
 # ---------------------------------------------------------------- domestic
@@ -293,20 +293,12 @@ def clean_price_list(raw: DataFrame, int_columns: list[str] | None = None) -> Da
     gives NULL.  Unknown extra columns pass through as text under their own
     names.
     """
-    targets = set(int_columns if int_columns is not None else PRICE_INT_HEADINGS)
-    renamed = [PRICE_LIST_HEADINGS.get(c, c) for c in raw.columns]
-    by_heading = dict(zip(renamed, raw.columns))
-    missing = [k for k in PRICE_KEY_HEADINGS if k not in by_heading]
+    targets = list(int_columns if int_columns is not None else PRICE_INT_HEADINGS)
+    renamed = raw.toDF(*[PRICE_LIST_HEADINGS.get(c, c) for c in raw.columns])
+    missing = [k for k in PRICE_KEY_HEADINGS if k not in renamed.columns]
     if missing:
         raise ValueError(f"price list lacks key columns {missing}")
-    rest = [h for h in renamed if h not in PRICE_KEY_HEADINGS]
-    return raw.select(
-        *[quoted(by_heading[h]).alias(h) for h in PRICE_KEY_HEADINGS],
-        *[
-            (digits_to_int(quoted(by_heading[h])) if h in targets else quoted(by_heading[h])).alias(h)
-            for h in rest
-        ],
-    )
+    return convert_columns(renamed, PRICE_KEY_HEADINGS, targets, digits_to_int)
 
 
 # ------------------------------------------------- reference SQL (DuckDB)
