@@ -10,6 +10,7 @@ from salesmart.sources.catalog import define_view, register_views
 
 import pytest
 
+# A made-up three-row feed with a quoted comma, doubled quotes, a blank and an NA token.
 CSV = 'index,Note,Amount\n0,"x ""q"", y",1.00\n1,,NA\n2,plain,"1,200.00"\n'
 
 

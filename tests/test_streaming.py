@@ -81,6 +81,7 @@ def test_running_totals_match_batch(spark, small_folder, tmp_folder):
 
 
 def _line(row_no: int, day: str, amount: str = "1.00") -> dict:
+    """A made-up domestic feed row for the watermark tests."""
     base = {c: None for c in ORDER_LINE_COLUMNS}
     base.update(row_no=str(row_no), order_id=f"o{row_no}", order_date=day, status="Shipped",
                 fulfilment="Amazon", sku="S-1", qty="1", amount=amount)
