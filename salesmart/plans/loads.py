@@ -8,8 +8,9 @@
 * :func:`append_sales` - append-only load that creates the table when absent.
 * :func:`append_new_rows` - idempotent incremental load keyed by feed row
   number into an append log.
-* :func:`merge_delivery` - upsert of a delivery into a versioned table of
-  latest order lines.
+* :func:`merge_delivery` - upsert of a delivery into a table of latest
+  order lines, merge-on-read (:func:`latest_order_lines_table`) or copy on
+  write.
 """
 
 from __future__ import annotations
@@ -18,12 +19,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.operators.keyed import dedupe_by_key
+from salesmart.operators.keyed import dedupe_by_key, latest_by_key
 from salesmart.plans.cleaning import stage_order_lines
-from salesmart.plans.order_feed import merge_order_lines
+from salesmart.plans.order_feed import ORDER_LINE_KEY, merge_order_lines, row_number_value
 from salesmart.sources.jdbc import append_jdbc_table, replace_jdbc_table, validate_table_name
 from salesmart.sources.tables import append_rows, staged_replace
-from salesmart.sources.versioned import AppendLog, VersionedTable
+from salesmart.sources.versioned import AppendLog, MergeOnReadTable, VersionedTable
 
 
 def load_sales(spark: SparkSession, feed: DataFrame, table: str, location: str | None = None) -> DataFrame:
@@ -72,11 +73,27 @@ def append_new_rows(spark: SparkSession, delivery: DataFrame, target: AppendLog,
     return target.append(incoming)
 
 
-def merge_delivery(spark: SparkSession, delivery: DataFrame, table: VersionedTable, version: int | None = None) -> int:
-    """Upsert ``delivery`` into the latest version of ``table`` and commit the result.
+def latest_order_lines_table(spark: SparkSession, root: str, compact_every: int = 20) -> MergeOnReadTable:
+    """A merge-on-read table of the latest row per order line, kept under ``root``."""
+    return MergeOnReadTable(spark, root, lambda df: latest_by_key(df, ORDER_LINE_KEY, row_number_value()), compact_every)
 
-    ``version`` makes the commit idempotent for replays: committing a version
-    that already exists does nothing.
+
+def merge_delivery(
+    spark: SparkSession,
+    delivery: DataFrame,
+    table: VersionedTable | MergeOnReadTable,
+    version: int | None = None,
+) -> int:
+    """Upsert ``delivery`` into ``table`` by order line, the newest row winning.
+
+    With a :class:`VersionedTable` the merged table is written as a new
+    version (copy on write).  With a :class:`MergeOnReadTable` only the
+    delivery's newest row per order line is appended, and readers resolve
+    the table (merge on read), so a merge costs the size of the delivery.
+    ``version`` makes the commit idempotent for replays; merging the same
+    delivery again leaves the content unchanged either way.
     """
+    if isinstance(table, MergeOnReadTable):
+        return table.commit(latest_by_key(delivery, ORDER_LINE_KEY, row_number_value()), version)
     current = table.read()
     return table.commit(merge_order_lines(current, delivery), version)

@@ -145,11 +145,19 @@ class MergeOnReadTable:
             return None
         return self.resolve(self.spark.read.parquet(*parts))
 
-    def commit(self, delta: DataFrame, sequence: int) -> None:
-        """Append ``delta`` as ``sequence``; compact when the sequence is due."""
+    def next_sequence(self) -> int:
+        """One past the highest committed delta or base sequence."""
+        used = list(self.deltas.committed()) + list(self.base.committed())
+        return max(used) + 1 if used else 1
+
+    def commit(self, delta: DataFrame, sequence: int | None = None) -> int:
+        """Append ``delta`` as ``sequence`` (default: the next one); compact when due."""
+        if sequence is None:
+            sequence = self.next_sequence()
         self.deltas.commit(delta, sequence)
         if sequence % self.compact_every == 0 and sequence not in self.base.committed():
             self.compact(sequence)
+        return sequence
 
     def compact(self, sequence: int) -> None:
         """Write the resolved table up to ``sequence`` as a new base."""

@@ -18,11 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from salesmart.operators.keyed import latest_by_key
 from salesmart.plans import cleaning, domestic, export
-from salesmart.plans.order_feed import ORDER_LINE_KEY, row_number_value
+from salesmart.plans.loads import latest_order_lines_table, merge_delivery
 from salesmart.sources.feeds import feed_schema
-from salesmart.sources.versioned import AppendLog, MergeOnReadTable, VersionedTable
+from salesmart.sources.versioned import AppendLog, VersionedTable
 
 
 def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -145,13 +144,6 @@ def start_export_customer_revenue(raw_stream: DataFrame, table: str, checkpoint:
     return _start_running_table(result, table, checkpoint, available_now)
 
 
-def latest_order_lines_table(spark: SparkSession, table: str, compact_every: int = 20) -> MergeOnReadTable:
-    """The kept table of latest order lines behind :func:`start_latest_order_status`."""
-    return MergeOnReadTable(
-        spark, table, lambda df: latest_by_key(df, ORDER_LINE_KEY, row_number_value()), compact_every
-    )
-
-
 def start_latest_order_status(
     raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, compact_every: int = 20
 ) -> StreamingQuery:
@@ -162,12 +154,11 @@ def start_latest_order_status(
     wins.  Each batch appends just its own newest row per order line as a
     delta; the table resolves base plus deltas on read and is compacted every
     ``compact_every`` batches, so a batch never rewrites the whole table.
-    Read it with :func:`latest_order_lines_table` ``(...).read()``.
+    Read it with :func:`salesmart.plans.loads.latest_order_lines_table` ``(...).read()``.
     """
     spark = raw_stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_by_key(batch, ORDER_LINE_KEY, row_number_value())
-        latest_order_lines_table(spark, table, compact_every).commit(newest, batch_id + 1)
+        merge_delivery(spark, batch, latest_order_lines_table(spark, table, compact_every), batch_id + 1)
 
     return _start(raw_stream, handle, checkpoint, available_now=available_now)

@@ -7,6 +7,7 @@ import os
 from collections import Counter
 
 from salesmart import runs
+from salesmart.plans import loads
 from salesmart.sources.feeds import ORDER_LINE_COLUMNS, ORDER_LINES, read_order_lines
 from salesmart.sources.versioned import AppendLog, VersionedTable
 from salesmart.streaming import jobs
@@ -42,7 +43,7 @@ def test_latest_status_in_any_arrival_order(spark, small_folder, tmp_folder):
             spark, work, _slices(raw, 3, reverse),
             lambda s: jobs.start_latest_order_status(s, f"{work}/table", f"{work}/ckpt", compact_every=2),
         )
-        table = jobs.latest_order_lines_table(spark, f"{work}/table", compact_every=2)
+        table = loads.latest_order_lines_table(spark, f"{work}/table", compact_every=2)
         assert table.base.latest_version() == 2
         assert rows(table.read()) == want
 
