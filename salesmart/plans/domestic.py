@@ -4,7 +4,9 @@ Revenue is summed exactly over ``decimal(18,2)`` amounts and cast to double
 only in the final projection, so rankings and ties are decided on exact
 values.  Every report is a partial/final hash aggregate; the only join is the
 semi-join against the top styles, whose key side is bounded by ``k`` rows and
-is broadcast.
+is broadcast.  Windows run over aggregated rows only: per month (top SKUs),
+per style (growth), or over the calendar months and handful of groups of a
+share or running total.
 """
 
 from __future__ import annotations
@@ -20,9 +22,15 @@ from salesmart.plans.cleaning import with_cleaned
 
 
 def _money(c: str) -> F.Column:
+    """An exact sum column cast to double for output."""
     return F.col(c).cast("double")
 
 
+def _money_sum(c: str) -> F.Column:
+    """The exact sum of a money column, cast to double for output."""
+    return F.sum(c).cast("double")
+
+
 def top_categories(sales: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` styles with the highest all-time revenue (undated rows count).
 
@@ -66,10 +74,6 @@ def sales_by_fulfilment(sales: DataFrame) -> DataFrame:
     )
 
 
-def _money_sum(c: str) -> F.Column:
-    return F.sum(c).cast("double")
-
-
 def fulfilment_share(by_channel: DataFrame) -> DataFrame:
     """Each channel's fraction of revenue, from :func:`sales_by_fulfilment` rows.
 
