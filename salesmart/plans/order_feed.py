@@ -49,15 +49,15 @@ def orders_per_month(raw: DataFrame) -> DataFrame:
     """Distinct orders and distinct feed rows per calendar month.
 
     Rows whose order date is not a zero-padded real ``MM-dd-yy`` date are
-    left out.  Counted in two aggregation levels - distinct rows per order and
-    month, then per month - so the distinct counts need no row expansion.
+    left out.  Both distinct counts come from one aggregate: Spark expands
+    each row once per counted column and de-duplicates map-side before the
+    shuffle, which measured faster than nesting the counts.
     """
     dated = raw.select(
         F.trunc(parse_date("order_date"), "month").alias("Month"), "order_id", "row_no"
     ).where(F.col("Month").isNotNull())
-    per_order = dated.groupBy("Month", "order_id").agg(F.count_distinct("row_no").alias("_lines"))
-    return per_order.groupBy("Month").agg(
-        F.count(F.lit(1)).alias("Orders"), F.sum("_lines").cast("bigint").alias("Lines")
+    return dated.groupBy("Month").agg(
+        F.count_distinct("order_id").alias("Orders"), F.count_distinct("row_no").alias("Lines")
     )
 
 
