@@ -68,8 +68,19 @@ def sample_csv(spark: SparkSession, path: str, n: int = 100) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write a table as CSV with a header, replacing earlier content."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Write a table as CSV with a header, replacing earlier content.
+
+    Leading and trailing spaces are kept (Spark's CSV writer trims them by
+    default), so text such as ``'Shipped '`` reads back unchanged.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
 
 
 def write_parquet(df: DataFrame, path: str) -> None:

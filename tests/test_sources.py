@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 
 from salesmart.operators.frames import normalize_headers, select_required
-from salesmart.sources.files import read_csv_na, read_csv_text, read_parquet, sample_csv, write_parquet
+from salesmart.sources.feeds import ORDER_LINES, feed_schema, read_order_lines
+from salesmart.sources.files import read_csv_na, read_csv_text, read_parquet, sample_csv, write_csv, write_parquet
 from salesmart.sources.catalog import define_view, register_views
 
 import pytest
@@ -68,3 +69,15 @@ def test_views_and_defined_queries(spark):
     top = define_view(spark, "tiny_top", "SELECT Style, SUM(n) AS total FROM tiny_sales GROUP BY Style")
     assert sorted(tuple(r) for r in spark.sql("SELECT * FROM tiny_top").collect()) == [("A", 4), ("B", 2)]
     assert top.count() == 2
+
+
+def test_csv_round_trip_of_a_raw_feed(spark, small_folder, tmp_folder):
+    raw = read_order_lines(spark, small_folder)
+    path = os.path.join(tmp_folder, "orders_csv")
+    write_csv(raw, path)
+    write_csv(raw, path)
+    back = read_csv_text(spark, path, schema=feed_schema(ORDER_LINES))
+    assert back.columns == raw.columns
+    # The reader treats an empty field as NULL, so empty text comes back as NULL.
+    want = [tuple(None if v == "" else v for v in r) for r in raw.collect()]
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(want, key=str)
