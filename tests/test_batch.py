@@ -7,6 +7,7 @@ import os
 from salesmart import runs
 from salesmart.plans import batch
 from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINES, PRICE_LIST, feed_path
+from salesmart.sources.files import write_csv
 from tests.compare import assert_same_rows, spark_rows
 
 
@@ -51,3 +52,17 @@ def test_batch_jobs_from_folder(spark, small_folder):
     assert got == set(batch.REPORTS)
     got = {r["table_name"] for r in runs.publish_cleaned_tables(spark, small_folder).collect()}
     assert got == {"sales", "international_sales", "pricing"}
+
+
+def test_build_reports_from_csv_feeds(spark, small_folder, tmp_folder):
+    """The whole job over CSV copies of the feeds gives the same report sizes."""
+    csv_inputs = {}
+    for name in (ORDER_LINES, EXPORT_LINES, PRICE_LIST):
+        path = os.path.join(tmp_folder, f"{name}.csv")
+        write_csv(spark.read.parquet(feed_path(small_folder, name)), path)
+        csv_inputs[name] = path
+    from_csv = {r["report"]: r["row_count"] for r in batch.build_reports(spark, csv_inputs, os.path.join(tmp_folder, "a")).collect()}
+    from_parquet = {
+        r["report"]: r["row_count"] for r in batch.build_reports(spark, _inputs(small_folder), os.path.join(tmp_folder, "b")).collect()
+    }
+    assert from_csv == from_parquet
