@@ -24,11 +24,26 @@ from salesmart.sources.feeds import feed_schema
 from salesmart.sources.versioned import AppendLog, VersionedTable
 
 
-def read_feed_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the Parquet files arriving under ``path`` as a stream of raw feed rows."""
+def read_feed_stream(
+    spark: SparkSession,
+    path: str,
+    name: str,
+    max_files_per_trigger: int | None = None,
+    file_format: str = "parquet",
+) -> DataFrame:
+    """Read the files arriving under ``path`` as a stream of raw feed rows.
+
+    ``file_format`` is ``parquet`` or ``csv``; CSV files need a header row and
+    are read as text with ``"`` as the quote escape, empty fields as NULL and
+    surrounding spaces kept, like the batch CSV reader.
+    """
     reader = spark.readStream.schema(feed_schema(name))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if file_format == "csv":
+        return reader.option("header", True).option("escape", '"').csv(path)
+    if file_format != "parquet":
+        raise ValueError(f"unsupported feed format {file_format!r}")
     return reader.parquet(path)
 
 

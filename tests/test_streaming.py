@@ -7,7 +7,7 @@ import os
 from collections import Counter
 
 from salesmart import runs
-from salesmart.plans import loads
+from salesmart.plans import cleaning, loads
 from salesmart.sources.feeds import ORDER_LINE_COLUMNS, ORDER_LINES, read_order_lines
 from salesmart.sources.versioned import AppendLog, VersionedTable
 from salesmart.streaming import jobs
@@ -130,3 +130,17 @@ def test_finalized_days_equal_the_batch_daily_revenue(spark, small_folder, tmp_f
     got = {r.Day: (round(r.Revenue, 2), r.Lines) for r in AppendLog(spark, f"{work}/out").read().collect()}
     want = {r.Day: (round(r.Revenue, 2), r.Lines) for r in runs.daily_revenue(spark, small_folder).collect()}
     assert got and all(want[d] == v for d, v in got.items())
+
+
+def test_clean_stream_from_landing_csv_files(spark, small_folder, tmp_folder):
+    raw = read_order_lines(spark, small_folder)
+    landing = os.path.join(tmp_folder, "landing")
+    work = os.path.join(tmp_folder, "csv-clean")
+    for part in _slices(raw, 2):
+        part.coalesce(1).write.mode("append").option("header", True).option("escape", '"') \
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(landing)
+    stream = jobs.read_feed_stream(spark, landing, ORDER_LINES, max_files_per_trigger=1, file_format="csv")
+    jobs.start_clean_order_lines(stream, f"{work}/sales", f"{work}/q", f"{work}/ckpt").awaitTermination()
+    # CSV has no empty text distinct from NULL, so compare with the feed's empty text read as NULL.
+    nulled = raw.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in raw.columns])
+    assert rows(AppendLog(spark, f"{work}/sales").read()) == rows(cleaning.clean_order_lines(nulled))
