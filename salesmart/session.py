@@ -38,3 +38,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/salesmart/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def cluster_settings(
+    input_bytes: int,
+    total_cores: int,
+    target_partition_bytes: int = 256 * 1024 * 1024,
+) -> dict[str, str]:
+    """Session settings sized for a run over ``input_bytes`` of feed data.
+
+    Shuffle partitions are chosen so each holds about ``target_partition_bytes``
+    (at least two waves of the cluster's cores, so a slow task does not hold
+    up the stage), input splits match the same size, and adaptive execution
+    coalesces small partitions and splits skewed ones at run time.  Pass the
+    result to ``SparkSession.builder.config(map=...)`` or ``spark-submit
+    --conf``; the library itself never changes a session's settings.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+    }

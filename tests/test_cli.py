@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from salesmart.__main__ import folder_jobs, main
+from salesmart.session import cluster_settings
 
 
 def test_report_command_writes_parquet(spark, small_folder, tmp_folder):
@@ -20,3 +21,11 @@ def test_build_reports_command(spark, small_folder, tmp_folder):
     assert main(["build-reports", "--orders", feeds["order_lines"], "--exports", feeds["export_lines"],
                  "--prices", feeds["price_list"], "--out", out]) == 0
     assert os.path.isdir(os.path.join(out, "max_price_diff_across_platforms"))
+
+
+def test_cluster_settings_scale_with_the_input():
+    small = cluster_settings(10 * 1024**2, total_cores=8)
+    big = cluster_settings(100 * 1024**4, total_cores=8000)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
