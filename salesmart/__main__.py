@@ -61,6 +61,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the chosen job and return the exit status."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"salesmart-{args.command}").getOrCreate()
     if args.command == "report":

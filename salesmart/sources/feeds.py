@@ -58,12 +58,15 @@ def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The domestic order-line feed under ``folder``."""
     return read_feed(spark, folder, ORDER_LINES)
 
 
 def read_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The export sale-line feed under ``folder``."""
     return read_feed(spark, folder, EXPORT_LINES)
 
 
 def read_price_list(spark: SparkSession, folder: str) -> DataFrame:
+    """The marketplace price-list feed under ``folder``."""
     return read_feed(spark, folder, PRICE_LIST)

@@ -23,6 +23,7 @@ from salesmart.sources.jdbc import validate_table_name
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog holds table ``name`` (validated first)."""
     return spark.catalog.tableExists(validate_table_name(name))
 
 

@@ -61,6 +61,7 @@ class VersionedTable:
         return out
 
     def latest_version(self) -> int | None:
+        """The highest committed version number, or None."""
         done = self.committed()
         return max(done) if done else None
 
@@ -104,10 +105,12 @@ class AppendLog:
         self.spark = spark
 
     def folders(self) -> list[str]:
+        """Committed increment folders in sequence order."""
         done = self._versions.committed()
         return [done[n] for n in sorted(done)]
 
     def read(self) -> DataFrame | None:
+        """The union of the committed increments, or None if there is none."""
         folders = self.folders()
         return self.spark.read.parquet(*folders) if folders else None
 
@@ -137,6 +140,7 @@ class MergeOnReadTable:
         self.deltas = VersionedTable(spark, f"{self.root}/delta")
 
     def read(self) -> DataFrame | None:
+        """The resolved table: base plus the deltas after it, or None if empty."""
         base_done = self.base.committed()
         base_seq = max(base_done) if base_done else 0
         parts = [base_done[base_seq]] if base_done else []
