@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import cleaning, domestic, export, pricing, quality
+from salesmart.sources.catalog import register_views
 from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINES, PRICE_LIST, feed_schema
 from salesmart.sources.files import read_csv_text, row_count, write_parquet
 
@@ -50,6 +51,7 @@ def build_reports(
     out_dir: str,
     persist: bool = False,
     parallel_writes: int = 4,
+    views: bool = True,
 ) -> DataFrame:
     """Profile and clean the three feeds, then write the seven report folders.
 
@@ -64,7 +66,9 @@ def build_reports(
     whole cleaned table at scale.  ``persist=True`` caches the cleaned tables
     instead, which helps when the feeds are CSV text.  Up to
     ``parallel_writes`` report jobs are submitted at once, so small reports
-    overlap instead of leaving executors idle between jobs.
+    overlap instead of leaving executors idle between jobs.  With ``views``
+    the cleaned tables are also registered as the session's temporary views
+    ``sales``, ``international_sales`` and ``pricing`` for SQL.
     """
     raw_orders = read_feed_at(spark, inputs[ORDER_LINES], ORDER_LINES)
     raw_exports = read_feed_at(spark, inputs[EXPORT_LINES], EXPORT_LINES)
@@ -76,6 +80,8 @@ def build_reports(
     if persist:
         sales, intl, prices = (t.persist(StorageLevel.MEMORY_AND_DISK) for t in (sales, intl, prices))
     out = out_dir.rstrip("/")
+    if views:
+        register_views({"sales": sales, "international_sales": intl, "pricing": prices})
     try:
         profile = quality.feed_null_profiles(raw_orders, raw_exports, raw_prices)
         reports = {

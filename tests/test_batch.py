@@ -27,6 +27,7 @@ def test_build_reports_writes_seven_folders(spark, small_folder, tmp_folder):
     again = {r["report"]: r["row_count"] for r in batch.build_reports(spark, _inputs(small_folder), out).collect()}
     assert again == first
     assert spark.read.parquet(os.path.join(out, "_profile")).count() > 0
+    assert spark.sql("SELECT COUNT(*) FROM sales").first()[0] == runs.clean_order_lines(spark, small_folder).count()
 
 
 def test_publish_cleaned_tables_round_trip(spark, small_folder, tmp_folder):
