@@ -85,6 +85,23 @@ def start_clean_order_lines(
     return _start(raw_stream, handle, checkpoint, available_now=available_now)
 
 
+def start_clean_export_lines(
+    raw_stream: DataFrame, sink: str, quarantine: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Clean the export feed as it arrives: typed rows to ``sink``, dropped rows to ``quarantine``."""
+    spark = raw_stream.sparkSession
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            AppendLog(spark, sink).append(cleaning.clean_export_lines(batch), batch_id + 1)
+            AppendLog(spark, quarantine).append(cleaning.quarantine_export_lines(batch), batch_id + 1)
+        finally:
+            batch.unpersist()
+
+    return _start(raw_stream, handle, checkpoint, available_now=available_now)
+
+
 def start_dedupe_order_lines(raw_stream: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Pass each feed row number to ``sink`` once, however late its copies come.
 

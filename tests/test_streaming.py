@@ -8,7 +8,7 @@ from collections import Counter
 
 from salesmart import runs
 from salesmart.plans import cleaning, loads
-from salesmart.sources.feeds import ORDER_LINE_COLUMNS, ORDER_LINES, read_order_lines
+from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINE_COLUMNS, ORDER_LINES, read_export_lines, read_order_lines
 from salesmart.sources.versioned import AppendLog, VersionedTable
 from salesmart.streaming import jobs
 import pytest
@@ -19,12 +19,12 @@ def rows(df, digits=4):
     return Counter(tuple(round(v, digits) if isinstance(v, float) else v for v in r) for r in df.collect())
 
 
-def _stream_in_rounds(spark, work, slices, start):
+def _stream_in_rounds(spark, work, slices, start, feed=ORDER_LINES):
     """Write each slice as a new file, then run the stream to the end of what has arrived."""
     incoming = os.path.join(work, "incoming")
     for df in slices:
         df.coalesce(1).write.mode("append").parquet(incoming)
-        stream = jobs.read_feed_stream(spark, incoming, ORDER_LINES, max_files_per_trigger=1)
+        stream = jobs.read_feed_stream(spark, incoming, feed, max_files_per_trigger=1)
         start(stream).awaitTermination()
 
 
@@ -144,3 +144,15 @@ def test_clean_stream_from_landing_csv_files(spark, small_folder, tmp_folder):
     # CSV has no empty text distinct from NULL, so compare with the feed's empty text read as NULL.
     nulled = raw.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in raw.columns])
     assert rows(AppendLog(spark, f"{work}/sales").read()) == rows(cleaning.clean_order_lines(nulled))
+
+
+def test_export_clean_and_quarantine_streams(spark, small_folder, tmp_folder):
+    raw = read_export_lines(spark, small_folder)
+    work = os.path.join(tmp_folder, "export-clean")
+    _stream_in_rounds(
+        spark, work, _slices(raw, 3),
+        lambda s: jobs.start_clean_export_lines(s, f"{work}/intl", f"{work}/q", f"{work}/ckpt"),
+        feed=EXPORT_LINES,
+    )
+    assert rows(AppendLog(spark, f"{work}/intl").read()) == rows(runs.clean_export_lines(spark, small_folder))
+    assert rows(AppendLog(spark, f"{work}/q").read()) == rows(cleaning.quarantine_export_lines(raw))
