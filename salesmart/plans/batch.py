@@ -125,6 +125,26 @@ def publish_cleaned_tables(spark: SparkSession, inputs: Mapping[str, str], out_d
     return _union_all([row_count(spark, f"{out}/{name}", "table_name", name) for name in CLEANED_TABLES])
 
 
+def clean_and_profile(spark: SparkSession, raw: DataFrame, feed: str, out_dir: str) -> DataFrame:
+    """Clean a sales feed after writing the NULL profile of the raw and cleaned columns.
+
+    ``feed`` is ``order_lines_raw`` or ``export_lines_raw``.  The profile, one
+    scan of the feed, goes to ``<out_dir>/profile`` (replacing earlier
+    content) so the before/after NULL counts are kept with the run; the
+    cleaned table is returned lazily.
+    """
+    if feed == ORDER_LINES:
+        columns, kept, cleaned = cleaning.order_line_columns(), cleaning.order_line_kept(), cleaning.clean_order_lines(raw)
+        name = "clean_order_lines"
+    elif feed == EXPORT_LINES:
+        columns, kept, cleaned = cleaning.export_line_columns(), cleaning.export_line_kept(), cleaning.clean_export_lines(raw)
+        name = "clean_export_lines"
+    else:
+        raise ValueError(f"no typed sales table for feed {feed!r}")
+    write_parquet(quality.profile_with_cleaned(raw, feed, name, columns, kept).coalesce(1), f"{out_dir.rstrip('/')}/profile")
+    return cleaned
+
+
 def clean_with_quarantine(spark: SparkSession, raw: DataFrame, feed: str, out_dir: str) -> DataFrame:
     """Write a feed's cleaned table and, next to it, the rows cleaning dropped.
 

@@ -60,13 +60,21 @@ def _pricing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed domestic ``sales`` table; rows whose amount or quantity does not parse are dropped."""
-    return _sales(spark, folder)
+    """The typed domestic ``sales`` table; rows whose amount or quantity does not parse are dropped.
+
+    The NULL counts of the raw and cleaned columns are written first, under a
+    fresh folder in the session's checkpoint area.
+    """
+    return batch.clean_and_profile(spark, _orders(spark, folder), ORDER_LINES, scratch_path(spark, "clean"))
 
 
 def clean_export_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The typed export ``international_sales`` table; shifted and unpriced rows are dropped."""
-    return _intl(spark, folder)
+    """The typed export ``international_sales`` table; shifted and unpriced rows are dropped.
+
+    The NULL counts of the raw and cleaned columns are written first, under a
+    fresh folder in the session's checkpoint area.
+    """
+    return batch.clean_and_profile(spark, _exports(spark, folder), EXPORT_LINES, scratch_path(spark, "clean"))
 
 
 def clean_price_list(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from salesmart import runs
 from salesmart.plans import batch
-from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINES, PRICE_LIST, feed_path
+from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINES, PRICE_LIST, feed_path, read_export_lines
 from salesmart.sources.files import write_csv
 from tests.compare import assert_same_rows, spark_rows
 
@@ -67,3 +67,14 @@ def test_build_reports_from_csv_feeds(spark, small_folder, tmp_folder):
         r["report"]: r["row_count"] for r in batch.build_reports(spark, _inputs(small_folder), os.path.join(tmp_folder, "b")).collect()
     }
     assert from_csv == from_parquet
+
+
+def test_clean_and_profile_writes_both_profiles(spark, small_folder, tmp_folder):
+    raw = read_export_lines(spark, small_folder)
+    cleaned = batch.clean_and_profile(spark, raw, EXPORT_LINES, tmp_folder)
+    profile = spark.read.parquet(os.path.join(tmp_folder, "profile"))
+    tables = {r.table_name for r in profile.select("table_name").distinct().collect()}
+    assert tables == {"export_lines_raw", "clean_export_lines"}
+    nulls = {r.column_name: r.nulls for r in profile.where("table_name = 'clean_export_lines'").collect()}
+    assert nulls["Gross_Amount"] == 0
+    assert nulls["Date"] == cleaned.where("Date IS NULL").count()
