@@ -125,6 +125,18 @@ def publish_cleaned_tables(spark: SparkSession, inputs: Mapping[str, str], out_d
     return _union_all([row_count(spark, f"{out}/{name}", "table_name", name) for name in CLEANED_TABLES])
 
 
+def publish_report(spark: SparkSession, report: DataFrame, out_dir: str, name: str, order=()) -> DataFrame:
+    """Write one report to ``<out_dir>/<name>`` (replacing it) and return it read back.
+
+    A Parquet read does not keep the written order, so ``order`` (columns or
+    column expressions) is applied again to the read-back rows.
+    """
+    path = f"{out_dir.rstrip('/')}/{name}"
+    write_parquet(report, path)
+    back = spark.read.parquet(path)
+    return back.orderBy(*order) if order else back
+
+
 def clean_and_profile(spark: SparkSession, raw: DataFrame, feed: str, out_dir: str) -> DataFrame:
     """Clean a sales feed after writing the NULL profile of the raw and cleaned columns.
 

@@ -10,6 +10,7 @@ collected; the caller decides where the result goes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesmart.plans import (
     attributes,
@@ -161,18 +162,22 @@ def top_categories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly revenue of the top ``k`` styles, ordered by month and style."""
-    return domestic.monthly_sales_by_category(_sales(spark, folder))
+    """Monthly revenue of the top five styles, ordered by month and style; written to its report folder."""
+    report = domestic.monthly_sales_by_category(_sales(spark, folder))
+    return batch.publish_report(spark, report, scratch_path(spark, "reports"), "monthly_sales_by_category", ["Month", "Category"])
 
 
 def top_product_sku_by_amount(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``k`` SKUs with the highest revenue and their line counts."""
-    return domestic.top_product_sku_by_amount(_sales(spark, folder))
+    """The ten SKUs with the highest revenue and their line counts; written to its report folder."""
+    report = domestic.top_product_sku_by_amount(_sales(spark, folder))
+    order = [F.col("Total_Gross").desc(), F.col("SKU").asc()]
+    return batch.publish_report(spark, report, scratch_path(spark, "reports"), "top_product_sku_by_amount", order)
 
 
 def sales_by_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue and line count per fulfilment channel (unordered)."""
-    return domestic.sales_by_fulfilment(_sales(spark, folder))
+    """Revenue and line count per fulfilment channel (unordered); written to its report folder."""
+    report = domestic.sales_by_fulfilment(_sales(spark, folder))
+    return batch.publish_report(spark, report, scratch_path(spark, "reports"), "sales_by_fulfilment")
 
 
 def fulfilment_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,8 +274,10 @@ def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_intl_product_sku_by_amount(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``k`` export SKUs with the highest gross amount, ``Unknown`` excluded."""
-    return export.top_intl_product_sku_by_amount(_intl(spark, folder))
+    """The ten export SKUs with the highest gross amount, `Unknown` excluded; written to its report folder."""
+    report = export.top_intl_product_sku_by_amount(_intl(spark, folder))
+    order = [F.col("Total_Gross_Amount").desc(), F.col("SKU").asc()]
+    return batch.publish_report(spark, report, scratch_path(spark, "reports"), "top_intl_product_sku_by_amount", order)
 
 
 def monthly_top_customers(spark: SparkSession, folder: str) -> DataFrame:

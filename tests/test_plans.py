@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from salesmart import runs
+from salesmart.plans import cleaning, domestic
+from salesmart.sources.feeds import read_order_lines
 
 
 def plan_of(df) -> str:
@@ -22,20 +24,24 @@ def test_cleaner_filters_reach_the_scan(spark, small_folder):
     assert "PushedFilters: [IsNotNull(amount), IsNotNull(qty)]" in plan
 
 
+def _sales(spark, folder):
+    return cleaning.clean_order_lines(read_order_lines(spark, folder))
+
+
 def test_narrow_report_reads_only_its_columns(spark, small_folder):
-    plan = plan_of(runs.sales_by_fulfilment(spark, small_folder))
+    plan = plan_of(domestic.sales_by_fulfilment(_sales(spark, small_folder)))
     scan = [line for line in plan.splitlines() if "FileScan" in line][0]
     assert "ReadSchema: struct<fulfilment:string,qty:string,amount:string>" in scan
 
 
 def test_top_styles_are_broadcast_to_a_semi_join(spark, small_folder):
-    plan = plan_of(runs.monthly_sales_by_category(spark, small_folder))
+    plan = plan_of(domestic.monthly_sales_by_category(_sales(spark, small_folder)))
     assert "LeftSemi" in plan and "BroadcastExchange" in plan
     assert "TakeOrderedAndProject(limit=5" in plan
 
 
 def test_top_k_avoids_a_global_sort(spark, small_folder):
-    plan = plan_of(runs.top_product_sku_by_amount(spark, small_folder))
+    plan = plan_of(domestic.top_product_sku_by_amount(_sales(spark, small_folder)))
     assert "TakeOrderedAndProject(limit=10" in plan
     assert "rangepartitioning" not in plan
 
