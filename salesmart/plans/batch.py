@@ -1,10 +1,12 @@
 """The whole batch jobs: publish the seven reports, or the three cleaned tables.
 
-Each cleaned table feeds several reports, so it is persisted once (memory,
-spilling to disk) and released at the end; a lost block is recomputed from
-its short lineage (scan plus projection).  Every report is written with one
-action that replaces its folder.  The returned DataFrame counts the written
-folders lazily, by reading them back.
+Each report re-reads only the few Parquet columns it needs from the feed,
+which at scale costs less than caching whole cleaned tables (``persist=True``
+caches them instead, for CSV feeds).  Every report is written with one
+action that replaces its folder, several at a time so small jobs overlap.
+The returned DataFrame counts the written folders lazily, by reading them
+back.  Also here: single-report publishing, cleaning with a NULL profile,
+and cleaning with a quarantine of the dropped rows.
 """
 
 from __future__ import annotations
