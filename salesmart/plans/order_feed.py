@@ -2,8 +2,9 @@
 
 The feed repeats rows: a re-delivered row carries the same ``row_no`` and
 identical values, while a status update is a new row (new ``row_no``) for the
-same order and SKU.  These jobs resolve both with hash aggregates on the
-key; nothing is sorted globally.
+same order and SKU.  These jobs resolve both per key, on hash-partitioned
+data (a first-row-per-key window that Spark also pre-filters before the
+shuffle, or hash aggregates for the counts); nothing is sorted globally.
 """
 
 from __future__ import annotations

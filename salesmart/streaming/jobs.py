@@ -4,9 +4,10 @@ Each ``start_*`` function takes a streaming DataFrame of raw feed rows (see
 :func:`read_feed_stream`), the folders for its output and checkpoint, and a
 trigger, and returns the started :class:`~pyspark.sql.streaming.StreamingQuery`.
 Outputs are :class:`~salesmart.sources.versioned.AppendLog` folders (for
-appended rows) or :class:`~salesmart.sources.versioned.VersionedTable`
-folders (for tables replaced or merged per batch); read them with the
-matching ``read`` method.
+appended rows), :class:`~salesmart.sources.versioned.VersionedTable`
+folders (for running totals replaced per batch) or a
+:class:`~salesmart.sources.versioned.MergeOnReadTable` (for the latest state
+per order line); read them with the matching ``read`` method.
 """
 
 from __future__ import annotations
