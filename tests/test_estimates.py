@@ -4,15 +4,22 @@ from __future__ import annotations
 
 import math
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from salesmart import runs
 from salesmart.operators.sketches import heavy_hitters
 
 
-def test_distinct_orders_within_five_percent(spark, mid_folder):
-    exact = {r["Month"]: r["Orders"] for r in runs.orders_per_month(spark, mid_folder).collect()}
-    est = {r["Month"]: r["Orders_Estimate"] for r in runs.approx_distinct_orders_by_month(spark, mid_folder).collect()}
+@pytest.fixture(params=["mid", "odd"])
+def sample_folder(request, mid_folder, odd_folder):
+    return mid_folder if request.param == "mid" else odd_folder
+
+
+def test_distinct_orders_within_five_percent(spark, sample_folder):
+    exact = {r["Month"]: r["Orders"] for r in runs.orders_per_month(spark, sample_folder).collect()}
+    est = {r["Month"]: r["Orders_Estimate"] for r in runs.approx_distinct_orders_by_month(spark, sample_folder).collect()}
     assert set(est) == set(exact)
     for m, n in exact.items():
         assert abs(est[m] - n) <= 0.05 * n, (m, est[m], n)
@@ -36,12 +43,12 @@ def test_distinct_skus_within_five_percent(spark, mid_folder):
         assert abs(est[m] - n) <= 0.05 * n
 
 
-def test_quantiles_rank_within_one_percent(spark, mid_folder):
-    sales = runs.clean_order_lines(spark, mid_folder)
+def test_quantiles_rank_within_one_percent(spark, sample_folder):
+    sales = runs.clean_order_lines(spark, sample_folder)
     values = {}
     for r in sales.select("Fulfilment", F.col("Amount").cast("double").alias("a")).collect():
         values.setdefault(r[0], []).append(r[1])
-    got = runs.approx_amount_quantiles_by_fulfilment(spark, mid_folder).collect()
+    got = runs.approx_amount_quantiles_by_fulfilment(spark, sample_folder).collect()
     assert {r["Fulfilment"] for r in got} == set(values)
     for r in got:
         xs = sorted(values[r["Fulfilment"]])
@@ -55,11 +62,11 @@ def test_quantiles_rank_within_one_percent(spark, mid_folder):
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (name, v, target, lo, hi)
 
 
-def test_heavy_hitters_bounds(spark, mid_folder):
-    sales = runs.clean_order_lines(spark, mid_folder)
+def test_heavy_hitters_bounds(spark, sample_folder):
+    sales = runs.clean_order_lines(spark, sample_folder)
     n = sales.count()
     exact = {r[0]: r[1] for r in sales.groupBy("SKU").count().collect()}
-    got = {r["SKU"]: r["Lines_Estimate"] for r in runs.approx_heavy_hitter_skus(spark, mid_folder).collect()}
+    got = {r["SKU"]: r["Lines_Estimate"] for r in runs.approx_heavy_hitter_skus(spark, sample_folder).collect()}
     for sku, c in exact.items():
         if c >= 0.01 * n:
             assert sku in got
