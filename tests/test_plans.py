@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from salesmart import runs
+from salesmart.__main__ import folder_jobs
 from salesmart.plans import cleaning, domestic
 from salesmart.sources.feeds import read_order_lines
 
@@ -56,3 +57,16 @@ def test_per_month_top_k_limits_before_the_shuffle(spark, small_folder):
 def test_aggregates_are_partial_before_shuffle(spark, small_folder):
     plan = plan_of(runs.sku_units_sold(spark, small_folder))
     assert "partial_sum" in plan
+
+
+# Jobs that write or train before returning; their plans are checked elsewhere.
+_SIDE_EFFECT_JOBS = {"build_reports", "publish_cleaned_tables", "cancellation_risk_model", "sku_price_clusters"}
+
+
+def test_only_the_heavy_hitter_sketch_runs_python(spark, small_folder):
+    for name in folder_jobs():
+        if name in _SIDE_EFFECT_JOBS:
+            continue
+        plan = getattr(runs, name)(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
+        uses_python = any(k in plan for k in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"))
+        assert uses_python == (name == "approx_heavy_hitter_skus"), name
