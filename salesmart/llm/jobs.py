@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.llm import decontaminate, mixing, quality
+from salesmart.llm import decontaminate, licenses, mixing, order_minhash, quality
 from salesmart.llm.storage import read_table
+from salesmart.llm.token_shards import encode_documents
+
+
+def tokenizer_file() -> str:
+    """The tokenizer of the corpus, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
@@ -21,3 +29,18 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words the mix takes from every document."""
     return mixing.mix_sources(read_table(spark, folder, "documents"), ["doc_id"])
+
+
+def token_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded, written to shards and read back from them."""
+    return encode_documents(read_table(spark, folder, "documents"), tokenizer_file())
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that every document states."""
+    return licenses.find_licenses(read_table(spark, folder, "documents"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return order_minhash.near_duplicate_classes(read_table(spark, folder, "documents"))
