@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.llm import decontaminate, licenses, mixing, order_minhash, quality
+from salesmart.llm import decontaminate, html_templates, licenses, line_dedup, mixing, order_minhash, pitman_yor, quality, repeated_passages
 from salesmart.llm.storage import read_table
 from salesmart.llm.token_shards import encode_documents
 
@@ -44,3 +44,23 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return order_minhash.near_duplicate_classes(read_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return html_templates.extract_pages(read_table(spark, folder, "pages"))
+
+
+def passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its repeated passages."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"), keep_bytes=False)
+
+
+def language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a language model of the others."""
+    return pitman_yor.score_documents(read_table(spark, folder, "documents"))
+
+
+def line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without lines that stood before, exactly or nearly so."""
+    return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))

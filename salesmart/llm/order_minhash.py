@@ -27,6 +27,9 @@ SHINGLE = 5
 SIMILARITY = 0.8
 MINIMA = 6
 SKETCHES = 48
+#: Buckets two classes must share once the first comparison is over.  Near duplicates share
+#: 12.6 of the 48 on average even at the least similarity, and fewer than 3 once in 13,000 pairs.
+LATER_SHARED = 3
 SEEDS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -163,32 +166,37 @@ def link_texts(texts: DataFrame) -> DataFrame:
     Comparing all pairs that share a sketch would square the size of a large
     group.  So each bucket first compares its members with one of them.  What
     is linked counts as one from then on, and buckets where several classes
-    remain compare those with four, sixteen and more of them, until every
+    remain compare those with eight, sixty-four and more of them, until every
     bucket has compared all classes it holds.  Returns ``node`` and ``label``
     of all texts with a near duplicate.
     """
     sketched = materialize(texts.mapInPandas(_sketch_texts, "node long, words binary, sketches array<long>"), "sketches")
     words = sketched.select("node", "words")
     members = sketched.select("node", F.explode("sketches").alias("bucket"))
-    members = materialize(members.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1").drop("n"), "buckets")
+    members = members.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1")
+    # The text in the fullest buckets is the most typical of its group: it goes first everywhere.
+    typical = F.struct((-F.sum("n").over(Window.partitionBy("node"))).alias("fullness"), "node")
+    members = materialize(members.select("bucket", typical.alias("text")), "buckets")
     tested = links = labels = None
     leaders = 1
     while True:
-        current = members.withColumn("label", F.col("node"))
+        current = members
         if labels is not None:
             known = labels.withColumnRenamed("label", "known")
-            current = members.join(known, "node", "left").select("bucket", "node", F.coalesce("known", "node").alias("label"))
-            current = current.groupBy("bucket", "label").agg(F.min("node").alias("node"))
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("node"))
-        ranked = current.select("bucket", "node", place.alias("place"))
+            current = members.join(known, F.col("text.node") == F.col("node"), "left")
+            current = current.groupBy("bucket", F.coalesce("known", "text.node").alias("label")).agg(F.min("text").alias("text"))
+        place = F.row_number().over(Window.partitionBy("bucket").orderBy("text"))
+        ranked = current.select("bucket", "text.node", place.alias("place"))
         first = ranked.where(F.col("place") <= leaders).select("bucket", F.col("node").alias("a"), F.col("place").alias("before"))
-        pairs = ranked.withColumnRenamed("node", "b").join(first, "bucket").where("before < place").select("a", "b").distinct()
+        pairs = ranked.withColumnRenamed("node", "b").join(first, "bucket").where("before < place")
+        pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).where(F.col("shared") >= (1 if leaders == 1 else LATER_SHARED))
+        pairs = pairs.select("a", "b")
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
         if pairs.isEmpty():
             if tested is None:
-                return members.select("node", F.col("node").alias("label")).limit(0)
+                return words.select("node", F.col("node").alias("label")).limit(0)
             if ranked.where(F.col("place") > leaders + 1).isEmpty():
                 return labels
         else:
@@ -196,7 +204,7 @@ def link_texts(texts: DataFrame) -> DataFrame:
             found = materialize(_verified(pairs, words), "near-links")
             links = found if links is None else links.unionAll(found)
             labels = connected_components(links)
-        leaders *= 4
+        leaders *= 8
 
 
 def _text_node():

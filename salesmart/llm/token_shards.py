@@ -9,6 +9,7 @@ minimal perfect hash, so it stores one slot per document and no keys beyond a
 
 from __future__ import annotations
 
+import functools
 import io
 import os
 import re
@@ -154,7 +155,7 @@ class WordEncoder:
 
     PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
     OTHER_SPACE = re.compile(r"[^\S \n]")
-    MAX_WORDS = 1_000_000
+    MAX_WORDS = 1_500_000
 
     def __init__(self, tokenizer_json: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -164,6 +165,12 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.words: dict[str, bytes] = {}
 
+    @staticmethod
+    @functools.lru_cache(maxsize=1)
+    def shared(tokenizer_json: str) -> WordEncoder:
+        """One encoder for all tasks of a Python worker, so that later tasks find most words known."""
+        return WordEncoder(tokenizer_json)
+
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
@@ -193,7 +200,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
         tokenizer_json = f.read()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = WordEncoder(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        encoder, end = WordEncoder.shared(tokenizer_json), np.array([end_id], "<u4").tobytes()
         files, root = _open_folder(folder)
         name = f"shard-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}"
         doc_ids, known, lengths, out = [], [], [], None
