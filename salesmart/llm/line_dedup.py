@@ -12,10 +12,12 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
+import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.components import connected_components
@@ -96,10 +98,32 @@ def edit_distance(a: str, b: str, most: int = MAX_EDITS) -> int:
     return distance
 
 
+def letter_counts(line: str) -> int:
+    """How often letters of eight kinds occur, each count in a byte of its own (modulo 256)."""
+    letters = np.frombuffer(line.encode("utf-32-le", "surrogatepass"), np.uint32)
+    return int(np.bincount(letters & 7, minlength=8).astype(np.uint8).view(np.int64)[0])
+
+
+def _counts_allow(a: Column, b: Column) -> Column:
+    """Whether two lines can be within ``MAX_EDITS``: an edit changes the letter counts by two at most."""
+
+    def byte(counts: Column, i: int) -> Column:
+        return F.shiftright(counts, 8 * i).bitwiseAND(F.lit(255))
+
+    gaps = [F.abs(byte(a, i) - byte(b, i)) for i in range(8)]
+    return reduce(lambda x, y: x + y, [F.least(gap, 256 - gap) for gap in gaps]) <= 2 * MAX_EDITS
+
+
 def _keyed_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
+        lines = batch["line"]
         yield pd.DataFrame(
-            {"id": batch["id"], "held": [index_keys(x) for x in batch["line"]], "sought": [probe_keys(x) for x in batch["line"]]}
+            {
+                "id": batch["id"],
+                "letters": [letter_counts(x) for x in lines],
+                "held": [index_keys(x) for x in lines],
+                "sought": [probe_keys(x) for x in lines],
+            }
         )
 
 
@@ -111,10 +135,11 @@ def _close_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def link_lines(lines: DataFrame) -> DataFrame:
     """All pairs ``a, b`` of distinct lines (``id``, ``line``) within ``MAX_EDITS`` edits of one another."""
-    keyed = materialize(lines.mapInPandas(_keyed_lines, "id long, held array<long>, sought array<long>"), "line-keys")
-    held = keyed.select(F.col("id").alias("a"), F.explode("held").alias("key"))
-    sought = keyed.select(F.col("id").alias("b"), F.explode("sought").alias("key"))
-    pairs = held.join(sought, "key").where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    keyed = materialize(lines.mapInPandas(_keyed_lines, "id long, letters long, held array<long>, sought array<long>"), "line-keys")
+    held = keyed.select(F.col("id").alias("a"), F.col("letters").alias("letters_a"), F.explode("held").alias("key"))
+    sought = keyed.select(F.col("id").alias("b"), F.col("letters").alias("letters_b"), F.explode("sought").alias("key"))
+    could_match = (F.col("a") != F.col("b")) & _counts_allow(F.col("letters_a"), F.col("letters_b"))
+    pairs = held.join(sought, "key").where(could_match).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     pairs = materialize(pairs.distinct(), "line-pairs")
     a, b = (lines.select(F.col("id").alias(x), F.col("line").alias(f"line_{x}")) for x in "ab")
     return pairs.join(a, "a").join(b, "b").mapInPandas(_close_lines, "a long, b long")
