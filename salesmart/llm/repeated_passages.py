@@ -64,17 +64,18 @@ def first_digits(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def digit_places(data: np.ndarray) -> np.ndarray:
-    """The first digits of a text, once for every place where such a string stands.
+    """The first digits of a text, each listed once, or twice if such a string stands in several places.
 
-    A digit that stands twice within one run of windows is listed twice, as
-    text with a short period repeats windows inside a single run.
+    Places are counted one by one, not by runs of windows, as text with a short
+    period repeats windows inside a single run.
     """
     if len(data) < WIDTH:
         return np.empty(0, np.int64)
     span = WIDTH - GRAM + 1
     hashes = _gram_hashes(data)
     least = np.pad(_slide(hashes, span, np.minimum), span - 1)
-    return hashes[_slide(least, span, np.maximum) == hashes].view(np.int64)
+    digits, places = np.unique(hashes[_slide(least, span, np.maximum) == hashes].view(np.int64), return_counts=True)
+    return np.repeat(digits, np.minimum(places, 2))
 
 
 def repeated_windows(contents: list[bytes], groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
