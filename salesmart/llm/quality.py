@@ -106,7 +106,7 @@ def rule_votes() -> dict[str, Column]:
     return {
         "symbols": _vote(symbols < 0.03, symbols >= 0.15),
         "marked_words": _vote(marked < 0.03, marked >= 0.12),
-        "letterless_words": _vote(letterless < 0.05, letterless >= 0.15),
+        "letterless_words": _vote(None, letterless >= 0.15),
         "short_words": _vote(F.col("n_short_words") / words >= 0.15, None),
         "capitals": _vote(None, F.col("n_capitals") / chars >= 0.35),
         "exclamations": _vote(None, F.col("n_exclamations") / words >= 0.15),
@@ -117,8 +117,15 @@ def rule_votes() -> dict[str, Column]:
     }
 
 
-#: Chance of each vote on good and on bad documents before any document is seen.
-EXPECTED = {"good": {1: 0.48, 0: 0.48, -1: 0.04}, "bad": {1: 0.2, 0: 0.4, -1: 0.4}}
+#: Rules that vote for good documents too; the others only know defects, and mostly abstain on bad ones as well.
+TWO_SIDED = ("symbols", "marked_words", "short_words")
+
+
+def expected_votes(rule: str, kind: str) -> dict[int, float]:
+    """Chance of each vote of a rule on ``good`` or ``bad`` documents before any document is seen."""
+    if rule in TWO_SIDED:
+        return {"good": {1: 0.8, 0: 0.16, -1: 0.04}, "bad": {1: 0.3, 0: 0.3, -1: 0.4}}[kind]
+    return {"good": {1: 0.01, 0: 0.95, -1: 0.04}, "bad": {1: 0.01, 0: 0.74, -1: 0.25}}[kind]
 
 
 def _posterior(names: list[str], model: dict) -> Column:
@@ -140,12 +147,12 @@ def fit_rules(
 
     ``votes`` is first counted by vote pattern, at most ``3 ** len(names)``
     rows whatever the corpus size; each step is one aggregate over that table.
-    ``prior_weight`` imagined documents per class that vote as ``EXPECTED``
+    ``prior_weight`` imagined documents per class that vote as expected
     keep a rule from being trusted or distrusted on thin evidence, and keep the
     two classes from trading places.
     """
     patterns = materialize(votes.groupBy(*names).agg(F.count("*").alias("n")).coalesce(1), "vote-patterns")
-    model = {"share": 0.8, **{kind: dict.fromkeys(names, EXPECTED[kind]) for kind in EXPECTED}}
+    model = {"share": 0.8, **{kind: {n: expected_votes(n, kind) for n in names} for kind in ("good", "bad")}}
     part = {"good": F.col("n") * F.col("p"), "bad": F.col("n") * (1 - F.col("p"))}
     sums = [F.coalesce(F.sum(part[kind]), F.lit(0.0)).alias(kind) for kind in part] + [
         F.coalesce(F.sum(F.when(F.col(name) == vote, part[kind])), F.lit(0.0)).alias(f"{kind} {name} {vote}")
@@ -159,7 +166,7 @@ def fit_rules(
         for kind in part:
             new[kind] = {
                 name: {
-                    vote: (row[f"{kind} {name} {vote}"] + prior_weight * EXPECTED[kind][vote]) / (row[kind] + prior_weight)
+                    vote: (row[f"{kind} {name} {vote}"] + prior_weight * expected_votes(name, kind)[vote]) / (row[kind] + prior_weight)
                     for vote in (-1, 0, 1)
                 }
                 for name in names
