@@ -10,12 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a zero-padded month-day-year date such as 04-30-22.
-PADDED_DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{2}$"
+PADDED_DATE_PATTERN = r"^[0-9]{2}-[0-9]{2}-[0-9]{2}\z"
 # Shape of a month-day-year date whose month and day may lack the zero.
-LOOSE_DATE_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}$"
+LOOSE_DATE_PATTERN = r"^[0-9]{1,2}-[0-9]{1,2}-[0-9]{2}\z"
 # A whole number made of digits only: no sign, fraction or space.
 DIGITS_PATTERN = r"^[0-9]+$"
 
+# Number text with a type suffix (2d, 1.5f) or in base 16: the cast accepts it, a feed does not mean it.
+CODE_NUMBER_PATTERN = r"(?i)[0-9.][df]\s*\z|0x"
+
 MONEY_TYPE = "decimal(18,2)"
 
 
@@ -64,13 +67,18 @@ def month_start(key: Column | str) -> Column:
     return F.to_date(_col(key), "yyyy-MM")
 
 
+def _to_double(c: Column | str) -> Column:
+    # Spoiling such text, rather than testing for it, lets Spark see that only NULL or bad text gives NULL.
+    return F.regexp_replace(_col(c), CODE_NUMBER_PATTERN, "?").try_cast("double")
+
+
 def truncate_to_int(c: Column | str) -> Column:
     """Numeric text to int, truncating toward zero (``2.9`` gives 2).
 
     Surrounding spaces are ignored; junk, NaN and out-of-range values give
     NULL.  The value passes through double, so integers above 2^24 stay exact.
     """
-    return _col(c).try_cast("double").try_cast("int")
+    return _to_double(c).try_cast("int")
 
 
 def parse_money(c: Column | str) -> Column:
@@ -86,7 +94,7 @@ def number_or_zero(c: Column | str, type_name: str = "double") -> Column:
 
     Integer targets truncate toward zero.
     """
-    as_double = F.nanvl(_col(c).try_cast("double"), F.lit(None).cast("double"))
+    as_double = F.nanvl(_to_double(c), F.lit(None).cast("double"))
     return F.coalesce(as_double.try_cast(type_name), F.lit(0).cast(type_name))
 
 

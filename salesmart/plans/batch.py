@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import cleaning, domestic, export, pricing, quality
 from salesmart.sources.catalog import register_views
-from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINES, PRICE_LIST, feed_schema
-from salesmart.sources.files import read_csv_text, row_count, write_parquet
+from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINES, PRICE_LIST, read_feed_at
+from salesmart.sources.files import row_count, write_parquet
 
 REPORTS = [
     "monthly_sales_by_category",
@@ -33,13 +33,6 @@ REPORTS = [
 ]
 
 
-def read_feed_at(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a raw feed from ``path``: CSV text if it ends in ``.csv``, else Parquet."""
-    if path.lower().endswith(".csv"):
-        return read_csv_text(spark, path, schema=feed_schema(name))
-    return spark.read.schema(feed_schema(name)).parquet(path)
-
-
 def _union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:

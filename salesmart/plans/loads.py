@@ -83,6 +83,7 @@ def merge_delivery(
     delivery: DataFrame,
     table: VersionedTable | MergeOnReadTable,
     version: int | None = None,
+    writer: str | None = None,
 ) -> int:
     """Upsert ``delivery`` into ``table`` by order line, the newest row winning.
 
@@ -90,10 +91,11 @@ def merge_delivery(
     version (copy on write).  With a :class:`MergeOnReadTable` only the
     delivery's newest row per order line is appended, and readers resolve
     the table (merge on read), so a merge costs the size of the delivery.
-    ``version`` makes the commit idempotent for replays; merging the same
+    ``version``, with the ``writer`` it belongs to, makes the commit
+    idempotent for replays; merging the same
     delivery again leaves the content unchanged either way.
     """
     if isinstance(table, MergeOnReadTable):
-        return table.commit(latest_by_key(delivery, ORDER_LINE_KEY, row_number_value()), version)
+        return table.commit(latest_by_key(delivery, ORDER_LINE_KEY, row_number_value()), version, writer)
     current = table.read()
-    return table.commit(merge_order_lines(current, delivery), version)
+    return table.commit(merge_order_lines(current, delivery), version, writer)

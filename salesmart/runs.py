@@ -254,8 +254,9 @@ def revenue_by_product_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
-    """The first ``n`` (month label, customer) groups in label text order."""
-    return export.monthly_sales_by_customer(_intl(spark, folder))
+    """The first ten (month label, customer) groups in label text order; written to its report folder."""
+    report = export.monthly_sales_by_customer(_intl(spark, folder))
+    return batch.publish_report(spark, report, scratch_path(spark, "reports"), "monthly_sales_by_customer", ["Month", "CUSTOMER"])
 
 
 def monthly_sales_by_customer_all(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from salesmart.operators.frames import normalize_headers, quoted, select_required
+from salesmart.sources.files import read_csv_text
+
 ORDER_LINES = "order_lines_raw"
 EXPORT_LINES = "export_lines_raw"
 PRICE_LIST = "price_list_raw"
@@ -52,9 +55,24 @@ def feed_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def as_feed(df: DataFrame, name: str) -> DataFrame:
+    """The columns of feed ``name`` as text, found in ``df`` by normalized header.
+
+    Headers may differ in case, spaces and hyphens, and stand in any order.  A
+    missing column is an error, so a bad file never reads as all NULL.
+    """
+    found = select_required(normalize_headers(df), FEED_COLUMNS[name])
+    return found.select(*[quoted(c).cast("string").alias(c) for c in FEED_COLUMNS[name]])
+
+
+def read_feed_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a raw feed from ``path``, by its own header: CSV text if it ends in ``.csv``, else Parquet."""
+    return as_feed(read_csv_text(spark, path) if path.lower().endswith(".csv") else spark.read.parquet(path), name)
+
+
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one raw feed stored as Parquet under ``folder`` with its text schema."""
-    return spark.read.schema(feed_schema(name)).parquet(feed_path(folder, name))
+    """Read one raw feed stored as Parquet under ``folder``."""
+    return read_feed_at(spark, feed_path(folder, name), name)
 
 
 def read_order_lines(spark: SparkSession, folder: str) -> DataFrame:

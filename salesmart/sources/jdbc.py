@@ -14,12 +14,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-_IDENTIFIER = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?$")
+_IDENTIFIER = re.compile(r"[A-Za-z_][A-Za-z0-9_]*(\.[A-Za-z_][A-Za-z0-9_]*)?")
 
 
 def validate_table_name(name: str) -> str:
     """Return ``name`` if it is a plain (optionally schema-qualified) identifier, else raise."""
-    if not isinstance(name, str) or not _IDENTIFIER.match(name):
+    if not isinstance(name, str) or not _IDENTIFIER.fullmatch(name):
         raise ValueError(f"not a plain table identifier: {name!r}")
     return name
 
@@ -28,7 +28,7 @@ def _write(df: DataFrame, url: str, table: str, mode: str, properties: Mapping[s
            batch_size: int, max_connections: int | None) -> None:
     validate_table_name(table)
     if max_connections is not None and df.rdd.getNumPartitions() > max_connections:
-        df = df.coalesce(max_connections)
+        df = df.repartition(max_connections)  # a shuffle, so that only the writing is limited
     df.write.option("batchsize", batch_size).jdbc(url, table, mode=mode, properties=dict(properties or {}))
 
 

@@ -1,29 +1,38 @@
 """A Parquet table kept as numbered, atomically published versions.
 
-Each commit writes a complete new version into a fresh folder
-``<root>/v=<number>-<attempt>`` and, once Spark's write job has finished,
-creates a ``_COMMITTED`` marker file in it.  Readers take the
-highest-numbered version that has the marker, so a stopped or failed write
-is never visible and a reader never sees a mix of two versions.  The marker
-does not depend on the output committer writing ``_SUCCESS``.  Committing a
-version number that is already committed does nothing, which makes replays
-(for example a streaming micro-batch run again after a restart) idempotent.
+Each commit writes a complete new version into a fresh folder of ``<root>``
+and, once Spark's write job has finished, takes a number by creating the file
+``<root>/_log/<number>``, which names the folder.  Readers take the folders
+named there, so a stopped or failed write is never visible and a reader never
+sees a mix of two versions.  Of two writers only one can create the file for a
+number; the other takes the next.
+
+A replay (for example a streaming micro-batch run again after a restart) is
+told by who wrote it: the log keeps the writer and its batch number, and a
+batch is skipped only if the same writer has committed it before.
 
 Folders of failed attempts are left in place; nothing here deletes data.
 The file system is reached through Hadoop's API, so the root may be a local
-path, HDFS or an object store.
+path, HDFS or an object store that refuses to create a file twice.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
+from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-_VERSION_DIR = re.compile(r"^v=(\d+)-[0-9a-f]+$")
-# Marker file of a finished version; readers ignore files starting with "_".
-COMMIT_MARKER = "_COMMITTED"
+LOG_FOLDER = "_log"
+
+
+class Commit(NamedTuple):
+    """One line of the log: the folder, and the writer and batch it came from ("-" if unnamed)."""
+
+    folder: str
+    writer: str
+    batch: str
 
 
 class VersionedTable:
@@ -34,35 +43,35 @@ class VersionedTable:
         self.root = root.rstrip("/")
 
     # -- file system helpers -------------------------------------------------
+    def _path(self, *parts: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path("/".join([self.root, LOG_FOLDER, *parts]))
+
     def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return self._path().getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def log(self) -> dict[int, Commit]:
+        """Every committed version number and what it holds."""
+        fs, out = self._fs(), {}
+        if fs.exists(self._path()):
+            for status in fs.listStatus(self._path()):
+                name = status.getPath().getName()
+                if name.isdigit():
+                    stream = fs.open(status.getPath())
+                    try:
+                        line = stream.readLine()
+                    finally:
+                        stream.close()
+                    if line:
+                        out[int(name)] = Commit(*line.split(" "))
+        return out
 
     def committed(self) -> dict[int, str]:
         """Committed version numbers and their folders."""
-        root, fs = self._fs()
-        if not fs.exists(root):
-            return {}
-        out: dict[int, str] = {}
-        for status in fs.listStatus(root):
-            if not status.isDirectory():
-                continue
-            name = status.getPath().getName()
-            m = _VERSION_DIR.match(name)
-            if not m:
-                continue
-            marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), COMMIT_MARKER)
-            if fs.exists(marker):
-                n = int(m.group(1))
-                folder = f"{self.root}/{name}"
-                if n not in out or folder < out[n]:
-                    out[n] = folder
-        return out
+        return {n: f"{self.root}/{c.folder}" for n, c in self.log().items()}
 
     def latest_version(self) -> int | None:
         """The highest committed version number, or None."""
-        done = self.committed()
+        done = self.log()
         return max(done) if done else None
 
     def read(self, version: int | None = None) -> DataFrame | None:
@@ -75,29 +84,51 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(done[n])
 
-    def commit(self, df: DataFrame, version: int | None = None) -> int:
-        """Write ``df`` as ``version`` (default: latest + 1) unless it is already committed."""
-        done = self.committed()
-        n = version if version is not None else (max(done) + 1 if done else 1)
-        if n in done:
-            return n
-        folder = f"{self.root}/v={n:010d}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(folder)
-        self._mark(folder)
+    def commit(self, df: DataFrame, version: int | None = None, writer: str | None = None) -> int:
+        """Write ``df`` and return the number it is committed under.
+
+        With a ``writer``, ``version`` is that writer's own batch number: the
+        batch gets the next free number unless this writer has committed it
+        before.  Without one, ``version`` (default: the next free one) is the
+        number itself, and one already committed is left as it is.
+        """
+        done = self.log()
+        if writer is not None:
+            known = [n for n, c in done.items() if (c.writer, c.batch) == (writer, str(version))]
+            if known:
+                return known[0]
+        elif version in done:
+            return version
+        folder = f"v-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(f"{self.root}/{folder}")
+        line = " ".join(Commit(folder, writer or "-", "-" if version is None else str(version)))
+        if writer is None and version is not None:
+            self._take(version, line)
+            return version
+        n = max(done, default=0) + 1
+        while not self._take(n, line):
+            n += 1
         return n
 
-    def _mark(self, folder: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(folder, COMMIT_MARKER)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.create(path, False).close()
+    def _take(self, number: int, line: str) -> bool:
+        """Create the log file of ``number`` unless another writer has; tell whether that worked."""
+        path = self._path(f"{number:010d}")
+        try:
+            stream = self._fs().create(path, False)
+        except Py4JJavaError:
+            if self._fs().exists(path):
+                return False
+            raise
+        stream.writeBytes(line + "\n")
+        stream.close()
+        return True
 
 
 class AppendLog:
     """An append-only table: each append is its own atomically committed folder.
 
     The table is the union of the committed folders.  A stopped append leaves
-    a folder without the commit marker, which readers ignore.
+    a folder that the log does not name, which readers ignore.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -114,9 +145,9 @@ class AppendLog:
         folders = self.folders()
         return self.spark.read.parquet(*folders) if folders else None
 
-    def append(self, df: DataFrame, sequence: int | None = None) -> int:
-        """Commit ``df`` as the next increment (or as ``sequence``, idempotently)."""
-        return self._versions.commit(df, sequence)
+    def append(self, df: DataFrame, sequence: int | None = None, writer: str | None = None) -> int:
+        """Commit ``df`` as the next increment, or idempotently as ``sequence`` (of ``writer``)."""
+        return self._versions.commit(df, sequence, writer)
 
 
 class MergeOnReadTable:
@@ -154,11 +185,11 @@ class MergeOnReadTable:
         used = list(self.deltas.committed()) + list(self.base.committed())
         return max(used) + 1 if used else 1
 
-    def commit(self, delta: DataFrame, sequence: int | None = None) -> int:
-        """Append ``delta`` as ``sequence`` (default: the next one); compact when due."""
+    def commit(self, delta: DataFrame, sequence: int | None = None, writer: str | None = None) -> int:
+        """Append ``delta`` as ``sequence`` (default: the next one; with ``writer``, its batch); compact when due."""
         if sequence is None:
             sequence = self.next_sequence()
-        self.deltas.commit(delta, sequence)
+        sequence = self.deltas.commit(delta, sequence, writer)
         if sequence % self.compact_every == 0 and sequence not in self.base.committed():
             self.compact(sequence)
         return sequence

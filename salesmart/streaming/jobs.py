@@ -15,13 +15,16 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from salesmart.plans import cleaning, domestic, export
 from salesmart.plans.loads import latest_order_lines_table, merge_delivery
-from salesmart.sources.feeds import feed_schema
+from salesmart.sources.feeds import as_feed, feed_schema
+from salesmart.sources.files import read_csv_text
 from salesmart.sources.versioned import AppendLog, VersionedTable
 
 
@@ -38,14 +41,27 @@ def read_feed_stream(
     are read as text with ``"`` as the quote escape, empty fields as NULL and
     surrounding spaces kept, like the batch CSV reader.
     """
-    reader = spark.readStream.schema(feed_schema(name))
+    reader = spark.readStream.schema(_stream_schema(spark, path, name, file_format))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if file_format == "csv":
-        return reader.option("header", True).option("escape", '"').csv(path)
-    if file_format != "parquet":
+        return as_feed(reader.option("header", True).option("escape", '"').option("enforceSchema", False).csv(path), name)
+    return as_feed(reader.parquet(path), name)
+
+
+def _stream_schema(spark: SparkSession, path: str, name: str, file_format: str) -> StructType:
+    """The columns of the files that have arrived, in their own order; the declared ones if there are none yet."""
+    if file_format not in ("csv", "parquet"):
         raise ValueError(f"unsupported feed format {file_format!r}")
-    return reader.parquet(path)
+    try:
+        return (read_csv_text(spark, path) if file_format == "csv" else spark.read.parquet(path)).schema
+    except AnalysisException:
+        return feed_schema(name)
+
+
+def stream_id(spark: SparkSession) -> str:
+    """The id of the running stream, which it keeps in its checkpoint: a new checkpoint is a new stream."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
 def _start(
@@ -78,8 +94,8 @@ def start_clean_order_lines(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            AppendLog(spark, sink).append(cleaning.clean_order_lines(batch), batch_id + 1)
-            AppendLog(spark, quarantine).append(cleaning.quarantine_order_lines(batch), batch_id + 1)
+            AppendLog(spark, sink).append(cleaning.clean_order_lines(batch), batch_id, stream_id(spark))
+            AppendLog(spark, quarantine).append(cleaning.quarantine_order_lines(batch), batch_id, stream_id(spark))
         finally:
             batch.unpersist()
 
@@ -95,8 +111,8 @@ def start_clean_export_lines(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            AppendLog(spark, sink).append(cleaning.clean_export_lines(batch), batch_id + 1)
-            AppendLog(spark, quarantine).append(cleaning.quarantine_export_lines(batch), batch_id + 1)
+            AppendLog(spark, sink).append(cleaning.clean_export_lines(batch), batch_id, stream_id(spark))
+            AppendLog(spark, quarantine).append(cleaning.quarantine_export_lines(batch), batch_id, stream_id(spark))
         finally:
             batch.unpersist()
 
@@ -113,7 +129,7 @@ def start_dedupe_order_lines(raw_stream: DataFrame, sink: str, checkpoint: str,
     deduped = raw_stream.dropDuplicates(["row_no"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        AppendLog(spark, sink).append(batch, batch_id + 1)
+        AppendLog(spark, sink).append(batch, batch_id, stream_id(spark))
 
     return _start(deduped, handle, checkpoint, available_now=available_now)
 
@@ -125,10 +141,12 @@ def start_daily_revenue_watermark(
 
     The event time is the parsed order date.  Rows arriving later than
     ``lateness`` behind the newest date seen are dropped by the watermark;
-    every other row counts in its day.  Undated rows have no day.
+    every other row counts in its day.  Undated rows have no day.  Rows dated
+    after today are left out, as one mistyped year would otherwise make every
+    later row late.
     """
     spark = raw_stream.sparkSession
-    sales = cleaning.clean_order_lines(raw_stream).where(F.col("Date").isNotNull())
+    sales = cleaning.clean_order_lines(raw_stream).where(F.col("Date") <= F.current_date())
     # The day itself (its midnight) is the event time and the grouping key, so
     # days do not depend on how the session's time zone aligns time windows.
     daily = (
@@ -140,7 +158,7 @@ def start_daily_revenue_watermark(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        AppendLog(spark, sink).append(batch, batch_id + 1)
+        AppendLog(spark, sink).append(batch, batch_id, stream_id(spark))
 
     return _start(daily, handle, checkpoint, output_mode="append", available_now=available_now)
 
@@ -154,7 +172,7 @@ def _start_running_table(
     spark = result.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        VersionedTable(spark, table).commit(batch, batch_id + 1)
+        VersionedTable(spark, table).commit(batch, batch_id, stream_id(spark))
 
     return _start(result, handle, checkpoint, output_mode="complete", available_now=available_now)
 
@@ -192,6 +210,6 @@ def start_latest_order_status(
     spark = raw_stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_delivery(spark, batch, latest_order_lines_table(spark, table, compact_every), batch_id + 1)
+        merge_delivery(spark, batch, latest_order_lines_table(spark, table, compact_every), batch_id, stream_id(spark))
 
     return _start(raw_stream, handle, checkpoint, available_now=available_now)

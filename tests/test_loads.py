@@ -72,8 +72,8 @@ def test_versioned_table_ignores_unfinished_versions(spark, tmp_folder):
     table = VersionedTable(spark, root)
     assert table.read() is None
     table.commit(spark.createDataFrame([(1,)], "x int"))
-    # A folder without the commit marker, as a stopped write leaves it.
-    os.makedirs(os.path.join(root, "v=0000000002-deadbeef"))
+    # A folder that the log does not name, as a stopped write leaves it.
+    os.makedirs(os.path.join(root, "v-deadbeef"))
     assert table.latest_version() == 1
     assert table.commit(spark.createDataFrame([(2,)], "x int"), version=1) == 1
     assert [r.x for r in table.read().collect()] == [1]
