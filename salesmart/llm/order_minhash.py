@@ -11,6 +11,7 @@ they are near duplicates if the shingles matched in order make up at least
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -27,9 +28,10 @@ SHINGLE = 5
 SIMILARITY = 0.8
 MINIMA = 6
 SKETCHES = 48
-#: Buckets two classes must share once the first comparison is over.  Near duplicates share
-#: 12.6 of the 48 on average even at the least similarity, and fewer than 3 once in 13,000 pairs.
-LATER_SHARED = 3
+#: Shingles that two near duplicates match, as a share of all shingles of the two.
+MATCHED = SIMILARITY / (1 + SIMILARITY)
+#: Buckets of leftover texts up to this size compare all their pairs; larger ones take a leader again.
+FEW = 32
 SEEDS = np.random.default_rng(7).integers(1, 2**63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -140,6 +142,7 @@ def _sketch_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(
                 {
                     "node": part["node"].to_numpy(),
+                    "size": [len(v) for v in values],
                     "words": [w.tobytes() for w in words],
                     "sketches": [sketches(v) if len(v) else np.empty(0, np.int64) for v in values],
                 }
@@ -155,56 +158,125 @@ def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.loc[kept, ["a", "b"]]
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_words(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` of nodes ``a`` and ``b`` with the words of both."""
     a, b = (texts.select(F.col("node").alias(x), F.col("words").alias(f"words_{x}")) for x in "ab")
-    return pairs.join(b, "b").join(a, "a").select("a", "b", "words_a", "words_b").mapInPandas(_verify, "a long, b long")
+    return pairs.join(b, "b").join(a, "a")
+
+
+def _beyond_leader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """What each text ``b`` has beyond its leader ``a``, and what a near duplicate of it must share.
+
+    Two texts that match in ``m`` shingles share at least ``m`` minus those
+    that ``b`` has in common with the leader outside of it: ``tried`` of its
+    own shingles, whichever they are, always hold one of them.  A pair may do
+    without only if the leader covers both, which bounds the size of the other
+    text by ``reach``; ``lengths`` are the size classes to look in.
+    """
+    for batch in batches:
+        rows = []
+        for a, b, shortest in zip(batch["words_a"], batch["words_b"], batch["shortest"]):
+            leader, text = (_occurrence_labelled(shingles(np.frombuffer(x, np.uint32))) for x in (a, b))
+            own = text[~np.isin(text, leader)]
+            size, common = len(text), len(text) - len(own)
+            least = max(shortest, SIMILARITY * size)
+            must_share = max(1, math.ceil(MATCHED * (size + least) - common - 1e-9))
+            reach = common / MATCHED - size + 1e-6
+            lengths = range(_length_class(least), _length_class(min(size, reach)) + 1) if reach >= least else ()
+            rows.append((own.view(np.int64), len(own) - must_share + 1, reach, np.array(lengths, np.int64)))
+        found = pd.DataFrame(rows, columns=["own", "tried", "reach", "lengths"], index=batch.index)
+        yield pd.concat([batch.drop(columns=["words_a", "words_b", "shortest"]), found], axis=1)
+
+
+def _length_class(size: float) -> int:
+    return int(math.log(max(size, 1)) * 100)
+
+
+def _leftover(led: DataFrame, labels: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What the comparison with leaders leaves to compare, as buckets and as pairs.
+
+    ``led`` holds each ``leader`` with the texts compared with it.  Two of them
+    that are not linked yet can be near duplicates only if they share shingles
+    that the leader lacks, or if it covers both.  Their rarest own shingles
+    make the new buckets.  Texts with the same first leader meet only there.
+    """
+    known = labels.withColumnRenamed("node", "b")
+    led = led.select(F.col("leader.node").alias("a"), F.col("text.node").alias("b"), "leader", "text.fullness", "text.size")
+    led = led.withColumn("first", F.min("leader").over(Window.partitionBy("b"))["node"]).drop("leader")
+    led = led.join(known, "b", "left").withColumn("label", F.coalesce("label", "b"))
+    groups = led.groupBy("a").agg(
+        F.min("size").alias("shortest"), *[f(c).alias(f"{f.__name__}_{c}") for c in ("label", "first") for f in (F.min, F.max)]
+    )
+    groups = groups.where("min_label < max_label and (min_first < max_first or min_first = a)").select("a", "shortest")
+    schema = "a long, b long, fullness long, size int, first long, label long, own array<long>, tried int, reach double, lengths array<long>"
+    open_texts = _with_words(led.join(groups, "a"), words).select("a", "b", "fullness", "size", "first", "label", "shortest", "words_a", "words_b")
+    beyond = materialize(open_texts.mapInPandas(_beyond_leader, schema), "beyond-leaders")
+
+    own = beyond.where("tried > 0").select("a", "b", "fullness", "size", "first", "label", "tried", F.explode("own").alias("shingle"))
+    holders = own.groupBy("a", "shingle").agg(F.count("*").alias("holders"))
+    rarest = F.row_number().over(Window.partitionBy("a", "b").orderBy("holders", "shingle"))
+    buckets = own.join(holders, ["a", "shingle"]).withColumn("place", rarest).where("place <= tried and holders > 1")
+    text = F.struct("fullness", F.col("b").alias("node"), "size")
+    buckets = buckets.select(F.xxhash64("a", "shingle").alias("bucket"), text.alias("text"), "label", F.col("a").alias("under"), "first")
+
+    covered = beyond.select("a", "b", "size", "first", "label", "reach", F.explode("lengths").alias("length"))
+    shorter = covered.where(F.col("length") == F.floor(F.log(F.greatest("size", F.lit(1))) * 100))
+    x, y = covered.alias("x"), shorter.alias("y")
+    may_link = "x.a = y.a and x.length = y.length and x.b <> y.b and x.label <> y.label and y.size <= x.size"
+    fits = "y.size <= x.reach and x.size <= y.reach and (x.first <> y.first or x.first = x.a)"
+    pairs = x.join(y, F.expr(f"{may_link} and {fits}")).select(F.least("x.b", "y.b").alias("a"), F.greatest("x.b", "y.b").alias("b"))
+    return buckets, pairs
+
+
+def _pairs_of_few(buckets: DataFrame) -> DataFrame:
+    """All pairs in small buckets that can still be near duplicates."""
+    x, y = buckets.alias("x"), buckets.alias("y")
+    may_link = "x.bucket = y.bucket and x.text.node < y.text.node and x.label <> y.label and (x.first <> y.first or x.first = x.under)"
+    fits = F.least("x.text.size", "y.text.size") >= SIMILARITY * F.greatest("x.text.size", "y.text.size") - 1e-6
+    return x.join(y, F.expr(may_link) & fits).select(F.col("x.text.node").alias("a"), F.col("y.text.node").alias("b"))
+
+
+def _led(buckets: DataFrame) -> DataFrame:
+    """Each bucket's first text as ``leader`` of the others; every pair once."""
+    leaders = buckets.groupBy("bucket").agg(F.min("text").alias("leader"))
+    return buckets.join(leaders, "bucket").where("text <> leader").select("leader", "text").distinct()
 
 
 def link_texts(texts: DataFrame) -> DataFrame:
     """Classes of near-duplicate texts among the distinct ones in ``texts`` (``node``, ``text``).
 
     Comparing all pairs that share a sketch would square the size of a large
-    group.  So each bucket first compares its members with one of them.  What
-    is linked counts as one from then on, and buckets where several classes
-    remain compare those with eight, sixty-four and more of them, until every
-    bucket has compared all classes it holds.  Returns ``node`` and ``label``
-    of all texts with a near duplicate.
+    group.  So each bucket compares its members with one leader, the most
+    typical text.  Members that this leaves in different classes meet again
+    only where they share rare shingles that their leader lacks, without which
+    they cannot be near duplicates.  Returns ``node`` and ``label`` of all
+    texts with a near duplicate.
     """
-    sketched = materialize(texts.mapInPandas(_sketch_texts, "node long, words binary, sketches array<long>"), "sketches")
+    schema = "node long, size int, words binary, sketches array<long>"
+    sketched = materialize(texts.mapInPandas(_sketch_texts, schema), "sketches")
     words = sketched.select("node", "words")
-    members = sketched.select("node", F.explode("sketches").alias("bucket"))
-    members = members.withColumn("n", F.count("*").over(Window.partitionBy("bucket"))).where("n > 1")
+    members = sketched.select("node", "size", F.explode(F.array_distinct("sketches")).alias("bucket"))
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(members.join(shared, "bucket"), "buckets")
     # The text in the fullest buckets is the most typical of its group: it goes first everywhere.
-    typical = F.struct((-F.sum("n").over(Window.partitionBy("node"))).alias("fullness"), "node")
-    members = materialize(members.select("bucket", typical.alias("text")), "buckets")
-    tested = links = labels = None
-    leaders = 1
+    fullness = members.groupBy("node").agg((-F.sum("n")).alias("fullness"))
+    led = materialize(_led(members.join(fullness, "node").select("bucket", F.struct("fullness", "node", "size").alias("text"))), "leaders")
+    pairs = led.select(F.col("leader.node").alias("a"), F.col("text.node").alias("b"))
+    links = None
     while True:
-        current = members
-        if labels is not None:
-            known = labels.withColumnRenamed("label", "known")
-            current = members.join(known, F.col("text.node") == F.col("node"), "left")
-            current = current.groupBy("bucket", F.coalesce("known", "text.node").alias("label")).agg(F.min("text").alias("text"))
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy("text"))
-        ranked = current.select("bucket", "text.node", place.alias("place"))
-        first = ranked.where(F.col("place") <= leaders).select("bucket", F.col("node").alias("a"), F.col("place").alias("before"))
-        pairs = ranked.withColumnRenamed("node", "b").join(first, "bucket").where("before < place")
-        pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).where(F.col("shared") >= (1 if leaders == 1 else LATER_SHARED))
-        pairs = pairs.select("a", "b")
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "pairs")
+        found = materialize(_with_words(pairs, words).select("a", "b", "words_a", "words_b").mapInPandas(_verify, "a long, b long"), "near-links")
+        links = found if links is None else links.unionAll(found)
+        labels = connected_components(links)
+        if led.isEmpty():
+            return labels
+        buckets, covered = _leftover(led, labels, words)
+        mixed = buckets.groupBy("bucket").agg(F.count("*").alias("n"), F.min("label").alias("least"), F.max("label").alias("most"))
+        buckets = materialize(buckets.join(mixed.where("least < most").select("bucket", "n"), "bucket"), "buckets")
+        led = materialize(_led(buckets.where(F.col("n") > FEW)), "leaders")
+        compared = led.select(F.col("leader.node").alias("a"), F.col("text.node").alias("b"))
+        pairs = materialize(compared.unionAll(_pairs_of_few(buckets.where(F.col("n") <= FEW))).unionAll(covered).distinct(), "pairs")
         if pairs.isEmpty():
-            if tested is None:
-                return words.select("node", F.col("node").alias("label")).limit(0)
-            if ranked.where(F.col("place") > leaders + 1).isEmpty():
-                return labels
-        else:
-            tested = pairs if tested is None else tested.unionAll(pairs)
-            found = materialize(_verified(pairs, words), "near-links")
-            links = found if links is None else links.unionAll(found)
-            labels = connected_components(links)
-        leaders *= 8
+            return labels
 
 
 def _text_node():
