@@ -2,11 +2,9 @@
 
 Revenue is summed exactly over ``decimal(18,2)`` amounts and cast to double
 only in the final projection, so rankings and ties are decided on exact
-values.  Every report is a partial/final hash aggregate; the only join is the
-semi-join against the top styles, whose key side is bounded by ``k`` rows and
-is broadcast.  Windows run over aggregated rows only: per month (top SKUs),
-per style (growth), or over the calendar months and handful of groups of a
-share or running total.
+values.  Every report is a partial/final aggregate.  Windows run over
+aggregated rows only: per month (top SKUs), per style (growth), or over the
+calendar months and handful of groups of a share or running total.
 """
 
 from __future__ import annotations
@@ -16,9 +14,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import month_start
 from salesmart.operators.aggregates import top_k, top_keys
-from salesmart.operators.frames import keep_keys_in
 from salesmart.operators.ranking import dense_rank_desc
 from salesmart.plans.cleaning import with_cleaned
+from salesmart.session import checkpoint_root
 
 
 def _money(c: str) -> F.Column:
@@ -42,16 +40,17 @@ def top_categories(sales: DataFrame, k: int = 5) -> DataFrame:
 def monthly_sales_by_category(sales: DataFrame, k: int = 5) -> DataFrame:
     """Monthly revenue of the top ``k`` styles, ordered by month and style.
 
-    Undated rows are excluded and empty months are not filled in.  The top
-    list has at most ``k`` rows, so it is broadcast to the semi-join.
+    Undated rows count towards the top list but are not listed, and empty
+    months are not filled in.  One pass sums by style and month; each style
+    then gathers its months, of which the calendar holds few.
     """
-    top = top_categories(sales, k).withColumnRenamed("Category", "Style")
-    dated = sales.where(F.col("Month").isNotNull())
-    picked = keep_keys_in(dated, top, "Style", small=True)
+    monthly = sales.groupBy("Style", "Month").agg(F.sum("Amount").alias("Revenue"))
+    dated = F.when(F.col("Month").isNotNull(), F.struct("Month", "Revenue"))
+    styles = monthly.groupBy("Style").agg(F.sum("Revenue").alias("_total"), F.collect_list(dated).alias("_months"))
+    top = top_k(styles, "_total", k, ties=["Style"]).where(F.col("Style").isNotNull())
     return (
-        picked.groupBy("Month", "Style")
-        .agg(F.sum("Amount").alias("Revenue"))
-        .select(month_start("Month").alias("Month"), F.col("Style").alias("Category"), _money("Revenue").alias("Revenue"))
+        top.select(F.col("Style").alias("Category"), F.inline("_months"))
+        .select(month_start("Month").alias("Month"), "Category", _money("Revenue").alias("Revenue"))
         .orderBy("Month", "Category")
     )
 
@@ -154,8 +153,12 @@ def sku_units_sold(sales: DataFrame) -> DataFrame:
 
 
 def style_revenue_rank(sales: DataFrame) -> DataFrame:
-    """Every style with its all-time revenue and dense rank (1 = highest)."""
-    grouped = sales.groupBy("Style").agg(F.sum("Amount").alias("_rev"))
+    """Every style with its all-time revenue and dense rank (1 = highest).
+
+    The ranking reads the revenues several times, so they are checkpointed first.
+    """
+    checkpoint_root(sales.sparkSession)
+    grouped = sales.groupBy("Style").agg(F.sum("Amount").alias("_rev")).checkpoint()
     ranked = dense_rank_desc(grouped, "_rev")
     return ranked.select("Style", _money("_rev").alias("Revenue"), "rank_no")
 

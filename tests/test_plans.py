@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from salesmart import runs
 from salesmart.__main__ import folder_jobs
+from salesmart.operators.frames import keep_keys_in
 from salesmart.plans import cleaning, domestic
 from salesmart.sources.feeds import read_order_lines
 
@@ -36,7 +37,9 @@ def test_narrow_report_reads_only_its_columns(spark, small_folder):
 
 
 def test_top_styles_are_broadcast_to_a_semi_join(spark, small_folder):
-    plan = plan_of(domestic.monthly_sales_by_category(_sales(spark, small_folder)))
+    sales = _sales(spark, small_folder)
+    top = domestic.top_categories(sales).withColumnRenamed("Category", "Style")
+    plan = plan_of(keep_keys_in(sales, top, "Style", small=True))
     assert "LeftSemi" in plan and "BroadcastExchange" in plan
     assert "TakeOrderedAndProject(limit=5" in plan
 
@@ -70,3 +73,9 @@ def test_only_the_heavy_hitter_sketch_runs_python(spark, small_folder):
         plan = getattr(runs, name)(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
         uses_python = any(k in plan for k in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"))
         assert uses_python == (name == "approx_heavy_hitter_skus"), name
+
+
+def test_monthly_category_report_and_style_ranks_scan_the_feed_at_most_once(spark, small_folder):
+    sales = _sales(spark, small_folder)
+    assert plan_of(domestic.monthly_sales_by_category(sales)).count("FileScan parquet") == 1
+    assert plan_of(domestic.style_revenue_rank(sales)).count("FileScan parquet") == 0
