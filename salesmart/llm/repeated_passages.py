@@ -9,7 +9,9 @@ full depth are exactly the repeated windows.
 The first digit decides where a suffix is sorted, and most suffixes should
 not travel at all.  It is the smallest hash among the 50-byte strings inside
 the window: equal windows agree on it, neighbouring windows mostly share it
-and so travel together, and digits found only once need no sorting.
+and so travel together, and digits found only once need no sorting.  Where a
+digit stands in too many texts for one task, all further digits are taken at
+once instead: its windows are spread by a hash of their full length.
 """
 
 from __future__ import annotations
@@ -19,13 +21,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.storage import materialize
 
 WIDTH = 100
 GRAM = 50
+#: A first digit in more places than this is not sorted in one task.
+SORTED_PLACES = 10_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -127,6 +132,29 @@ def _shared_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
             yield pd.DataFrame(rows, columns=["digit", "doc_id", "key", "start", "content"]).astype({"doc_id": "Int64"})
 
 
+def _windows_of_common_digits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Every window of each text whose first digit is common, as a 128-bit hash."""
+    for batch in batches:
+        for key, doc_id, text, common in batch[["key", "doc_id", "text", "common"]].itertuples(index=False):
+            data = _bytes_of(text)
+            starts, digits = first_digits(np.frombuffer(data, np.uint8))
+            sizes = np.diff(np.r_[starts, len(data) - WIDTH + 1])
+            at = np.flatnonzero(np.repeat(np.isin(digits, common), sizes))
+            if len(at):
+                found = pd.DataFrame({"window": [xxhash.xxh3_128_digest(data[i : i + WIDTH]) for i in at], "key": key, "start": at})
+                yield found.assign(doc_id=pd.array([doc_id], "Int64").repeat(len(at)))
+
+
+def _common_repeats(texts: DataFrame) -> DataFrame:
+    """Windows with a ``common`` first digit that also start earlier, as ``key``, ``low`` and ``high``."""
+    schema = "window binary, key long, start long, doc_id long"
+    windows = materialize(texts.where(F.size("common") > 0).mapInPandas(_windows_of_common_digits, schema), "common-windows")
+    windows = windows.select("window", F.struct(F.col("doc_id").isNotNull().alias("has_id"), "doc_id", "key", "start").alias("place"))
+    first = windows.groupBy("window").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    later = windows.join(first, "window").where("place > first")
+    return later.select("place.key", F.col("place.start").alias("low"), F.col("place.start").alias("high"))
+
+
 def _sort_stretches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Find repeats within each first digit; rows come sorted by digit, document and start."""
 
@@ -177,29 +205,33 @@ def _cut_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.concat([batch[["doc_id"]].reset_index(drop=True), found], axis=1)
 
 
-def remove_repeated_passages(docs: DataFrame, keep_bytes: bool = True) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, keep_bytes: bool = True, sorted_places: int = SORTED_PLACES) -> DataFrame:
     """Remove every byte inside a 100-byte string that also starts earlier in ``docs``.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the
     same one; matches never cross documents.  Returns ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (removed runs), ``kept_sha256`` and, unless
     ``keep_bytes`` is false, the ``kept`` bytes, which may cut a character in
-    two.  A null text counts as empty, null ids come first, and rows equal in
+    two.  First digits in more than ``sorted_places`` places are spread over many
+    tasks, with the same result.  A null text counts as empty, null ids come first, and rows equal in
     id and text count as one document.  An empty table gives an empty result;
     other columns are ignored.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("doc_id", "text"))
-    digits = texts.select("key", "text").mapInPandas(_digits_of_texts, "key long, digits array<long>")
+    digits = materialize(texts.select("key", "text").mapInPandas(_digits_of_texts, "key long, digits array<long>"), "first-digits")
     digits = digits.select("key", F.explode("digits").alias("digit"))
-    shared = digits.withColumn("n", F.count("*").over(Window.partitionBy("digit"))).where("n > 1")
-    shared = materialize(shared.groupBy("key").agg(F.collect_set("digit").alias("digits")), "shared-digits")
-    stretches = (
-        texts.join(shared.hint("shuffle_hash"), "key")
-        .select("key", "doc_id", "text", "digits")
-        .mapInPandas(_shared_stretches, "digit long, doc_id long, key long, start long, content binary")
+    places = digits.groupBy("digit").agg(F.count("*").alias("n")).where("n > 1")
+    few = F.col("n") <= sorted_places
+    shared = digits.join(places, "digit").groupBy("key").agg(
+        F.collect_set(F.when(few, F.col("digit"))).alias("digits"), F.collect_set(F.when(~few, F.col("digit"))).alias("common")
     )
+    shared = materialize(shared, "shared-digits")
+    with_digits = texts.join(shared.hint("shuffle_hash"), "key").select("key", "doc_id", "text", "digits", "common")
+    stretches = with_digits.mapInPandas(_shared_stretches, "digit long, doc_id long, key long, start long, content binary")
     ordered = stretches.repartition("digit").sortWithinPartitions("digit", F.col("doc_id").asc_nulls_first(), "key", "start")
     repeats = ordered.mapInPandas(_sort_stretches, "key long, low long, high long")
+    if not shared.where(F.size("common") > 0).isEmpty():
+        repeats = repeats.unionAll(_common_repeats(with_digits))
     repeats = repeats.groupBy("key").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high"))
     repeats = materialize(repeats, "repeats")
     schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
