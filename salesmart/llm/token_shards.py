@@ -1,8 +1,8 @@
 """Token-id shards with a minimal perfect hash index for access by document id.
 
 Documents are sorted by id over many tasks.  Each task encodes its range and
-writes two files: the raw token ids (``.ids``, little-endian unsigned 32-bit)
-and an index (``.npz``).  The index maps a document id to its record through a
+writes two files: the raw token ids (``.ids``, little-endian unsigned integers
+of 16 bits where the vocabulary allows, else 32) and an index (``.npz``).  The index maps a document id to its record through a
 minimal perfect hash, so it stores one slot per document and no keys beyond a
 32-bit fingerprint that turns away ids that are not in the shard.
 """
@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -100,6 +101,7 @@ class Shard:
         self.starts, self.doc_ids, self.known = index["starts"], index["doc_ids"], index["known"]
         self.fingerprints, self.first, self.copies = index["fingerprints"], index["first"], index["copies"]
         self.hash = PerfectHash(index["sizes"], index["words"])
+        self.id_type = np.dtype(f"<u{int(index['id_bytes'])}")
 
     def find(self, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First record and number of records of each id; none for ids that are not here."""
@@ -113,10 +115,11 @@ class Shard:
         """The token ids of every document with this id, read straight from their place."""
         first, copies = (int(x[0]) for x in self.find(np.array([doc_id], np.int64)))
         with self.files.open_input_file(self.path + ".ids") as f:
-            return [
-                np.frombuffer(f.read_at(int(4 * (self.starts[r + 1] - self.starts[r])), int(4 * self.starts[r])), "<u4")
-                for r in range(first, first + copies)
-            ]
+            return [self._read(f, int(self.starts[r]), int(self.starts[r + 1])) for r in range(first, first + copies)]
+
+    def _read(self, f: pyarrow.NativeFile, low: int, high: int) -> np.ndarray:
+        width = self.id_type.itemsize
+        return np.frombuffer(f.read_at(width * (high - low), width * low), self.id_type).astype("<u4")
 
     def records(self) -> Iterator[pd.DataFrame]:
         """Every document's id, start, length and checksum of ids, a few million ids at a time."""
@@ -130,7 +133,7 @@ class Shard:
             while low < len(numbers):
                 high = max(low + 1, int(np.searchsorted(self.starts, self.starts[low] + READ_IDS, "right")) - 1)
                 base = int(self.starts[low])
-                data = memoryview(f.read_at(4 * (int(self.starts[high]) - base), 4 * base))
+                data = memoryview(self._read(f, base, int(self.starts[high]))).cast("B")
                 rows = numbers[low:high]
                 starts, ends = self.starts[rows], self.starts[rows + 1]
                 yield pd.DataFrame(
@@ -163,6 +166,7 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab().values(), default=0) < 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {}
 
     @staticmethod
@@ -173,10 +177,10 @@ class WordEncoder:
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(encoding.ids, "<u4").tobytes() for encoding in found]
+        return [np.array(encoding.ids, self.id_type).tobytes() for encoding in found]
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit integers."""
+        """The ids of ``text`` as bytes, each id of ``id_type``."""
         if self.OTHER_SPACE.search(text):
             return self._encode([text])[0]
         if len(self.words) > self.MAX_WORDS:
@@ -200,7 +204,8 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
         tokenizer_json = f.read()
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = WordEncoder.shared(tokenizer_json), np.array([end_id], "<u4").tobytes()
+        encoder = WordEncoder.shared(tokenizer_json)
+        end, width = np.array([end_id], encoder.id_type).tobytes(), encoder.id_type.itemsize
         files, root = _open_folder(folder)
         name = f"shard-{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex[:12]}"
         doc_ids, known, lengths, out = [], [], [], None
@@ -213,7 +218,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
             for text in batch["text"]:
                 ids = encoder.encode(text) + end
                 out.write(ids)
-                lengths.append(len(ids) // 4)
+                lengths.append(len(ids) // width)
         if out is None:
             return
         out.close()
@@ -224,6 +229,7 @@ def write_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
         index = io.BytesIO()
         np.savez(
             index,
+            id_bytes=width,
             starts=np.concatenate([[0], np.cumsum(lengths)]).astype(np.int64),
             doc_ids=doc_ids,
             known=known,
