@@ -2,10 +2,8 @@
 
 * :func:`approx_distinct_by` - HyperLogLog++ distinct counts per group.
 * :func:`approx_quantiles_by` - Greenwald-Khanna style quantile summaries per group.
-* :func:`heavy_hitters` - keys holding at least a given share of rows, from
-  mergeable Misra-Gries summaries: each partition keeps at most ``k``
-  counters however many distinct keys it sees, and the summaries are summed
-  per key afterwards.
+* :func:`heavy_hitters` - keys holding at least a given share of rows, from a
+  sketch that keeps a bounded number of counters however many keys it sees.
 
 All three keep a fixed-size state per group and partition, so a hot key or a
 huge month costs no more memory than a small one.
@@ -14,15 +12,16 @@ huge month costs no more memory than a small one.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 from salesmart.operators.frames import quoted
 
+#: The frequent-items sketch is off by at most this many parts of the rows over the counters it tracks.
+SKETCH_ERROR = 3.5
+
 
 def approx_distinct_by(df: DataFrame, keys: Sequence[str], col: str, alias: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct count of ``col`` per group (relative std. error ``rsd``).
@@ -52,48 +51,6 @@ def approx_quantiles_by(
     return out.select(*[quoted(k) for k in keys], *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
 
 
-_SUMMARY_SCHEMA = StructType(
-    [
-        StructField("key", StringType(), True),
-        StructField("count", LongType(), False),
-        StructField("is_total", BooleanType(), False),
-    ]
-)
-
-
-_NULL_KEY = "\u0000null"
-
-
-def _misra_gries(key: str, k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters, merged batch by batch.
-
-    Counters are a pandas Series indexed by key, so merging a batch and
-    pruning are vectorized; nothing loops over rows in Python.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            counts = pdf[key].fillna(_NULL_KEY).value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count and keep what stays positive.
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        keys = [None if v == _NULL_KEY else v for v in counters.index]
-        yield pd.DataFrame(
-            {
-                "key": keys + [None],
-                "count": counters.tolist() + [total],
-                "is_total": [False] * len(keys) + [True],
-            }
-        )
-
-    return summarize
-
-
 def heavy_hitters(
     df: DataFrame,
     key: str,
@@ -103,23 +60,13 @@ def heavy_hitters(
 ) -> DataFrame:
     """Keys whose row share is at least ``support``, with estimated row counts.
 
-    Each partition builds a Misra-Gries summary of ``ceil(1/error)`` counters;
-    the summaries are summed per key.  An estimate undercounts by at most
-    ``error * N``, so every key with share >= ``support`` is returned and no
-    key with share below ``support - error`` is.
+    One bounded sketch counts frequent keys, NULL among them.  An estimate
+    overcounts by at most ``error * N``, so every key with share >= ``support``
+    is returned and no key with share below ``support - error`` is.
     """
-    k = math.ceil(1 / error)
-    summaries = df.select(quoted(key).cast("string").alias(key)).mapInPandas(_misra_gries(key, k), _SUMMARY_SCHEMA)
-    # One aggregate merges the summaries and the partition totals.  Estimates
-    # never exceed the true counts, so at most 1/(support - error) keys can
-    # reach the threshold, and the grand total N is larger than any estimate:
-    # the top few rows by count always hold N and every key that can qualify.
-    # The final window runs over those few rows only.
-    merged = summaries.groupBy("key", "is_total").agg(F.sum("count").alias(alias))
-    keep = math.floor(1 / (support - error)) + 2
-    top = merged.orderBy(F.col(alias).desc(), F.col("is_total").desc()).limit(keep)
-    with_total = top.withColumn("_n", F.max(F.when(F.col("is_total"), F.col(alias))).over(Window.partitionBy()))
-    estimates = with_total.where(~F.col("is_total"))
-    return estimates.where(F.col(alias) >= F.lit(support - error) * F.col("_n")).select(
-        F.col("key").alias(key), F.col(alias).cast("bigint")
+    tracked = math.ceil(SKETCH_ERROR / error)
+    most = math.floor(1 / (support - error)) + 1
+    top = df.agg(F.count(F.lit(1)).alias("_n"), F.call_function("approx_top_k", quoted(key), F.lit(most), F.lit(tracked)).alias("_top"))
+    return top.select("_n", F.inline("_top")).where(F.col("count") >= F.lit(support) * F.col("_n")).select(
+        F.col("item").alias(key), F.col("count").cast("bigint").alias(alias)
     )

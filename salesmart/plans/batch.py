@@ -1,7 +1,8 @@
 """The whole batch jobs: publish the seven reports, or the three cleaned tables.
 
-Each report re-reads only the few Parquet columns it needs from the feed,
-which at scale costs less than caching whole cleaned tables (``persist=True``
+The domestic reports share one scan, summed and checkpointed; the others
+re-read only the few Parquet columns they need from their feed, which at
+scale costs less than caching whole cleaned tables (``persist=True``
 caches them instead, for CSV feeds).  Every report is written with one
 action that replaces its folder, several at a time so small jobs overlap.
 The returned DataFrame counts the written folders lazily, by reading them
@@ -18,6 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import cleaning, domestic, export, pricing, quality
+from salesmart.session import checkpoint_root
 from salesmart.sources.catalog import register_views
 from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINES, PRICE_LIST, read_feed_at
 from salesmart.sources.files import row_count, write_parquet
@@ -56,8 +58,8 @@ def build_reports(
     of the raw and cleaned tables is written to ``<out_dir>/_profile``.
     Returns (report, row_count) rows read back from the written folders.
 
-    Each report reads only the columns it needs, so by default nothing is
-    persisted: re-scanning a few Parquet columns costs less than caching the
+    The three domestic reports are summed from one checkpointed aggregate.  The
+    others read only the columns they need, so by default nothing is persisted: re-scanning a few Parquet columns costs less than caching the
     whole cleaned table at scale.  ``persist=True`` caches the cleaned tables
     instead, which helps when the feeds are CSV text.  Up to
     ``parallel_writes`` report jobs are submitted at once, so small reports
@@ -79,10 +81,12 @@ def build_reports(
         register_views({"sales": sales, "international_sales": intl, "pricing": prices})
     try:
         profile = quality.feed_null_profiles(raw_orders, raw_exports, raw_prices)
+        checkpoint_root(spark)
+        totals = domestic.report_totals(sales).checkpoint()
         reports = {
-            "monthly_sales_by_category": domestic.monthly_sales_by_category(sales),
-            "top_product_sku_by_amount": domestic.top_product_sku_by_amount(sales),
-            "sales_by_fulfilment": domestic.sales_by_fulfilment(sales),
+            "monthly_sales_by_category": domestic.monthly_sales_by_category(totals),
+            "top_product_sku_by_amount": domestic.top_product_sku_by_amount(totals, lines=domestic.TOTAL_LINES),
+            "sales_by_fulfilment": domestic.sales_by_fulfilment(totals, lines=domestic.TOTAL_LINES),
             "monthly_sales_by_customer": export.monthly_sales_by_customer(intl),
             "top_intl_product_sku_by_amount": export.top_intl_product_sku_by_amount(intl),
             "pricing_across_platforms": pricing.pricing_across_platforms(prices),

@@ -55,21 +55,34 @@ def monthly_sales_by_category(sales: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def top_product_sku_by_amount(sales: DataFrame, k: int = 10) -> DataFrame:
+def report_totals(sales: DataFrame) -> DataFrame:
+    """Revenue (``Amount``) and ``Lines`` by month, style, SKU and fulfilment.
+
+    The published domestic reports can all be summed from these rows, with
+    :data:`TOTAL_LINES` as their line count, so the feed is scanned once.
+    """
+    return sales.groupBy("Month", "Style", "SKU", "Fulfilment").agg(F.sum("Amount").alias("Amount"), F.count("*").alias("Lines"))
+
+
+#: Line count of a report over :func:`report_totals` rows.
+TOTAL_LINES = "sum(Lines)"
+
+
+def top_product_sku_by_amount(sales: DataFrame, k: int = 10, lines: str = "count(*)") -> DataFrame:
     """The ``k`` SKUs with the highest revenue and their line counts.
 
     ``Unknown`` is an ordinary SKU; ties go to the smaller SKU text.
     """
-    grouped = sales.groupBy("SKU").agg(F.sum("Amount").alias("_total"), F.count(F.lit(1)).alias("Orders"))
+    grouped = sales.groupBy("SKU").agg(F.sum("Amount").alias("_total"), F.expr(lines).alias("Orders"))
     return top_k(grouped, "_total", k, ties=["SKU"]).select(
         "SKU", _money("_total").alias("Total_Gross"), "Orders"
     )
 
 
-def sales_by_fulfilment(sales: DataFrame) -> DataFrame:
+def sales_by_fulfilment(sales: DataFrame, lines: str = "count(*)") -> DataFrame:
     """Revenue and line count per fulfilment channel (unordered)."""
     return sales.groupBy("Fulfilment").agg(
-        _money_sum("Amount").alias("Revenue"), F.count(F.lit(1)).alias("Orders")
+        _money_sum("Amount").alias("Revenue"), F.expr(lines).alias("Orders")
     )
 
 

@@ -6,7 +6,7 @@
 * :func:`sku_price_clusters` - k-means over each listing's price profile
   across the eight marketplaces.
 
-Both train on the whole input (re-delivered feed rows count once); MLlib
+Both train on the whole input (an order line counts once, in its latest state); MLlib
 spreads the gradient and centroid passes over the executors, and only the
 fitted coefficients or centroids reach the driver.
 """
@@ -16,17 +16,19 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.operators.frames import quoted
-from salesmart.operators.keyed import dedupe_by_key
 from salesmart.plans.cleaning import PLATFORMS
+from salesmart.plans.order_feed import latest_order_line_status
 
 # Order-line attributes the cancellation model learns from.
-RISK_FEATURES = ["fulfilment", "sales_channel", "ship_service_level", "category", "size", "style", "b2b"]
+# All but the style take few values; styles grow with the catalog and are hashed.
+FEW_VALUED_FEATURES = ["fulfilment", "sales_channel", "ship_service_level", "category", "size", "b2b"]
+STYLE_BUCKETS = 1 << 14
 
 
 def _held_out(key: str, folds: int = 5) -> Column:
@@ -35,15 +37,15 @@ def _held_out(key: str, folds: int = 5) -> Column:
 
 
 def risk_training_rows(raw: DataFrame) -> DataFrame:
-    """One row per feed row number with normalized features and the cancelled label.
+    """One row per order line, in its latest state, with normalized features and the cancelled label.
 
     Text features are trimmed and case-folded (NULL becomes ``unknown``);
     the buyer type is the parsed business flag.
     """
-    lines = dedupe_by_key(raw, ["row_no"])
+    lines = latest_order_line_status(raw)
     feats = [
         F.coalesce(F.nullif(F.lower(F.trim(c)), F.lit("")), F.lit("unknown")).alias(c)
-        for c in RISK_FEATURES if c != "b2b"
+        for c in [*FEW_VALUED_FEATURES, "style"] if c != "b2b"
     ]
     b2b = F.coalesce(F.col("b2b").try_cast("boolean").cast("string"), F.lit("unknown")).alias("b2b")
     label = (F.lower(F.trim("status")) == F.lit("cancelled")).cast("double").alias("label")
@@ -51,14 +53,14 @@ def risk_training_rows(raw: DataFrame) -> DataFrame:
 
 
 def fit_cancellation_model(training: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
-    """Fit indexers, one-hot encoders and a logistic regression on training rows."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in RISK_FEATURES]
-    encoder = OneHotEncoder(
-        inputCols=[f"{c}_idx" for c in RISK_FEATURES], outputCols=[f"{c}_vec" for c in RISK_FEATURES], handleInvalid="keep"
-    )
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in RISK_FEATURES], outputCol="features")
+    """Fit the feature encoding, one pass for all columns, and a logistic regression on training rows."""
+    numbers, vectors = ([f"{c}_{x}" for c in FEW_VALUED_FEATURES] for x in ("idx", "vec"))
+    indexer = StringIndexer(inputCols=FEW_VALUED_FEATURES, outputCols=numbers, handleInvalid="keep")
+    encoder = OneHotEncoder(inputCols=numbers, outputCols=vectors, handleInvalid="keep")
+    hasher = FeatureHasher(inputCols=["style"], outputCol="style_vec", numFeatures=STYLE_BUCKETS)
+    assembler = VectorAssembler(inputCols=[*vectors, "style_vec"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(training)
+    return Pipeline(stages=[indexer, encoder, hasher, assembler, lr]).fit(training)
 
 
 def cancellation_risk_model(raw: DataFrame, reg_param: float = 0.01) -> DataFrame:

@@ -4,7 +4,9 @@ The folder holds ``order_lines_raw.parquet``, ``export_lines_raw.parquet``
 and ``price_list_raw.parquet``.  Every function here takes ``(spark,
 folder)``, reads the feeds it needs with their declared text schemas, applies
 the cleaning job and returns the report as a lazy ``DataFrame``.  Nothing is
-collected; the caller decides where the result goes.
+collected; the caller decides where the result goes.  Functions that also write
+files take the folder for them as ``out`` and replace what an earlier run wrote
+there; without it they use a fresh folder in the session's checkpoint area.
 """
 
 from __future__ import annotations
@@ -60,22 +62,22 @@ def _pricing(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- cleaning
 
 
-def clean_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def clean_order_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The typed domestic ``sales`` table; rows whose amount or quantity does not parse are dropped.
 
     The NULL counts of the raw and cleaned columns are written first, under a
     fresh folder in the session's checkpoint area.
     """
-    return batch.clean_and_profile(spark, _orders(spark, folder), ORDER_LINES, scratch_path(spark, "clean"))
+    return batch.clean_and_profile(spark, _orders(spark, folder), ORDER_LINES, out or scratch_path(spark, "clean"))
 
 
-def clean_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+def clean_export_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The typed export ``international_sales`` table; shifted and unpriced rows are dropped.
 
     The NULL counts of the raw and cleaned columns are written first, under a
     fresh folder in the session's checkpoint area.
     """
-    return batch.clean_and_profile(spark, _exports(spark, folder), EXPORT_LINES, scratch_path(spark, "clean"))
+    return batch.clean_and_profile(spark, _exports(spark, folder), EXPORT_LINES, out or scratch_path(spark, "clean"))
 
 
 def clean_price_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,14 +90,14 @@ def stage_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.stage_order_lines(_orders(spark, folder))
 
 
-def quarantine_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_order_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The raw domestic rows the cleaning drops, with the reason, written next to the cleaned table."""
-    return batch.clean_with_quarantine(spark, _orders(spark, folder), ORDER_LINES, scratch_path(spark, "quarantine"))
+    return batch.clean_with_quarantine(spark, _orders(spark, folder), ORDER_LINES, out or scratch_path(spark, "quarantine"))
 
 
-def quarantine_export_lines(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_export_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The raw export rows the cleaning drops, with the reason, written next to the cleaned table."""
-    return batch.clean_with_quarantine(spark, _exports(spark, folder), EXPORT_LINES, scratch_path(spark, "quarantine"))
+    return batch.clean_with_quarantine(spark, _exports(spark, folder), EXPORT_LINES, out or scratch_path(spark, "quarantine"))
 
 
 def profile_feed_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,23 +163,23 @@ def top_categories(spark: SparkSession, folder: str) -> DataFrame:
     return domestic.top_categories(_sales(spark, folder))
 
 
-def monthly_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_sales_by_category(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Monthly revenue of the top five styles, ordered by month and style; written to its report folder."""
     report = domestic.monthly_sales_by_category(_sales(spark, folder))
-    return batch.publish_report(spark, report, scratch_path(spark, "reports"), "monthly_sales_by_category", ["Month", "Category"])
+    return batch.publish_report(spark, report, out or scratch_path(spark, "reports"), "monthly_sales_by_category", ["Month", "Category"])
 
 
-def top_product_sku_by_amount(spark: SparkSession, folder: str) -> DataFrame:
+def top_product_sku_by_amount(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The ten SKUs with the highest revenue and their line counts; written to its report folder."""
     report = domestic.top_product_sku_by_amount(_sales(spark, folder))
     order = [F.col("Total_Gross").desc(), F.col("SKU").asc()]
-    return batch.publish_report(spark, report, scratch_path(spark, "reports"), "top_product_sku_by_amount", order)
+    return batch.publish_report(spark, report, out or scratch_path(spark, "reports"), "top_product_sku_by_amount", order)
 
 
-def sales_by_fulfilment(spark: SparkSession, folder: str) -> DataFrame:
+def sales_by_fulfilment(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Revenue and line count per fulfilment channel (unordered); written to its report folder."""
     report = domestic.sales_by_fulfilment(_sales(spark, folder))
-    return batch.publish_report(spark, report, scratch_path(spark, "reports"), "sales_by_fulfilment")
+    return batch.publish_report(spark, report, out or scratch_path(spark, "reports"), "sales_by_fulfilment")
 
 
 def fulfilment_share(spark: SparkSession, folder: str) -> DataFrame:
@@ -253,10 +255,10 @@ def revenue_by_product_category(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------- export reports
 
 
-def monthly_sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_sales_by_customer(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The first ten (month label, customer) groups in label text order; written to its report folder."""
     report = export.monthly_sales_by_customer(_intl(spark, folder))
-    return batch.publish_report(spark, report, scratch_path(spark, "reports"), "monthly_sales_by_customer", ["Month", "CUSTOMER"])
+    return batch.publish_report(spark, report, out or scratch_path(spark, "reports"), "monthly_sales_by_customer", ["Month", "CUSTOMER"])
 
 
 def monthly_sales_by_customer_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,11 +276,11 @@ def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return export.top_customers_by_revenue(_intl(spark, folder))
 
 
-def top_intl_product_sku_by_amount(spark: SparkSession, folder: str) -> DataFrame:
+def top_intl_product_sku_by_amount(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The ten export SKUs with the highest gross amount, `Unknown` excluded; written to its report folder."""
     report = export.top_intl_product_sku_by_amount(_intl(spark, folder))
     order = [F.col("Total_Gross_Amount").desc(), F.col("SKU").asc()]
-    return batch.publish_report(spark, report, scratch_path(spark, "reports"), "top_intl_product_sku_by_amount", order)
+    return batch.publish_report(spark, report, out or scratch_path(spark, "reports"), "top_intl_product_sku_by_amount", order)
 
 
 def monthly_top_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,14 +399,14 @@ def _feed_paths(folder: str) -> dict[str, str]:
     return {name: feed_path(folder, name) for name in (ORDER_LINES, EXPORT_LINES, PRICE_LIST)}
 
 
-def build_reports(spark: SparkSession, folder: str) -> DataFrame:
+def build_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the seven reports under a fresh folder in the session's checkpoint area."""
-    return batch.build_reports(spark, _feed_paths(folder), scratch_path(spark, "reports"))
+    return batch.build_reports(spark, _feed_paths(folder), out or scratch_path(spark, "reports"))
 
 
-def publish_cleaned_tables(spark: SparkSession, folder: str) -> DataFrame:
+def publish_cleaned_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the three cleaned tables under a fresh folder in the session's checkpoint area."""
-    return batch.publish_cleaned_tables(spark, _feed_paths(folder), scratch_path(spark, "cleaned"))
+    return batch.publish_cleaned_tables(spark, _feed_paths(folder), out or scratch_path(spark, "cleaned"))
 
 
 # ----------------------------------------------------------------- models

@@ -50,7 +50,8 @@ def cluster_settings(
     Shuffle partitions are chosen so each holds about ``target_partition_bytes``
     (at least two waves of the cluster's cores, so a slow task does not hold
     up the stage), input splits match the same size, and adaptive execution
-    coalesces small partitions and splits skewed ones at run time.  Pass the
+    coalesces small partitions and splits skewed ones at run time.  Streams
+    keep their state on disk, as it grows with the rows they remember.  Pass the
     result to ``SparkSession.builder.config(map=...)`` or ``spark-submit
     --conf``; the library itself never changes a session's settings.
     """
@@ -62,4 +63,7 @@ def cluster_settings(
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }

@@ -78,3 +78,11 @@ def test_clean_and_profile_writes_both_profiles(spark, small_folder, tmp_folder)
     nulls = {r.column_name: r.nulls for r in profile.where("table_name = 'clean_export_lines'").collect()}
     assert nulls["Gross_Amount"] == 0
     assert nulls["Date"] == cleaned.where("Date IS NULL").count()
+
+
+def test_reports_go_to_the_folder_that_the_caller_names(spark, small_folder, tmp_folder):
+    """A second run replaces what the first one wrote."""
+    for name in ("monthly_sales_by_customer", "sales_by_fulfilment"):
+        for _ in range(2):
+            returned = getattr(runs, name)(spark, small_folder, tmp_folder)
+            assert_same_rows(spark_rows(spark.read.parquet(os.path.join(tmp_folder, name))), spark_rows(returned))

@@ -49,7 +49,7 @@ def test_cancellation_model_learns_planted_signal(spark):
 def test_cancellation_model_on_sample(spark, small_folder):
     scored = runs.cancellation_risk_model(spark, small_folder)
     rows = scored.collect()
-    assert len(rows) == runs.dedupe_order_lines(spark, small_folder).count()
+    assert len(rows) == runs.latest_order_line_status(spark, small_folder).count()
     assert all(0.0 <= r["Cancel_Probability"] <= 1.0 for r in rows)
 
 
