@@ -66,13 +66,13 @@ def test_aggregates_are_partial_before_shuffle(spark, small_folder):
 _SIDE_EFFECT_JOBS = {"build_reports", "publish_cleaned_tables", "cancellation_risk_model", "sku_price_clusters"}
 
 
-def test_only_the_heavy_hitter_sketch_runs_python(spark, small_folder):
+def test_no_report_runs_python(spark, small_folder):
     for name in folder_jobs():
         if name in _SIDE_EFFECT_JOBS:
             continue
         plan = getattr(runs, name)(spark, small_folder)._jdf.queryExecution().executedPlan().toString()
         uses_python = any(k in plan for k in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"))
-        assert uses_python == (name == "approx_heavy_hitter_skus"), name
+        assert not uses_python, name
 
 
 def test_monthly_category_report_and_style_ranks_scan_the_feed_at_most_once(spark, small_folder):
