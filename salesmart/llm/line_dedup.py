@@ -150,7 +150,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are repeats if equal, or linked through lines that differ by at most
     ``MAX_EDITS`` characters added, removed or changed.  Lines of fewer than
-    ``MIN_CHARS`` characters are left alone: they repeat by nature.  Returns
+    ``MIN_CHARS`` characters are repeats only if equal, as a few edits make
+    another word of them, and blank lines are left alone.  Returns
     ``doc_id``, ``n_lines``, ``n_dropped``, ``n_links`` (near copies of the
     document's lines among all distinct lines) and the ``text`` that is left.
     A null text counts as empty, null ids come first, rows equal in id and
@@ -159,9 +160,9 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """
     key = F.xxhash64("doc_id", "text")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", key)
-    placed = texts.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.length("line") >= MIN_CHARS)
+    placed = texts.select("key", "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.col("line").rlike(r"\S"))
     placed = placed.withColumn("id", F.xxhash64("line"))
-    lines = materialize(placed.groupBy("id").agg(F.min("line").alias("line")), "lines")
+    lines = materialize(placed.where(F.length("line") >= MIN_CHARS).groupBy("id").agg(F.min("line").alias("line")), "lines")
     links = materialize(link_lines(lines), "line-links")
     labels = connected_components(links).withColumnRenamed("node", "id")
     degrees = links.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count("*").alias("links"))
