@@ -8,6 +8,8 @@ contain, so a text that matches a longer rule is not reported twice.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,6 +70,15 @@ HINT = r"(?i)licen[sc]e|permission|warranty|redistribut"
 #: A copyright line ends a sentence though it has no full stop.
 COPYRIGHT_LINE = r"(?im)^(\W*(?:copyright|©).*)$"
 SENTENCE_END = r"(?<=[.!?:])\s+|\n\s*\n"
+#: The known wording cut as every text is, by piece id: a colon or "v." ends a piece within some sentences.
+PIECES = {f"{name}/{i}": piece for name, words in SENTENCES.items() for i, piece in enumerate(re.split(SENTENCE_END, words))}
+#: What a sentence must hold to be looked up: a hint, or the words of a piece that has none.
+WORTH_A_LOOK = "|".join([HINT, *(r"\W+".join(re.findall(r"\w+", piece)) for piece in PIECES.values() if not re.search(HINT, piece))])
+
+
+def pieces_of(names: list[str]) -> str:
+    """The pieces of some known sentences in order, each in angle brackets."""
+    return "".join(f"<{piece}>" for name in names for piece in PIECES if piece.split("/")[0] == name)
 
 
 def normalized(sentence: Column) -> Column:
@@ -76,13 +87,13 @@ def normalized(sentence: Column) -> Column:
 
 
 def _sentence_ids(text: Column) -> Column:
-    """Ids of the known sentences of a text in order.
+    """Ids of the known pieces of a text in order.
 
     A sentence may run over several lines.  Where it is not known as a whole,
     its lines are looked up one by one, since a notice often follows a heading
     or another line without a full stop.
     """
-    pairs = [x for name, words in SENTENCES.items() for x in (normalized(F.lit(words)), F.lit(name))]
+    pairs = [x for name, words in PIECES.items() for x in (normalized(F.lit(words)), F.lit(name))]
     known = F.create_map(*pairs)
 
     def look_up(sentence: Column) -> Column:
@@ -91,20 +102,20 @@ def _sentence_ids(text: Column) -> Column:
         return F.when(F.get(whole, 0).isNotNull() | ~sentence.contains("\n"), whole).otherwise(by_line)
 
     text = F.regexp_replace(text, COPYRIGHT_LINE, "$1\n")
-    sentences = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(HINT))
+    sentences = F.filter(F.split(text, SENTENCE_END), lambda s: s.rlike(WORTH_A_LOOK))
     return F.array_compact(F.flatten(F.transform(sentences, look_up)))
 
 
 def find_licenses(docs: DataFrame) -> DataFrame:
     """The licences stated in every document's whole text.
 
-    Returns ``doc_id``, ``n_sentences`` (known licence sentences), ``licenses``
+    Returns ``doc_id``, ``n_sentences`` (known licence sentences, or pieces of them), ``licenses``
     (distinct names, sorted) and ``n_licenses``.  A null or empty text has
     none, repeated rows get equal results, an empty table gives an empty one
     and other columns are ignored.
     """
-    names = F.create_map(*[F.lit(x) for ids, name in RULES for x in ("".join(f"<{i}>" for i in ids), name)])
-    rules = "|".join("".join(f"<{i}>" for i in ids) for ids, _ in RULES)
+    names = F.create_map(*[F.lit(x) for ids, name in RULES for x in (pieces_of(ids), name)])
+    rules = "|".join(pieces_of(ids) for ids, _ in RULES)
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<string>")
     found = docs.select("doc_id", F.when(text.rlike(HINT), _sentence_ids(text)).otherwise(none).alias("ids"))
