@@ -4,7 +4,7 @@ A document is the sequence of its five-word shingles.  One sketch takes the
 six shingles with the smallest hashes, repeats told apart by their occurrence
 number, and keeps them in text order, so two documents share a sketch when
 they share the shingles and their order.  Documents that share any of many
-sketches are candidates.  An alignment of the two shingle sequences decides:
+sketches are candidates, as are short ones that differ by one shingle.  An alignment of the two shingle sequences decides:
 they are near duplicates if the shingles matched in order make up at least
 0.8 of all shingles of the two.
 """
@@ -28,6 +28,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 MINIMA = 6
 SKETCHES = 48
+#: Near duplicates of up to so many shingles are equal once each has lost one shingle at most.
+SHORT = 9
 #: Shingles that two near duplicates match, as a share of all shingles of the two.
 MATCHED = SIMILARITY / (1 + SIMILARITY)
 #: Buckets of leftover texts up to this size compare all their pairs; larger ones take a leader again.
@@ -75,6 +77,29 @@ def _occurrence_labelled(values: np.ndarray) -> np.ndarray:
     return labelled
 
 
+def _in_order(start: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """One hash for each row of shingles, which depends on their order."""
+    value = start
+    for i in range(rows.shape[1]):
+        value = (value ^ rows[:, i]) * MIX
+        value ^= value >> np.uint64(31)
+    return value.view(np.int64)
+
+
+def short_keys(values: np.ndarray) -> np.ndarray:
+    """Keys of a short shingle sequence, whole and without each shingle; none for a long one.
+
+    Sketches may miss short texts, since one more shingle changes many or all
+    of them.  Two near duplicates of up to ``SHORT`` shingles always share one
+    of these keys.
+    """
+    size = len(values)
+    if not 4 <= size <= SHORT:
+        return np.empty(0, np.int64)
+    less = np.stack([np.delete(values, i) for i in range(size)])
+    return np.r_[_in_order(np.full(1, SKETCHES + size, np.uint64), values[None]), _in_order(np.full(size, SKETCHES + size - 1, np.uint64), less)]
+
+
 def sketches(values: np.ndarray) -> np.ndarray:
     """One hash per sketch of a non-empty shingle sequence."""
     labelled = _occurrence_labelled(values)
@@ -87,12 +112,7 @@ def sketches(values: np.ndarray) -> np.ndarray:
         scores *= MIX
         places = np.sort(np.argpartition(scores, keep - 1, axis=1)[:, :keep], axis=1)
         found.append(labelled[places])
-    chosen = np.concatenate(found)
-    value = np.arange(SKETCHES, dtype=np.uint64)
-    for i in range(keep):
-        value = (value ^ chosen[:, i]) * MIX
-        value ^= value >> np.uint64(31)
-    return value.view(np.int64)
+    return _in_order(np.arange(SKETCHES, dtype=np.uint64), np.concatenate(found))
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
@@ -144,7 +164,7 @@ def _sketch_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     "node": part["node"].to_numpy(),
                     "size": [len(v) for v in values],
                     "words": [w.tobytes() for w in words],
-                    "sketches": [sketches(v) if len(v) else np.empty(0, np.int64) for v in values],
+                    "sketches": [np.r_[sketches(v), short_keys(v)] if len(v) else np.empty(0, np.int64) for v in values],
                 }
             )
 
