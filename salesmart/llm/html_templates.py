@@ -152,13 +152,25 @@ def subtrees(root: Element) -> set[int]:
     return found
 
 
-def main_text(root: Element, template: set[int]) -> str:
-    """The text left when chrome and template subtrees are gone: one line for each block.
+def _stays(element: Element, template: set[int]) -> bool:
+    return not element.chrome and not (element.digest in template and element.tag in BLOCKS)
 
-    An article element, where the page has one, is all that is read.
-    """
-    roots = [e for e in _walk(root) if e.tag == "article" and not e.chrome] or [root]
-    nested = {id(x) for e in roots for x in _walk(e)[1:]}
+
+def _articles(root: Element, template: set[int]) -> list[Element]:
+    """The outermost article elements in page order, less those within what goes."""
+    found, stack = [], [root]
+    while stack:
+        element = stack.pop()
+        if _stays(element, template):
+            if element.tag == "article":
+                found.append(element)
+            else:
+                stack.extend(child for child in reversed(element.children) if isinstance(child, Element))
+    return found
+
+
+def _text(root: Element, template: set[int]) -> str:
+    """The text of an element less chrome and template subtrees: one line for each block."""
     blocks, current = [], []
 
     def end_block():
@@ -167,14 +179,14 @@ def main_text(root: Element, template: set[int]) -> str:
             blocks.append(line)
         current.clear()
 
-    stack: list = [e for e in reversed(roots) if id(e) not in nested]
+    stack: list = [root]
     while stack:
         item = stack.pop()
         if item is None:
             end_block()
         elif isinstance(item, str):
             current.append(item)
-        elif not item.chrome and not (item.digest in template and item.tag in BLOCKS):
+        elif _stays(item, template):
             if item.tag in BLOCKS:
                 end_block()
                 stack.append(None)
@@ -183,6 +195,19 @@ def main_text(root: Element, template: set[int]) -> str:
     return "\n".join(blocks)
 
 
+def main_text(root: Element, template: set[int]) -> str:
+    """The text left when chrome and template subtrees are gone.
+
+    Where one article element holds most of it, only articles are read.  Other
+    pages are read whole, since their articles may be teasers beside the story.
+    """
+    whole = _text(root, template)
+    articles = [_text(article, template) for article in _articles(root, template)]
+    if 2 * max(map(len, articles), default=0) > len(whole):
+        return "\n".join(filter(None, articles))
+    return whole
+
+
 def _page_subtrees(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = [sorted(subtrees(parse(html))) for html in batch["html"]]
