@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.llm import decontaminate, html_templates, licenses, line_dedup, mixing, order_minhash, pitman_yor, quality, repeated_passages
+from salesmart.llm import decontaminate, html_templates, licenses, line_dedup, mixing, order_minhash, pitman_yor, quality, repeated_passages, shingle_join, whitening
 from salesmart.llm.storage import read_table
 from salesmart.llm.token_shards import encode_documents
 
@@ -64,3 +64,13 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
 def line_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without lines that stood before, exactly or nearly so."""
     return line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def jaccard_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents connected by links between similar sets of shingles."""
+    return shingle_join.link_documents(read_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding in whitened components, one row for each."""
+    return whitening.component_rows(whitening.whiten(read_table(spark, folder, "embeddings")))
