@@ -71,8 +71,10 @@ def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
     number = np.arange(1, count + 1)
     low, high = np.zeros(count), np.full(count, reach * (1 + 1e-12))
     while True:
-        alone = (count_above(diagonal, beside, low) == number) & (count_above(diagonal, beside, high) == number - 1)
-        narrow = high - low <= np.where(alone, low / 64, precision)
+        # An interval is narrow enough once none of its width to either side holds another eigenvalue.
+        width = high - low
+        alone = (count_above(diagonal, beside, low - width) == number) & (count_above(diagonal, beside, high + width) == number - 1)
+        narrow = alone | (width <= precision)
         if narrow.all():
             break
         middle = (low + high) / 2
@@ -93,7 +95,7 @@ def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
 def _rayleigh(matrix, found, vector, low, high, precision):
     """The eigenpair in an interval, orthogonal to those found before."""
     size = len(matrix)
-    shift = (low + high) / 2
+    shift, width = (low + high) / 2, high - low
     for _ in range(60):
         for nudge in (0, precision / size):
             try:
@@ -106,10 +108,12 @@ def _rayleigh(matrix, found, vector, low, high, precision):
             vector = vector - found @ (found.T @ vector)
             vector /= np.linalg.norm(vector)
         value = vector @ matrix @ vector
-        if np.linalg.norm(matrix @ vector - value * vector) <= precision / 4:
-            return value, vector
-        # A quotient outside of the interval belongs to another eigenvalue: its middle stays the shift.
-        shift = value if low <= value <= high else (low + high) / 2
+        error = np.linalg.norm(matrix @ vector - value * vector)
+        if error <= precision / 4:
+            break
+        # An eigenvalue lies within the error of the quotient: as soon as it must be the one sought, the quotient is the next shift.
+        if low - width <= value - error and value + error <= high + width:
+            shift = value
     return value, vector
 
 

@@ -68,3 +68,14 @@ def test_vectors_without_variance_and_huge_entries(spark):
     grid = {1: (64 * 10**11, 0), 2: (0, 64), 3: (-64 * 10**11, 32)}
     assert deviations == {k: (3 * a) ** 2 + (3 * b - 96) ** 2 for k, (a, b) in grid.items()}
     assert whitening.component_rows(whitening.whiten(huge)).where("vec_id = 1 and deviation is null").count() == 1
+
+
+def test_crowded_eigenvalues_keep_their_numbers():
+    rng = np.random.default_rng(6)
+    values = np.sort(np.r_[400, 130, 60 + rng.random(62)])[::-1]
+    turn = np.linalg.qr(rng.standard_normal((64, 64)))[0]
+    matrix = (turn * values) @ turn.T
+    matrix = (matrix + matrix.T) / 2
+    found, vectors = whitening.leading_eigenpairs(matrix, 32)
+    assert np.allclose(found, values[:32], rtol=1e-12)
+    assert np.abs(matrix @ vectors - vectors * found).max() < 1e-10
