@@ -30,8 +30,8 @@ from salesmart.llm.storage import materialize
 SHINGLE = 5
 #: Two sets link from this similarity on, in percent.
 PERCENT = 80
-#: The share of all shingles that the first count looks at, taken by hash.
-COUNTED = 0.4
+#: The share of all shingles that the first count looks at, taken by hash: well over the fifth that a linked set may have of its own.
+COUNTED = 0.3
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -183,6 +183,8 @@ def link_documents(docs: DataFrame) -> DataFrame:
     some = materialize(_shingle_sets(texts, COUNTED), "counted-shingles")
     near = _with_partners(some)
     first = some.join(near, "node", "left_semi").groupBy("node").agg(F.min("doc").alias("doc")).select("doc")
+    # Written first, so that Spark knows its size and leaves the texts where they are if it is small.
+    first = materialize(first, "texts-with-partners")
     whole = texts.join(first, "doc", "left_semi").dropDuplicates(["doc"])
     sets = materialize(_shingle_sets(whole, 1).select("node", "size", "shingles"), "shingle-sets")
     labels = link_sets(sets)
