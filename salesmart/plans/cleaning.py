@@ -14,6 +14,8 @@ the NULL checks of the kept columns down to the scan where it can.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,15 +117,16 @@ STAGED_COLUMNS = [
 ]
 
 
-def stage_order_lines(raw: DataFrame) -> DataFrame:
+def stage_order_lines(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The loader's staging form of the domestic feed; every row is kept.
 
     Missing-value tokens become NULL, headers are normalized and thirteen
     columns kept (a missing one raises before any data is read).  Dates parse
     leniently to a midnight timestamp, quantity and amount fall back to 0,
-    and only the exact texts ``True``/``False`` are booleans.
+    and only the exact texts ``True``/``False`` are booleans.  The columns in
+    ``keep`` follow as text.
     """
-    df = select_required(normalize_headers(raw), STAGED_COLUMNS)
+    df = select_required(normalize_headers(raw), [*STAGED_COLUMNS, *keep])
     df = replace_na_tokens(df)
     return df.select(
         "category",
@@ -139,6 +142,7 @@ def stage_order_lines(raw: DataFrame) -> DataFrame:
         number_or_zero("amount", "double").alias("amount"),
         parse_bool_exact("b2b").alias("b2b"),
         "currency",
+        *keep,
     )
 
 

@@ -45,6 +45,29 @@ def top_customers_by_revenue(intl: DataFrame, k: int = 10) -> DataFrame:
     ).orderBy("rank_no")
 
 
+def export_customer_cohorts(intl: DataFrame) -> DataFrame:
+    """How many of the customers who first bought in a month buy again in each later month, and for how much.
+
+    Customers are the same if their names are equal but for case and surrounding
+    spaces; lines without a date or a name do not count.  Lines are summed per
+    customer and month first, so that a customer of any size is a few rows.
+    """
+    customer = F.upper(F.trim("CUSTOMER"))
+    monthly = (
+        intl.where(F.col("Date").isNotNull() & (customer != ""))
+        .groupBy(customer.alias("_customer"), F.trunc("Date", "month").alias("_month"))
+        .agg(F.sum("Gross_Amount").alias("_rev"))
+        .withColumn("Cohort", F.min("_month").over(Window.partitionBy("_customer")))
+    )
+    months = F.months_between("_month", "Cohort").cast("int")
+    cohorts = monthly.groupBy("Cohort", months.alias("Months_Since")).agg(F.count(F.lit(1)).alias("Customers"), F.sum("_rev").alias("_rev"))
+    # Everyone bought in the first month of their cohort, so that row holds its size.
+    size = F.max(F.when(F.col("Months_Since") == 0, F.col("Customers"))).over(Window.partitionBy("Cohort"))
+    return cohorts.select(
+        "Cohort", "Months_Since", "Customers", (F.col("Customers") / size).alias("Retained"), F.col("_rev").cast("double").alias("Revenue")
+    )
+
+
 def top_intl_product_sku_by_amount(intl: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` export SKUs with the highest gross amount, ``Unknown`` excluded."""
     grouped = intl.where(F.col("SKU") != "Unknown").groupBy("SKU").agg(F.sum("Gross_Amount").alias("_total"))
@@ -124,3 +147,14 @@ SELECT "Size", CAST(SUM("Gross_Amount") AS DOUBLE) AS "Revenue", CAST(COALESCE(S
        CAST(COUNT(*) AS BIGINT) AS "Lines"
 FROM international_sales GROUP BY "Size"
 """)
+
+EXPORT_CUSTOMER_COHORTS_SQL = with_cleaned("""
+, lines AS (
+  SELECT upper(trim("CUSTOMER")) AS c, CAST(date_trunc('month', "Date") AS DATE) AS m, "Gross_Amount" AS amount
+  FROM international_sales WHERE "Date" IS NOT NULL AND trim("CUSTOMER") <> ''
+), first AS (SELECT c, min(m) AS cohort FROM lines GROUP BY c),
+sizes AS (SELECT cohort, count(*) AS n FROM first GROUP BY cohort)
+SELECT cohort AS "Cohort", CAST(datediff('month', cohort, m) AS INTEGER) AS "Months_Since",
+       count(DISTINCT c) AS "Customers", count(DISTINCT c) / any_value(n) AS "Retained", CAST(sum(amount) AS DOUBLE) AS "Revenue"
+FROM lines JOIN first USING (c) JOIN sizes USING (cohort) GROUP BY cohort, m
+""")

@@ -23,10 +23,12 @@ from salesmart.plans import (
     estimates,
     export,
     models,
+    order_behaviour,
     order_feed,
     pricing,
     quality,
     staged,
+    star,
 )
 from salesmart.session import scratch_path
 from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINES, PRICE_LIST, feed_path, read_feed
@@ -453,3 +455,28 @@ def size_mix_by_category(spark: SparkSession, folder: str) -> DataFrame:
 def recover_shifted_export_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Export rows shifted one column to the right, realigned into the cleaned columns."""
     return cleaning.recover_shifted_export_lines(_exports(spark, folder))
+
+
+# ------------------------------------------------------- customers and orders
+
+
+def build_star_schema(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write product, customer and date dimensions and the sales of both channels; returns them joined."""
+    out = out or scratch_path(spark, "star-schema")
+    star.build_star_schema(_sales(spark, folder), _intl(spark, folder), _pricing(spark, folder), out)
+    return star.read_star_schema(spark, out)
+
+
+def export_customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    """Of the export customers who first bought in a month, how many buy again in each later month."""
+    return export.export_customer_cohorts(_intl(spark, folder))
+
+
+def styles_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of styles that share an order, with how much more often than chance."""
+    return order_behaviour.styles_bought_together(_orders(spark, folder))
+
+
+def order_status_turnaround(spark: SparkSession, folder: str) -> DataFrame:
+    """How often order lines go from one status to another, and how long that takes."""
+    return order_behaviour.order_status_turnaround(_orders(spark, folder), spark.read.parquet(feed_path(folder, "order_arrivals")))

@@ -23,18 +23,21 @@ def read_csv_text(
     spark: SparkSession,
     path: str | list[str],
     schema: StructType | None = None,
+    *,
+    line_breaks: bool = False,
 ) -> DataFrame:
     """Read CSV with a header, every column as text; empty fields are NULL.
 
     Quotes inside quoted fields are escaped by doubling them, as spreadsheet
     exports write them.  When several files are read, their headers must name
     the same columns in the same order, or the read fails instead of binding
-    columns by position.
+    columns by position.  With ``line_breaks`` quoted values may span lines; each
+    file is then read by one task.
     """
     reader = (
         spark.read.option("header", True)
         .option("escape", '"')
-        .option("multiLine", False)
+        .option("multiLine", line_breaks)
         .option("enforceSchema", False)
         .option("inferSchema", False)
     )

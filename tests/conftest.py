@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-FEEDS = ["order_lines_raw", "export_lines_raw", "price_list_raw"]
+FEEDS = ["order_lines_raw", "export_lines_raw", "price_list_raw", "order_arrivals"]
 
 
 def data_dir() -> str:

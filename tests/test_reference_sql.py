@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from salesmart import runs
-from salesmart.plans import attributes, batch, cleaning, combined, domestic, export, order_feed, pricing, quality, staged
+from salesmart.plans import attributes, batch, cleaning, combined, domestic, export, order_behaviour, order_feed, pricing, quality, staged, star
 from salesmart.sources.feeds import read_order_lines
 from tests.compare import assert_same_rows, duck_rows, spark_rows
 
@@ -73,6 +73,10 @@ CASES = {
     "daily_revenue": (runs.daily_revenue, domestic.DAILY_REVENUE_SQL, ()),
     "customer_spellings": (runs.customer_spellings, quality.CUSTOMER_SPELLINGS_SQL, ()),
     "sku_style_mismatches": (runs.sku_style_mismatches, quality.SKU_STYLE_MISMATCHES_SQL, ()),
+    "build_star_schema": (runs.build_star_schema, star.STAR_SCHEMA_SALES_SQL, ()),
+    "export_customer_cohorts": (runs.export_customer_cohorts, export.EXPORT_CUSTOMER_COHORTS_SQL, ()),
+    "styles_bought_together": (runs.styles_bought_together, order_behaviour.STYLES_BOUGHT_TOGETHER_SQL, ()),
+    "order_status_turnaround": (runs.order_status_turnaround, order_behaviour.ORDER_STATUS_TURNAROUND_SQL, ()),
     "publish_cleaned_tables": (runs.publish_cleaned_tables, batch.PUBLISH_CLEANED_TABLES_SQL, ()),
 }
 
