@@ -22,7 +22,7 @@ from pyspark.sql import SparkSession
 
 from salesmart import runs
 from salesmart.plans import batch, loads
-from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINES, PRICE_LIST, read_feed_at
+from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINES, PRICE_LIST, read_whole_feed
 from salesmart.sources.files import write_parquet
 
 
@@ -71,7 +71,7 @@ def main(argv: list[str] | None = None) -> int:
         job = batch.build_reports if args.command == "build-reports" else batch.publish_cleaned_tables
         job(spark, inputs, args.out).show(truncate=False)
     elif args.command == "load-sales":
-        feed = read_feed_at(spark, args.orders, ORDER_LINES)
+        feed = read_whole_feed(spark, args.orders, ORDER_LINES)
         if args.jdbc_url:
             props = {k: v for k, v in {"user": args.user, "password": args.password}.items() if v}
             (loads.append_sales_jdbc if args.append else loads.load_sales_jdbc)(feed, args.jdbc_url, args.table, props)

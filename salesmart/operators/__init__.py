@@ -24,7 +24,7 @@ from salesmart.operators.keyed import (
     latest_by_key,
     merge_latest,
 )
-from salesmart.operators.ranking import dense_rank_desc
+from salesmart.operators.ranking import dense_rank_desc, number_rows
 from salesmart.operators.sketches import approx_distinct_by, approx_quantiles_by, heavy_hitters
 
 __all__ = [
@@ -42,6 +42,7 @@ __all__ = [
     "merge_latest",
     "normalize_headers",
     "null_profile",
+    "number_rows",
     "require_not_null",
     "roll_up",
     "search",

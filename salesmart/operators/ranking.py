@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.frames import quoted
+from salesmart.session import checkpoint_root
 
 
 def dense_rank_desc(
@@ -55,3 +56,20 @@ def dense_rank_desc(
         "_v", (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_local")).cast("int").alias(rank_col)
     )
     return df.join(ranks, quoted(value) == ranks["_v"], "left").drop("_v")
+
+
+def number_rows(df: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: consecutive whole numbers from 0, given out by all partitions at once.
+
+    The rows are checkpointed first, so that a repeated task cannot number them anew.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = df.withColumn("_place", F.monotonically_increasing_id()).checkpoint()
+    # Spark's ids hold the partition above the lowest 33 bits and the row within it below.
+    placed = placed.withColumns({"_part": F.shiftright("_place", 33), "_row": F.col("_place").bitwiseAND((1 << 33) - 1)})
+    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per partition.
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    return placed.join(F.broadcast(sizes.select("_part", before.alias("_before"))), "_part").select(
+        *map(quoted, df.columns), (F.col("_before") + F.col("_row")).alias(name)
+    )

@@ -27,6 +27,7 @@ from salesmart.plans import (
     order_feed,
     pricing,
     quality,
+    recommend,
     staged,
     star,
 )
@@ -480,3 +481,8 @@ def styles_bought_together(spark: SparkSession, folder: str) -> DataFrame:
 def order_status_turnaround(spark: SparkSession, folder: str) -> DataFrame:
     """How often order lines go from one status to another, and how long that takes."""
     return order_behaviour.order_status_turnaround(_orders(spark, folder), spark.read.parquet(feed_path(folder, "order_arrivals")))
+
+
+def recommend_styles_to_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each export customer, styles they have not bought but are likely to want."""
+    return recommend.recommend_styles_to_customers(_intl(spark, folder))

@@ -50,6 +50,14 @@ def _read(spark: SparkSession, paths: list[str], file_format: str) -> DataFrame:
     return read_csv_text(spark, paths, line_breaks=True) if file_format == "csv" else spark.read.parquet(*paths)
 
 
+def _header(spark: SparkSession, path: str, file_format: str) -> tuple[str, ...]:
+    """The column names of one file as written; those of CSV are its first record, as Spark renames repeated ones."""
+    if file_format != "csv":
+        return tuple(spark.read.parquet(path).columns)
+    first = spark.read.option("escape", '"').option("multiLine", True).csv(path).first()
+    return tuple(name or "" for name in first or ())
+
+
 def list_deliveries(spark: SparkSession, folder: str, file_format: str = "csv", known: DataFrame | None = None) -> list[DeliveredFile]:
     """The files under ``folder`` with their headers, without those whose ``delivery`` is in ``known``."""
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
@@ -58,7 +66,7 @@ def list_deliveries(spark: SparkSession, folder: str, file_format: str = "csv",
         files = files.join(known.select("delivery"), "delivery", "left_anti")
     found = [(row["path"], row["delivery"]) for row in files.select("path", "delivery").collect()]
     with ThreadPoolExecutor(READERS) as pool:
-        headers = pool.map(lambda file: tuple(_read(spark, [file[0]], file_format).columns), found)
+        headers = pool.map(lambda file: _header(spark, file[0], file_format), found)
         return [DeliveredFile(path, delivery, header) for (path, delivery), header in zip(found, headers)]
 
 

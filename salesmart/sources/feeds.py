@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.operators.frames import normalize_headers, quoted, select_required
+from salesmart.sources.deliveries import require_in_every_file
 from salesmart.sources.files import read_csv_text
 
 ORDER_LINES = "order_lines_raw"
@@ -70,6 +71,16 @@ def read_feed_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     return as_feed(read_csv_text(spark, path) if path.lower().endswith(".csv") else spark.read.parquet(path), name)
 
 
+def read_whole_feed(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """:func:`read_feed_at`, once every file under ``path`` is known to hold all columns of the feed.
+
+    For jobs that replace a table: Spark reads a column that only some files lack
+    as NULL there.  This opens each file once, on top of the read.
+    """
+    require_in_every_file(spark, path, FEED_COLUMNS[name], "csv" if path.lower().endswith(".csv") else "parquet")
+    return read_feed_at(spark, path, name)
+
+
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one raw feed stored as Parquet under ``folder``."""
     return read_feed_at(spark, feed_path(folder, name), name)

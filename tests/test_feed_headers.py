@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import number_or_zero, parse_date, truncate_to_int
 from salesmart.plans import loads
-from salesmart.sources.feeds import ORDER_LINE_COLUMNS, ORDER_LINES, read_feed
+from salesmart.sources.feeds import FEED_COLUMNS, ORDER_LINE_COLUMNS, ORDER_LINES, read_feed, read_whole_feed, text_schema
 from salesmart.sources.jdbc import validate_table_name
 from salesmart.sources.versioned import AppendLog, VersionedTable
 from salesmart.streaming import jobs
@@ -98,3 +98,13 @@ def test_loading_a_feed_without_a_column_keeps_the_table(spark, tmp_folder):
     with pytest.raises(ValueError):
         loads.load_sales(spark, read_feed(spark, f"{tmp_folder}/bad", ORDER_LINES), "kept_sales", f"{tmp_folder}/table")
     assert spark.table("kept_sales").collect() == before
+
+
+def test_a_folder_with_one_incomplete_file_is_not_loaded(spark, tmp_folder):
+    columns = FEED_COLUMNS[ORDER_LINES]
+    whole = spark.createDataFrame([tuple("1" for _ in columns)], text_schema(columns))
+    whole.write.parquet(f"{tmp_folder}/feed.parquet")
+    assert read_whole_feed(spark, f"{tmp_folder}/feed.parquet", ORDER_LINES).count() == 1
+    whole.drop("amount").write.mode("append").parquet(f"{tmp_folder}/feed.parquet")
+    with pytest.raises(ValueError, match="missing: amount"):
+        read_whole_feed(spark, f"{tmp_folder}/feed.parquet", ORDER_LINES)
