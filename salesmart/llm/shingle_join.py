@@ -10,7 +10,8 @@ meet by the shingles of their prefixes.
 
 Only who is connected with whom is asked for, so a large group of near copies
 needs no comparison of all its pairs.  Every shingle first names one set that
-all others with it are compared with.  What is left are pairs of sets that are
+all others with it are compared with, and then another set of the largest
+component.  What is left are pairs of sets that are
 not connected yet and could still link; all of these are compared.
 """
 
@@ -136,15 +137,32 @@ def _stars(postings: DataFrame, members: DataFrame) -> DataFrame:
     return met.select(F.col("first.head").alias("a"), F.col("head").alias("b")).unionAll(inside).distinct()
 
 
-def _left_over(postings: DataFrame, members: DataFrame, labels: DataFrame) -> DataFrame:
-    """All pairs that can still link and are not connected by ``labels``."""
-    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+def _open_rows(postings: DataFrame, parts: DataFrame) -> DataFrame:
+    """The prefixes' shingles that several components hold, each with the largest of them as ``main``."""
     # A group takes part once for each component that its members are in.
-    parts = materialize(labelled.groupBy("group", "label").agg(F.collect_list("node").alias("nodes")), "group-parts")
-    rows = postings.join(parts.select("group", "label"), "group").select("shingle", "group", "label", "size", "rest")
+    rows = postings.join(parts.select("group", "label", "one"), "group").select("shingle", "group", "label", "one", "size", "rest")
     counts = rows.groupBy("shingle", "label").agg(F.count("*").alias("n"))
     main = counts.groupBy("shingle").agg(F.max(F.struct("n", "label"))["label"].alias("main"), F.count("*").alias("labels")).where("labels > 1")
-    rows = materialize(rows.join(main.drop("labels"), "shingle"), "open-postings")
+    return materialize(rows.join(main.drop("labels"), "shingle"), "open-postings")
+
+
+def _parts(members: DataFrame, labels: DataFrame) -> DataFrame:
+    labelled = members.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    parts = labelled.groupBy("group", "label").agg(F.collect_list("node").alias("nodes"), F.min("node").alias("one"))
+    return materialize(parts, "group-parts")
+
+
+def _one_more_each(rows: DataFrame) -> DataFrame:
+    """Each set outside of a shingle's largest component with one set of that component, another one for every shingle."""
+    chance = F.struct(F.xxhash64("one", "shingle").alias("chance"), "one", "size", "rest")
+    picked = rows.where("label = main").groupBy("shingle").agg(F.min(chance).alias("picked"))
+    fits = _enough(F.least("rest", "picked.rest"), F.col("size"), F.col("picked.size"))
+    met = rows.where("label <> main").join(picked, "shingle").where(fits)
+    return met.select(F.col("picked.one").alias("a"), F.col("one").alias("b")).distinct()
+
+
+def _left_over(rows: DataFrame, parts: DataFrame) -> DataFrame:
+    """All pairs that can still link and are not connected yet."""
     # Rows outside of the shingle's largest component meet all others, so that component never meets itself.
     x, y = rows.where("label <> main").alias("x"), rows.alias("y")
     fits = _enough(F.least("x.rest", "y.rest"), F.col("x.size"), F.col("y.size"))
@@ -153,9 +171,10 @@ def _left_over(postings: DataFrame, members: DataFrame, labels: DataFrame) -> Da
     meet = meet.select(*columns).distinct()
     for side in "xy":
         meet = meet.join(parts.select(*[F.col(name).alias(f"{name}_{side}") for name in ("group", "label", "nodes")]), [f"group_{side}", f"label_{side}"])
-    inside = labelled.alias("x").join(labelled.alias("y"), F.expr("x.group = y.group and x.label < y.label"))
     expanded = meet.select(F.explode("nodes_x").alias("a"), "nodes_y").select("a", F.explode("nodes_y").alias("b"))
-    return expanded.unionAll(inside.select("x.node", "y.node")).distinct()
+    inside = parts.alias("x").join(parts.alias("y"), F.expr("x.group = y.group and x.label < y.label"))
+    inside = inside.select(F.explode("x.nodes").alias("a"), F.col("y.nodes").alias("n")).select("a", F.explode("n").alias("b"))
+    return expanded.unionAll(inside).distinct()
 
 
 def link_sets(sets: DataFrame) -> DataFrame:
@@ -163,8 +182,14 @@ def link_sets(sets: DataFrame) -> DataFrame:
     postings, members = _grouped(_prefixes(sets))
     postings = materialize(postings, "prefix-postings")
     links = materialize(_verified(_stars(postings, members), sets), "star-links")
-    more = materialize(_verified(_left_over(postings, members, connected_components(links)), sets), "other-links")
-    return connected_components(links.unionAll(more))
+    parts = _parts(members, connected_components(links))
+    # Most sets that can join a large component do so at one of these few pairs.
+    more = _verified(_one_more_each(_open_rows(postings, parts)), sets)
+    links = materialize(links.unionAll(more), "more-links")
+    parts = _parts(members, connected_components(links))
+    rows = _open_rows(postings, parts)
+    rest = materialize(_verified(_left_over(rows, parts), sets), "other-links")
+    return connected_components(links.unionAll(rest))
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
