@@ -153,11 +153,11 @@ class WordEncoder:
 
     Such a tokenizer never joins a word with the white space after it, so a
     text's ids are those of its pieces, each a word with the spaces and line
-    breaks before it.  Texts with other white space are encoded whole.
+    breaks before it.  Texts with other white space are encoded whole, and so are
+    those that spell out a special token, which gives its one id.
     """
 
     PIECE = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-    OTHER_SPACE = re.compile(r"[^\S \n]")
     MAX_WORDS = 1_500_000
 
     def __init__(self, tokenizer_json: str):
@@ -165,7 +165,8 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        special = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = re.compile("|".join([r"[^\S \n]", *special]))
         self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab().values(), default=0) < 1 << 16 else "<u4")
         self.words: dict[str, bytes] = {}
 
@@ -181,7 +182,7 @@ class WordEncoder:
 
     def encode(self, text: str) -> bytes:
         """The ids of ``text`` as bytes, each id of ``id_type``."""
-        if self.OTHER_SPACE.search(text):
+        if self.whole.search(text):
             return self._encode([text])[0]
         if len(self.words) > self.MAX_WORDS:
             self.words.clear()
