@@ -157,18 +157,22 @@ def _sketch_texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for low in range(0, len(batch), 500):
             part = batch.iloc[low : low + 500]
-            words = [hashes.of(text) for text in part["text"]]
-            values = [shingles(w) for w in words]
+            values = [shingles(hashes.of(text)) for text in part["text"]]
             yield pd.DataFrame(
                 {
                     "node": part["node"].to_numpy(),
                     "size": [len(v) for v in values],
-                    "words": [w.tobytes() for w in words],
                     "sketches": [np.r_[sketches(v), short_keys(v)] if len(v) else np.empty(0, np.int64) for v in values],
                 }
             )
 
 
+def _hash_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    hashes = WordHashes()
+    for batch in batches:
+        yield pd.DataFrame({"node": batch["node"], "words": [hashes.of(text).tobytes() for text in batch["text"]]})
+
+
 def _verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         kept = [
@@ -263,7 +267,7 @@ def _led(buckets: DataFrame) -> DataFrame:
 
 
 def link_texts(texts: DataFrame) -> DataFrame:
-    """Classes of near-duplicate texts among the distinct ones in ``texts`` (``node``, ``text``).
+    """Classes of near-duplicate texts in ``texts`` (``node``, ``text``); equal texts have equal nodes.
 
     Comparing all pairs that share a sketch would square the size of a large
     group.  So each bucket compares its members with one leader, the most
@@ -271,10 +275,12 @@ def link_texts(texts: DataFrame) -> DataFrame:
     only where they share rare shingles that their leader lacks, without which
     they cannot be near duplicates.  Returns ``node`` and ``label`` of all
     texts with a near duplicate.
+
+    Only sketches travel for all texts.  Words are kept just for those that
+    share one, so later comparisons move no other text.
     """
-    schema = "node long, size int, words binary, sketches array<long>"
-    sketched = materialize(texts.mapInPandas(_sketch_texts, schema), "sketches")
-    words = sketched.select("node", "words")
+    sketched = texts.mapInPandas(_sketch_texts, "node long, size int, sketches array<long>")
+    sketched = materialize(sketched.dropDuplicates(["node"]), "sketches")
     members = sketched.select("node", "size", F.explode(F.array_distinct("sketches")).alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = materialize(members.join(shared, "bucket"), "buckets")
@@ -282,6 +288,9 @@ def link_texts(texts: DataFrame) -> DataFrame:
     fullness = members.groupBy("node").agg((-F.sum("n")).alias("fullness"))
     led = materialize(_led(members.join(fullness, "node").select("bucket", F.struct("fullness", "node", "size").alias("text"))), "leaders")
     pairs = led.select(F.col("leader.node").alias("a"), F.col("text.node").alias("b"))
+    compared = materialize(led.select(F.explode(F.array("leader.node", "text.node")).alias("node")).distinct(), "compared")
+    words = texts.dropDuplicates(["node"]).join(compared, "node", "left_semi").select("node", "text")
+    words = materialize(words.mapInPandas(_hash_words, "node long, words binary"), "words")
     links = None
     while True:
         found = materialize(_with_words(pairs, words).select("a", "b", "words_a", "words_b").mapInPandas(_verify, "a long, b long"), "near-links")
@@ -321,7 +330,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Documents with their class, and one row per class: its smallest id, the text that has it, and its size."""
     keyed = docs.select("doc_id", _text_node().alias("node"), F.coalesce("text", F.lit("")).alias("text"))
-    labels = link_texts(keyed.select("node", "text").dropDuplicates(["node"]))
+    labels = link_texts(keyed.select("node", "text"))
     nodes = keyed.select("doc_id", "node").join(labels, "node", "left").select("doc_id", "node", F.coalesce("label", "node").alias("class"))
     nodes = materialize(nodes, "document-classes")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "node"))
@@ -332,7 +341,7 @@ def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """``docs`` with only the document of the smallest id from each class; its own columns only."""
     _, classes = _classes(docs)
-    whole = docs.select(F.struct("*").alias("document"), "doc_id", _text_node().alias("node"))
-    first = classes.select(F.col("first_id").alias("k"), F.col("first_node").alias("kn"))
-    kept = whole.join(first, (F.col("node") == F.col("kn")) & F.col("doc_id").eqNullSafe(F.col("k")), "left_semi")
-    return kept.dropDuplicates(["node"]).select("document.*")
+    key = F.struct("doc_id", _text_node().alias("node")).alias("key")
+    first = classes.select(F.struct(F.col("first_id").alias("doc_id"), F.col("first_node").alias("node")).alias("key"))
+    kept = docs.select(F.struct("*").alias("document"), key).join(first, "key", "left_semi")
+    return kept.dropDuplicates(["key"]).select("document.*")
