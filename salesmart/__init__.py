@@ -11,7 +11,7 @@ Subpackages
 functions   Column-level parsing and row-wise helpers.
 operators   Reusable DataFrame operators (filters, aggregates, top-k,
             keyed deduplication and upserts, approximate sketches).
-sources     Readers and writers: feeds, CSV, Parquet, JDBC, versioned tables.
+sources     Readers and writers: feeds, CSV, Parquet, JDBC, datasets kept by batch.
 plans       The cleaning jobs, reports, batch jobs and models.
 streaming   Structured Streaming versions of the cleaning and report jobs.
 """

@@ -7,10 +7,9 @@
   external database over JDBC.
 * :func:`append_sales` - append-only load that creates the table when absent.
 * :func:`append_new_rows` - idempotent incremental load keyed by feed row
-  number into an append log.
-* :func:`merge_delivery` - upsert of a delivery into a table of latest
-  order lines, merge-on-read (:func:`latest_order_lines_table`) or copy on
-  write.
+  number.
+* :func:`merge_delivery` - upsert of a delivery into a kept table of order
+  lines, read by :func:`latest_order_lines`.
 """
 
 from __future__ import annotations
@@ -18,13 +17,16 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.operators.keyed import dedupe_by_key, latest_by_key
+from salesmart.operators.keyed import dedupe_by_key
 from salesmart.plans.cleaning import stage_order_lines
-from salesmart.plans.order_feed import ORDER_LINE_KEY, merge_order_lines, row_number_value
+from salesmart.plans.order_feed import latest_order_line_status
+from salesmart.sources.batches import read_batches, read_kept
 from salesmart.sources.jdbc import append_jdbc_table, replace_jdbc_table, validate_table_name
 from salesmart.sources.tables import append_rows, staged_replace
-from salesmart.sources.versioned import AppendLog, MergeOnReadTable, VersionedTable
+
+KEY_RANGE = "key_range"
 
 
 def load_sales(spark: SparkSession, feed: DataFrame, table: str, location: str | None = None) -> DataFrame:
@@ -57,45 +59,43 @@ def append_sales_jdbc(feed: DataFrame, url: str, table: str, properties: Mapping
     append_jdbc_table(stage_order_lines(feed), url, table, properties)
 
 
-def append_new_rows(spark: SparkSession, delivery: DataFrame, target: AppendLog, key: str = "row_no") -> int:
-    """Append the rows of ``delivery`` whose ``key`` the target does not hold yet.
+def append_new_rows(spark: SparkSession, delivery: DataFrame, target: str, key: str = "row_no", range_size: int = 10_000_000) -> None:
+    """Append the rows of ``delivery`` whose ``key`` the dataset ``target`` does not hold yet.
 
-    Copies within the delivery first collapse to one row per key (before
-    any shuffle, so a much-repeated row costs one row per map task); then
-    keys the target already holds are dropped by an anti-join.  A rerun
-    of a delivery finds every key present and appends nothing.  Returns the
-    number of the committed increment.
+    Rows are stored by range of ``range_size`` keys, so a delivery is compared
+    only with the ranges that it has rows in.  Keys that are no integers, and
+    rows without a key, share a range of their own.  Copies within the delivery
+    count once.  Sending a delivery again, also after a stopped attempt, adds
+    only what is missing; one target takes one delivery at a time.
     """
-    incoming = dedupe_by_key(delivery, [key])
-    current = target.read()
-    if current is not None:
-        incoming = incoming.join(current.select(key), key, "left_anti")
-    return target.append(incoming)
-
-
-def latest_order_lines_table(spark: SparkSession, root: str, compact_every: int = 20) -> MergeOnReadTable:
-    """A merge-on-read table of the latest row per order line, kept under ``root``."""
-    return MergeOnReadTable(spark, root, lambda df: latest_by_key(df, ORDER_LINE_KEY, row_number_value()), compact_every)
-
-
-def merge_delivery(
-    spark: SparkSession,
-    delivery: DataFrame,
-    table: VersionedTable | MergeOnReadTable,
-    version: int | None = None,
-    writer: str | None = None,
-) -> int:
-    """Upsert ``delivery`` into ``table`` by order line, the newest row winning.
-
-    With a :class:`VersionedTable` the merged table is written as a new
-    version (copy on write).  With a :class:`MergeOnReadTable` only the
-    delivery's newest row per order line is appended, and readers resolve
-    the table (merge on read), so a merge costs the size of the delivery.
-    ``version``, with the ``writer`` it belongs to, makes the commit
-    idempotent for replays; merging the same
-    delivery again leaves the content unchanged either way.
+    incoming = dedupe_by_key(delivery, [key]).withColumn(KEY_RANGE, F.floor(F.col(key).try_cast("bigint") / range_size))
+    kept = read_kept(spark, target, delivery.select(key).schema)
+    if kept is not None:
+        touched = [row[0] for row in incoming.select(KEY_RANGE).distinct().collect()]
+        same_range = F.col(KEY_RANGE).isin([n for n in touched if n is not None])
+        known = kept.where(same_range | F.col(KEY_RANGE).isNull() if None in touched else same_range).select(F.col(key).alias("known"))
+        incoming = incoming.join(known, F.col(key).eqNullSafe(F.col("known")), "left_anti")
+    incoming.hint("rebalance", KEY_RANGE).write.mode("append").partitionBy(KEY_RANGE).parquet(target)
+
+
+def appended_rows(spark: SparkSession, target: str) -> DataFrame | None:
+    """The rows that :func:`append_new_rows` has kept in ``target``, or None if there are none."""
+    kept = read_kept(spark, target)
+    return None if kept is None else kept.drop(KEY_RANGE)
+
+
+def merge_delivery(delivery: DataFrame, target: str) -> None:
+    """Upsert ``delivery`` into the dataset ``target`` by order line, the newest row winning.
+
+    Only the newest row of each order line in the delivery is added, whatever
+    the size of the target; :func:`latest_order_lines` picks the winner.  So
+    merging a delivery again changes nothing, and deliveries may be merged in any
+    order or at once.
     """
-    if isinstance(table, MergeOnReadTable):
-        return table.commit(latest_by_key(delivery, ORDER_LINE_KEY, row_number_value()), version, writer)
-    current = table.read()
-    return table.commit(merge_order_lines(current, delivery), version, writer)
+    latest_order_line_status(delivery).write.mode("append").parquet(target)
+
+
+def latest_order_lines(spark: SparkSession, target: str) -> DataFrame | None:
+    """The latest state of each order line merged into ``target``, or None if there is none."""
+    kept = read_batches(spark, target)
+    return None if kept is None else latest_order_line_status(kept)

@@ -95,7 +95,7 @@ def order_date_lateness(raw: DataFrame, bucket_rows: int = 1_000_000) -> DataFra
         "_b", F.max("_bmax").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)).alias("_before")
     )
     within = F.max("_d").over(Window.partitionBy("_b").orderBy("_n").rowsBetween(Window.unboundedPreceding, -1))
-    ranked = lines.withColumn("_within", within).join(F.broadcast(carried), "_b")
+    ranked = lines.withColumn("_within", within).join(carried, "_b")
     prev = F.greatest(F.col("_before"), F.col("_within"))
     late = ranked.select(
         F.when(F.col("_d") < prev, F.datediff(prev, F.col("_d"))).otherwise(F.lit(0)).alias("Lateness_Days"),

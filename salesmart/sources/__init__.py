@@ -1 +1 @@
-"""Readers and writers: raw feeds, CSV, Parquet, JDBC, views and versioned tables."""
+"""Readers and writers: raw feeds, CSV, Parquet, JDBC, views and datasets kept by batch."""

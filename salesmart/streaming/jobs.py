@@ -3,11 +3,9 @@
 Each ``start_*`` function takes a streaming DataFrame of raw feed rows (see
 :func:`read_feed_stream`), the folders for its output and checkpoint, and a
 trigger, and returns the started :class:`~pyspark.sql.streaming.StreamingQuery`.
-Outputs are :class:`~salesmart.sources.versioned.AppendLog` folders (for
-appended rows), :class:`~salesmart.sources.versioned.VersionedTable`
-folders (for running totals replaced per batch) or a
-:class:`~salesmart.sources.versioned.MergeOnReadTable` (for the latest state
-per order line); read them with the matching ``read`` method.
+Read appended rows with :func:`~salesmart.sources.batches.read_batches`, running
+totals with :func:`~salesmart.sources.batches.read_result` and the latest state
+per order line with :func:`~salesmart.plans.loads.latest_order_lines`.
 """
 
 from __future__ import annotations
@@ -22,10 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from salesmart.plans import cleaning, domestic, export
-from salesmart.plans.loads import latest_order_lines_table, merge_delivery
+from salesmart.plans.order_feed import latest_order_line_status
+from salesmart.sources.batches import write_batch, write_result
 from salesmart.sources.feeds import as_feed, feed_schema
 from salesmart.sources.files import read_csv_text
-from salesmart.sources.versioned import AppendLog, VersionedTable
 
 
 def read_feed_stream(
@@ -94,8 +92,8 @@ def start_clean_order_lines(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            AppendLog(spark, sink).append(cleaning.clean_order_lines(batch), batch_id, stream_id(spark))
-            AppendLog(spark, quarantine).append(cleaning.quarantine_order_lines(batch), batch_id, stream_id(spark))
+            write_batch(cleaning.clean_order_lines(batch), sink, stream_id(spark), batch_id)
+            write_batch(cleaning.quarantine_order_lines(batch), quarantine, stream_id(spark), batch_id)
         finally:
             batch.unpersist()
 
@@ -111,8 +109,8 @@ def start_clean_export_lines(
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            AppendLog(spark, sink).append(cleaning.clean_export_lines(batch), batch_id, stream_id(spark))
-            AppendLog(spark, quarantine).append(cleaning.quarantine_export_lines(batch), batch_id, stream_id(spark))
+            write_batch(cleaning.clean_export_lines(batch), sink, stream_id(spark), batch_id)
+            write_batch(cleaning.quarantine_export_lines(batch), quarantine, stream_id(spark), batch_id)
         finally:
             batch.unpersist()
 
@@ -129,7 +127,7 @@ def start_dedupe_order_lines(raw_stream: DataFrame, sink: str, checkpoint: str,
     deduped = raw_stream.dropDuplicates(["row_no"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        AppendLog(spark, sink).append(batch, batch_id, stream_id(spark))
+        write_batch(batch, sink, stream_id(spark), batch_id)
 
     return _start(deduped, handle, checkpoint, available_now=available_now)
 
@@ -158,7 +156,7 @@ def start_daily_revenue_watermark(
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        AppendLog(spark, sink).append(batch, batch_id, stream_id(spark))
+        write_batch(batch, sink, stream_id(spark), batch_id)
 
     return _start(daily, handle, checkpoint, output_mode="append", available_now=available_now)
 
@@ -172,7 +170,7 @@ def _start_running_table(
     spark = result.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        VersionedTable(spark, table).commit(batch, batch_id, stream_id(spark))
+        write_result(batch, table, stream_id(spark), batch_id)
 
     return _start(result, handle, checkpoint, output_mode="complete", available_now=available_now)
 
@@ -195,21 +193,17 @@ def start_export_customer_revenue(raw_stream: DataFrame, table: str, checkpoint:
     return _start_running_table(result, table, checkpoint, available_now)
 
 
-def start_latest_order_status(
-    raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True, compact_every: int = 20
-) -> StreamingQuery:
+def start_latest_order_status(raw_stream: DataFrame, table: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each batch into a table of the latest state of each order line.
 
     A row replaces the kept row of its (order, SKU) only when its row number
     is larger, so an update that arrives before the row it supersedes still
-    wins.  Each batch appends just its own newest row per order line as a
-    delta; the table resolves base plus deltas on read and is compacted every
-    ``compact_every`` batches, so a batch never rewrites the whole table.
-    Read it with :func:`salesmart.plans.loads.latest_order_lines_table` ``(...).read()``.
+    wins.  Each batch writes just its own newest row per order line; read the
+    table with :func:`~salesmart.plans.loads.latest_order_lines`.
     """
     spark = raw_stream.sparkSession
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        merge_delivery(spark, batch, latest_order_lines_table(spark, table, compact_every), batch_id, stream_id(spark))
+        write_batch(latest_order_line_status(batch), table, stream_id(spark), batch_id)
 
     return _start(raw_stream, handle, checkpoint, available_now=available_now)

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.parsing import number_or_zero, parse_date, truncate_to_int
 from salesmart.plans import loads
+from salesmart.sources.batches import read_batches, write_batch
 from salesmart.sources.feeds import FEED_COLUMNS, ORDER_LINE_COLUMNS, ORDER_LINES, read_feed, read_whole_feed, text_schema
 from salesmart.sources.jdbc import validate_table_name
-from salesmart.sources.versioned import AppendLog, VersionedTable
 from salesmart.streaming import jobs
 
 ROW = {c: f"{c} text" for c in ORDER_LINE_COLUMNS} | {"row_no": "1", "qty": "1", "amount": "10.00", "order_date": "04-30-22"}
@@ -44,7 +44,7 @@ def test_streamed_csv_columns_are_bound_by_name(spark, tmp_folder):
         f.write(",".join(names) + "\n" + ",".join(ROW[n] for n in names) + "\n")
     stream = jobs.read_feed_stream(spark, landing, ORDER_LINES, file_format="csv")
     jobs.start_dedupe_order_lines(stream, sink, os.path.join(tmp_folder, "ckpt")).awaitTermination()
-    assert AppendLog(spark, sink).read().first()["sku"] == "sku text"
+    assert read_batches(spark, sink).first()["sku"] == "sku text"
 
 
 def test_a_new_checkpoint_loses_no_rows(spark, tmp_folder):
@@ -53,18 +53,14 @@ def test_a_new_checkpoint_loses_no_rows(spark, tmp_folder):
         stream = jobs.read_feed_stream(spark, f"{tmp_folder}/{part}/{ORDER_LINES}.parquet", ORDER_LINES)
         for _ in range(2):
             jobs.start_clean_order_lines(stream, f"{tmp_folder}/sink", f"{tmp_folder}/bad", f"{tmp_folder}/ckpt-{part}").awaitTermination()
-    assert AppendLog(spark, f"{tmp_folder}/sink").read().count() == 2
+    assert read_batches(spark, f"{tmp_folder}/sink").count() == 2
 
 
-def test_two_writers_take_different_numbers(spark, tmp_folder):
-    one, two = VersionedTable(spark, tmp_folder), VersionedTable(spark, tmp_folder)
-    rows = spark.range(3)
-    two.log = lambda: {}  # the second writer looked before the first was done
-    assert one.commit(rows, 0, "first") == 1
-    assert two.commit(rows, 0, "second") == 2
-    assert one.commit(rows, 0, "second") == 2
-    assert sorted(one.log()) == [1, 2]
-    assert AppendLog(spark, tmp_folder).read().count() == 6
+def test_a_repeated_batch_replaces_only_itself(spark, tmp_folder):
+    assert read_batches(spark, f"{tmp_folder}/none") is None
+    for stream, batch, n in (("one", 0, 3), ("two", 0, 4), ("one", 1, 5), ("one", 0, 3)):
+        write_batch(spark.range(n), tmp_folder, stream, batch)
+    assert read_batches(spark, tmp_folder).count() == 12
 
 
 def test_text_that_only_looks_like_a_number_or_date(spark):
@@ -86,7 +82,7 @@ def test_an_impossible_year_does_not_make_later_rows_late(spark, tmp_folder):
         spark.createDataFrame([tuple(row[c] for c in ORDER_LINE_COLUMNS)], schema).coalesce(1).write.mode("append").parquet(incoming)
         stream = jobs.read_feed_stream(spark, incoming, ORDER_LINES)
         jobs.start_daily_revenue_watermark(stream, f"{tmp_folder}/days", f"{tmp_folder}/ckpt").awaitTermination()
-    days = AppendLog(spark, f"{tmp_folder}/days").read().select(F.date_format("Day", "yyyy-MM-dd")).collect()
+    days = read_batches(spark, f"{tmp_folder}/days").select(F.date_format("Day", "yyyy-MM-dd")).collect()
     assert sorted(d[0] for d in days) == ["2022-04-30", "2022-05-01"]
 
 

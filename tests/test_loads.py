@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import glob
 import uuid
 from collections import Counter
 
@@ -10,11 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from salesmart import runs
-from salesmart.operators.keyed import latest_by_key
 from salesmart.plans import loads
 from salesmart.plans.order_feed import merge_order_lines
 from salesmart.sources.jdbc import validate_table_name
-from salesmart.sources.versioned import AppendLog, MergeOnReadTable, VersionedTable
 from salesmart.sources.feeds import read_order_lines
 
 
@@ -58,25 +56,21 @@ def test_append_sales_doubles(spark, small_folder, tmp_folder):
 
 def test_append_new_rows_is_idempotent(spark, tmp_folder):
     schema = "row_no string, v string"
-    log = AppendLog(spark, os.path.join(tmp_folder, "log"))
-    d1 = spark.createDataFrame([("1", "a"), ("1", "a"), ("2", "b")], schema)
-    d2 = spark.createDataFrame([("2", "b"), ("3", "c")], schema)
-    loads.append_new_rows(spark, d1, log)
-    loads.append_new_rows(spark, d2, log)
-    loads.append_new_rows(spark, d2, log)
-    assert rows(log.read()) == Counter({("1", "a"): 1, ("2", "b"): 1, ("3", "c"): 1})
-
-
-def test_versioned_table_ignores_unfinished_versions(spark, tmp_folder):
-    root = os.path.join(tmp_folder, "vt")
-    table = VersionedTable(spark, root)
-    assert table.read() is None
-    table.commit(spark.createDataFrame([(1,)], "x int"))
-    # A folder that the log does not name, as a stopped write leaves it.
-    os.makedirs(os.path.join(root, "v-deadbeef"))
-    assert table.latest_version() == 1
-    assert table.commit(spark.createDataFrame([(2,)], "x int"), version=1) == 1
-    assert [r.x for r in table.read().collect()] == [1]
+    d1 = spark.createDataFrame([("1", "a"), ("1", "a"), ("2", "b"), (None, "n"), ("x", "y")], schema)
+    d2 = spark.createDataFrame([("2", "b"), ("3", "c"), ("25", "z"), (None, "n")], schema)
+    for delivery in (d1, d2, d2, d1):
+        loads.append_new_rows(spark, delivery, f"{tmp_folder}/kept", range_size=10)
+    assert rows(loads.appended_rows(spark, f"{tmp_folder}/kept")) == Counter([("1", "a"), ("2", "b"), ("3", "c"), ("25", "z"), (None, "n"), ("x", "y")])
+
+
+def test_a_delivery_reads_only_the_key_ranges_it_touches(spark, tmp_folder):
+    target = f"{tmp_folder}/kept"
+    loads.append_new_rows(spark, spark.range(40).selectExpr("string(id) as row_no"), target, range_size=10)
+    for file in glob.glob(f"{target}/key_range=[023]/*.parquet"):
+        with open(file, "wb") as f:
+            f.write(b"unreadable")  # made-up damage: reading any of these files fails
+    loads.append_new_rows(spark, spark.range(12, 20).selectExpr("string(id) as row_no"), target, range_size=10)
+    assert spark.read.schema("row_no string").parquet(f"{target}/key_range=1").count() == 10
 
 
 def test_merge_keeps_newest_whatever_the_order(spark):
@@ -91,21 +85,9 @@ def test_merge_keeps_newest_whatever_the_order(spark):
 
 
 def test_merge_delivery_in_two_halves_equals_latest(spark, small_folder, tmp_folder):
-    feed = read_order_lines(spark, small_folder)
+    feed, target = read_order_lines(spark, small_folder), f"{tmp_folder}/latest"
+    assert loads.latest_order_lines(spark, target) is None
     n = F.col("row_no").try_cast("bigint")
-    table = VersionedTable(spark, os.path.join(tmp_folder, "latest"))
-    loads.merge_delivery(spark, feed.where(n % 2 == 0), table)
-    loads.merge_delivery(spark, feed.where(n % 2 == 1), table)
-    assert rows(table.read()) == rows(runs.latest_order_line_status(spark, small_folder))
-
-
-def test_merge_on_read_table_resolves_and_compacts(spark, tmp_folder):
-    schema = "k string, n long"
-    table = MergeOnReadTable(spark, os.path.join(tmp_folder, "mor"), lambda df: latest_by_key(df, ["k"], F.col("n")), 2)
-    assert table.read() is None
-    table.commit(spark.createDataFrame([("a", 1), ("b", 5)], schema), 1)
-    table.commit(spark.createDataFrame([("a", 3)], schema), 2)
-    table.commit(spark.createDataFrame([("a", 3)], schema), 2)
-    table.commit(spark.createDataFrame([("b", 4), ("c", 1)], schema), 3)
-    assert table.base.latest_version() == 2
-    assert rows(table.read()) == Counter({("a", 3): 1, ("b", 5): 1, ("c", 1): 1})
+    for half in (1, 0, 1):
+        loads.merge_delivery(feed.where(n % 2 == half), target)
+    assert rows(loads.latest_order_lines(spark, target)) == rows(runs.latest_order_line_status(spark, small_folder))

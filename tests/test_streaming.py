@@ -8,8 +8,8 @@ from collections import Counter
 
 from salesmart import runs
 from salesmart.plans import cleaning, loads
+from salesmart.sources.batches import read_batches, read_result
 from salesmart.sources.feeds import EXPORT_LINES, ORDER_LINE_COLUMNS, ORDER_LINES, read_export_lines, read_order_lines
-from salesmart.sources.versioned import AppendLog, VersionedTable
 from salesmart.streaming import jobs
 import pytest
 from pyspark.sql import functions as F
@@ -41,11 +41,9 @@ def test_latest_status_in_any_arrival_order(spark, small_folder, tmp_folder):
         work = os.path.join(tmp_folder, f"latest-{reverse}")
         _stream_in_rounds(
             spark, work, _slices(raw, 3, reverse),
-            lambda s: jobs.start_latest_order_status(s, f"{work}/table", f"{work}/ckpt", compact_every=2),
+            lambda s: jobs.start_latest_order_status(s, f"{work}/table", f"{work}/ckpt"),
         )
-        table = loads.latest_order_lines_table(spark, f"{work}/table", compact_every=2)
-        assert table.base.latest_version() == 2
-        assert rows(table.read()) == want
+        assert rows(loads.latest_order_lines(spark, f"{work}/table")) == want
 
 
 def test_clean_and_quarantine_streams(spark, small_folder, tmp_folder):
@@ -55,8 +53,8 @@ def test_clean_and_quarantine_streams(spark, small_folder, tmp_folder):
         spark, work, _slices(raw, 2),
         lambda s: jobs.start_clean_order_lines(s, f"{work}/sales", f"{work}/q", f"{work}/ckpt"),
     )
-    assert rows(AppendLog(spark, f"{work}/sales").read()) == rows(runs.clean_order_lines(spark, small_folder))
-    assert rows(AppendLog(spark, f"{work}/q").read()) == rows(runs.quarantine_order_lines(spark, small_folder))
+    assert rows(read_batches(spark, f"{work}/sales")) == rows(runs.clean_order_lines(spark, small_folder))
+    assert rows(read_batches(spark, f"{work}/q")) == rows(runs.quarantine_order_lines(spark, small_folder))
 
 
 def test_dedupe_stream_across_restarts(spark, small_folder, tmp_folder):
@@ -68,7 +66,7 @@ def test_dedupe_stream_across_restarts(spark, small_folder, tmp_folder):
         spark, work, slices + slices,
         lambda s: jobs.start_dedupe_order_lines(s, f"{work}/out", f"{work}/ckpt"),
     )
-    assert rows(AppendLog(spark, f"{work}/out").read()) == rows(runs.dedupe_order_lines(spark, small_folder))
+    assert rows(read_batches(spark, f"{work}/out")) == rows(runs.dedupe_order_lines(spark, small_folder))
 
 
 def test_running_totals_match_batch(spark, small_folder, tmp_folder):
@@ -78,7 +76,7 @@ def test_running_totals_match_batch(spark, small_folder, tmp_folder):
         spark, work, _slices(raw, 3),
         lambda s: jobs.start_monthly_revenue_by_style(s, f"{work}/table", f"{work}/ckpt"),
     )
-    assert rows(VersionedTable(spark, f"{work}/table").read()) == rows(runs.monthly_revenue_by_style(spark, small_folder))
+    assert rows(read_result(spark, f"{work}/table")) == rows(runs.monthly_revenue_by_style(spark, small_folder))
 
 
 def _line(row_no: int, day: str, amount: str = "1.00") -> dict:
@@ -110,7 +108,7 @@ def _check_daily_watermark(spark, tmp_folder):
         spark, work, slices,
         lambda s: jobs.start_daily_revenue_watermark(s, f"{work}/out", f"{work}/ckpt", lateness="5 days"),
     )
-    got = {r["Day"]: r["Lines"] for r in AppendLog(spark, f"{work}/out").read().collect()}
+    got = {r["Day"]: r["Lines"] for r in read_batches(spark, f"{work}/out").collect()}
     want = {datetime.date(2022, 1, d): 1 for d in range(1, 11)}
     want[datetime.date(2022, 1, 7)] = 2
     want[datetime.date(2022, 2, 1)] = 1
@@ -127,7 +125,7 @@ def test_finalized_days_equal_the_batch_daily_revenue(spark, small_folder, tmp_f
         spark, work, [raw.where(n <= cut), raw.where(n > cut)],
         lambda s: jobs.start_daily_revenue_watermark(s, f"{work}/out", f"{work}/ckpt", lateness="400 days"),
     )
-    got = {r.Day: (round(r.Revenue, 2), r.Lines) for r in AppendLog(spark, f"{work}/out").read().collect()}
+    got = {r.Day: (round(r.Revenue, 2), r.Lines) for r in read_batches(spark, f"{work}/out").collect()}
     want = {r.Day: (round(r.Revenue, 2), r.Lines) for r in runs.daily_revenue(spark, small_folder).collect()}
     assert got and all(want[d] == v for d, v in got.items())
 
@@ -143,7 +141,7 @@ def test_clean_stream_from_landing_csv_files(spark, small_folder, tmp_folder):
     jobs.start_clean_order_lines(stream, f"{work}/sales", f"{work}/q", f"{work}/ckpt").awaitTermination()
     # CSV has no empty text distinct from NULL, so compare with the feed's empty text read as NULL.
     nulled = raw.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in raw.columns])
-    assert rows(AppendLog(spark, f"{work}/sales").read()) == rows(cleaning.clean_order_lines(nulled))
+    assert rows(read_batches(spark, f"{work}/sales")) == rows(cleaning.clean_order_lines(nulled))
 
 
 def test_export_clean_and_quarantine_streams(spark, small_folder, tmp_folder):
@@ -154,5 +152,5 @@ def test_export_clean_and_quarantine_streams(spark, small_folder, tmp_folder):
         lambda s: jobs.start_clean_export_lines(s, f"{work}/intl", f"{work}/q", f"{work}/ckpt"),
         feed=EXPORT_LINES,
     )
-    assert rows(AppendLog(spark, f"{work}/intl").read()) == rows(runs.clean_export_lines(spark, small_folder))
-    assert rows(AppendLog(spark, f"{work}/q").read()) == rows(cleaning.quarantine_export_lines(raw))
+    assert rows(read_batches(spark, f"{work}/intl")) == rows(runs.clean_export_lines(spark, small_folder))
+    assert rows(read_batches(spark, f"{work}/q")) == rows(cleaning.quarantine_export_lines(raw))
