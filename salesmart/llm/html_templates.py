@@ -9,11 +9,11 @@ what they are (navigation, forms, adverts, comments of readers) go as well.
 from __future__ import annotations
 
 import re
-import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +31,20 @@ BLOCKS = frozenset(
 )
 CHROME = frozenset("head nav footer aside form button select textarea dialog menu".split())
 CHROME_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-#: Words in a class or id that name a part of the page other than its article.
+#: Class names and ids of page parts other than the article.
 CHROME_NAMES = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer "
     "masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies "
     "respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that a name may add to these, as in ``site-footer`` or ``cookie-notice-box``.
+NAME_PARTS = frozenset(
+    "area bar block bottom box button buttons container content form global inner items left links list main message overlay page "
+    "panel post posts primary right secondary section site slot thread top unit wrap wrapper".split()
+)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements that belong to the story even where they stand beside the article element.
+STORY = HEADINGS | frozenset("p blockquote pre figure".split())
 #: Start tags that end an open element of the kinds listed; the search stops at a table or list around it.
 CLOSES = {
     "li": {"li"},
@@ -60,6 +68,12 @@ class Element:
         self.tag, self.chrome, self.children, self.digest = tag, chrome, [], 0
 
 
+def _names_chrome(name: str) -> bool:
+    """Whether a class name or id as a whole names a page part: ``share`` and ``share-box`` do, ``share-prices`` does not."""
+    parts = set(filter(None, re.split(r"[^a-z]+", name)))
+    return not parts.isdisjoint(CHROME_NAMES) and parts <= CHROME_NAMES | NAME_PARTS
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -86,8 +100,9 @@ class _TreeBuilder(HTMLParser):
             return not any(e.tag in ("article", "main") for e in self.open)
         if tag in ("html", "body", "article", "main"):
             return False
-        names = re.split(r"[^a-z]+", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
-        return not CHROME_NAMES.isdisjoint(names)
+        if tag in HEADINGS:
+            return False
+        return any(_names_chrome(name) for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split())
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -126,17 +141,15 @@ def _walk(root: Element) -> list[Element]:
 def _digest(root: Element) -> None:
     """Give every subtree with a word in it a 64-bit hash of its tags and words."""
     for element in reversed(_walk(root)):
-        low, high, words = zlib.crc32(element.tag.encode()), zlib.adler32(element.tag.encode()), False
+        digest, words = xxhash.xxh3_64(element.tag.encode()), False
         for child in element.children:
             if isinstance(child, Element):
-                part, words = child.digest.to_bytes(8, "little", signed=True), words or child.digest != 0
+                part, words = b"\x01" + child.digest.to_bytes(8, "little", signed=True), words or child.digest != 0
             else:
-                part = " ".join(child.split()).encode("utf-8", "surrogatepass")
-                words = words or bool(part)
-            low = zlib.crc32(part, low)
-            high = zlib.crc32(part + b"\x00", high)
-        value = (high << 32 | low) if words else 0
-        element.digest = value - (1 << 64) if value >= 1 << 63 else value
+                part = b"\x00" + " ".join(child.split()).encode("utf-8", "surrogatepass")
+                words = words or len(part) > 1
+            digest.update(part)
+        element.digest = digest.intdigest() - (1 << 63) if words else 0
 
 
 def subtrees(root: Element) -> set[int]:
@@ -156,13 +169,13 @@ def _stays(element: Element, template: set[int]) -> bool:
     return not element.chrome and not (element.digest in template and element.tag in BLOCKS)
 
 
-def _articles(root: Element, template: set[int]) -> list[Element]:
-    """The outermost article elements in page order, less those within what goes."""
+def _story_parts(root: Element, template: set[int]) -> list[Element]:
+    """The outermost articles, and the headings and paragraphs beside them, in page order, less those within what goes."""
     found, stack = [], [root]
     while stack:
         element = stack.pop()
         if _stays(element, template):
-            if element.tag == "article":
+            if element.tag == "article" or element.tag in STORY:
                 found.append(element)
             else:
                 stack.extend(child for child in reversed(element.children) if isinstance(child, Element))
@@ -198,13 +211,14 @@ def _text(root: Element, template: set[int]) -> str:
 def main_text(root: Element, template: set[int]) -> str:
     """The text left when chrome and template subtrees are gone.
 
-    Where one article element holds most of it, only articles are read.  Other
-    pages are read whole, since their articles may be teasers beside the story.
+    Where one article element holds most of it, only articles are read, with
+    the headings and paragraphs beside them.  Other pages are read whole, since
+    their articles may be teasers beside the story.
     """
     whole = _text(root, template)
-    articles = [_text(article, template) for article in _articles(root, template)]
-    if 2 * max(map(len, articles), default=0) > len(whole):
-        return "\n".join(filter(None, articles))
+    parts = [(part.tag, _text(part, template)) for part in _story_parts(root, template)]
+    if 2 * max((len(text) for tag, text in parts if tag == "article"), default=0) > len(whole):
+        return "\n".join(text for _, text in parts if text)
     return whole
 
 
