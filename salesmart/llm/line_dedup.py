@@ -10,6 +10,7 @@ bit-parallel edit distance.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -25,6 +26,8 @@ from salesmart.llm.storage import materialize
 
 MAX_EDITS = 2
 MIN_CHARS = 20
+#: Lines with other numbers say something else, however alike they are.
+NUMBER = re.compile(r"\d+")
 
 
 def segments(length: int, edits: int = MAX_EDITS) -> list[tuple[int, int]]:
@@ -129,12 +132,13 @@ def _keyed_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _close_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        close = [edit_distance(a, b) <= MAX_EDITS for a, b in zip(batch["line_a"], batch["line_b"])]
+        pairs = zip(batch["line_a"], batch["line_b"])
+        close = [NUMBER.findall(a) == NUMBER.findall(b) and edit_distance(a, b) <= MAX_EDITS for a, b in pairs]
         yield batch.loc[close, ["a", "b"]]
 
 
 def link_lines(lines: DataFrame) -> DataFrame:
-    """All pairs ``a, b`` of distinct lines (``id``, ``line``) within ``MAX_EDITS`` edits of one another."""
+    """All pairs ``a, b`` of distinct lines (``id``, ``line``) with the same numbers, within ``MAX_EDITS`` edits of one another."""
     keyed = materialize(lines.mapInPandas(_keyed_lines, "id long, letters long, held array<long>, sought array<long>"), "line-keys")
     held = keyed.select(F.col("id").alias("a"), F.col("letters").alias("letters_a"), F.explode("held").alias("key"))
     sought = keyed.select(F.col("id").alias("b"), F.col("letters").alias("letters_b"), F.explode("sought").alias("key"))
@@ -149,7 +153,8 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
     """Keep each line only where it first stands, in order of ``doc_id`` and place.
 
     Lines are repeats if equal, or linked through lines that differ by at most
-    ``MAX_EDITS`` characters added, removed or changed.  Lines of fewer than
+    ``MAX_EDITS`` characters added, removed or changed, none of them a digit of
+    a number.  Lines of fewer than
     ``MIN_CHARS`` characters are repeats only if equal, as a few edits make
     another word of them, and blank lines are left alone.  Returns
     ``doc_id``, ``n_lines``, ``n_dropped``, ``n_links`` (near copies of the
