@@ -310,6 +310,24 @@ def test_short_near_duplicates_meet(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == {i: i // 10 * 10 for i, _ in texts}
 
 
+def test_word_hashes_follow_the_words_alone():
+    texts = ["One two\u3000ONE\ta\x1cİx Σ ", "", " \n", "two ΑΣ\n\n\ud800 one a\0 a", "x" * 5000 + " two"]
+    hashes = order_minhash.WordHashes()
+    words = [text.lower().split() for text in texts]
+    found = [values.tolist() for values in hashes.of_all(texts)]
+    assert found == [[int(hashes.of(word)[0]) for word in text] for text in words]
+    assert len({v for text in found for v in text}) == len({w for text in words for w in text})
+
+
+def test_sketches_keep_the_smallest_shingles_in_order():
+    rng = np.random.default_rng(4)
+    for size in (1, 5, 6, 700):
+        values = rng.integers(0, 2**63, size).astype(np.uint64)
+        chosen = [np.sort(np.argsort(values * seed)[: order_minhash.MINIMA]) for seed in order_minhash.SEEDS]
+        expected = order_minhash._in_order(np.arange(order_minhash.SKETCHES, dtype=np.uint64), values[np.stack(chosen)])
+        assert order_minhash.sketches(values).tolist() == expected.tolist()
+
+
 def test_alignment_equals_a_plain_table():
     rng = np.random.default_rng(3)
     for _ in range(200):
