@@ -2,7 +2,9 @@
 
 Each key is resolved on one reducer: rows are hash-partitioned by the key,
 sorted within the partition and the first row per key is kept
-(``row_number() = 1``, which Spark also pre-filters before the shuffle).
+(``row_number() = 1``).  Rows are dealt out before they are sorted: Spark would
+otherwise also sort every input split whole to pre-filter it, which drops next
+to nothing here and takes memory in proportion to the split.
 This beats a ``first``/``max_by`` aggregate over string columns, which Spark
 can only run as a sort-based aggregate on both sides of the shuffle.  Keys
 here are near-unique (feed rows, order lines), so no key is hot.
@@ -18,10 +20,15 @@ from pyspark.sql import functions as F
 from salesmart.operators.frames import quoted
 
 
+def _first_of_each(df: DataFrame, keys: Sequence[str], *order: Column) -> DataFrame:
+    columns = [quoted(k) for k in keys]
+    number = F.row_number().over(Window.partitionBy(*columns).orderBy(*order))
+    return df.repartition(*columns).withColumn("__rn", number).where(F.col("__rn") == 1).drop("__rn")
+
+
 def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per distinct key; use when rows sharing a key are identical."""
-    w = Window.partitionBy(*[quoted(k) for k in keys]).orderBy(*[quoted(k) for k in keys])
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    return _first_of_each(df, keys, *[quoted(k) for k in keys])
 
 
 def latest_by_key(
@@ -39,8 +46,7 @@ def latest_by_key(
     if drop_null_keys:
         for k in keys:
             df = df.where(quoted(k).isNotNull())
-    w = Window.partitionBy(*[quoted(k) for k in keys]).orderBy(order.desc_nulls_last())
-    return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") == 1).drop("__rn")
+    return _first_of_each(df, keys, order.desc_nulls_last())
 
 
 def merge_latest(

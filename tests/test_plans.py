@@ -57,6 +57,12 @@ def test_per_month_top_k_limits_before_the_shuffle(spark, small_folder):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_keyed_jobs_sort_only_after_the_shuffle(spark, small_folder):
+    for job in (runs.latest_order_line_status, runs.dedupe_order_lines):
+        before_shuffle = plan_of(job(spark, small_folder)).split("Exchange", 1)[1]
+        assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
+
+
 def test_aggregates_are_partial_before_shuffle(spark, small_folder):
     plan = plan_of(runs.sku_units_sold(spark, small_folder))
     assert "partial_sum" in plan
