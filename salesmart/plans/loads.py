@@ -26,7 +26,7 @@ from salesmart.sources.batches import read_batches, read_kept
 from salesmart.sources.jdbc import append_jdbc_table, replace_jdbc_table, validate_table_name
 from salesmart.sources.tables import append_rows, staged_replace
 
-KEY_RANGE = "key_range"
+KEY_RANGE, KEY_TEXT = "key_range", "key_text"
 
 
 def load_sales(spark: SparkSession, feed: DataFrame, table: str, location: str | None = None) -> DataFrame:
@@ -59,6 +59,19 @@ def append_sales_jdbc(feed: DataFrame, url: str, table: str, properties: Mapping
     append_jdbc_table(stage_order_lines(feed), url, table, properties)
 
 
+def not_yet_kept(delivery: DataFrame, kept: DataFrame | None, key: str) -> DataFrame:
+    """One row of ``delivery`` for each ``key`` that ``kept`` lacks; a missing key is a key like any other.
+
+    Copies are dropped and kept keys looked up by one text that also stands for
+    a missing key, so whole rows are shuffled once for both.
+    """
+    key_text = F.coalesce(F.concat(F.lit("="), F.col(key)), F.lit(""))
+    rows = dedupe_by_key(delivery.withColumn(KEY_TEXT, key_text), [KEY_TEXT])
+    if kept is not None:
+        rows = rows.join(kept.select(key_text.alias(KEY_TEXT)), KEY_TEXT, "left_anti")
+    return rows.drop(KEY_TEXT)
+
+
 def append_new_rows(spark: SparkSession, delivery: DataFrame, target: str, key: str = "row_no", range_size: int = 10_000_000) -> None:
     """Append the rows of ``delivery`` whose ``key`` the dataset ``target`` does not hold yet.
 
@@ -68,13 +81,13 @@ def append_new_rows(spark: SparkSession, delivery: DataFrame, target: str, key:
     count once.  Sending a delivery again, also after a stopped attempt, adds
     only what is missing; one target takes one delivery at a time.
     """
-    incoming = dedupe_by_key(delivery, [key]).withColumn(KEY_RANGE, F.floor(F.col(key).try_cast("bigint") / range_size))
+    incoming = delivery.withColumn(KEY_RANGE, F.floor(F.col(key).try_cast("bigint") / range_size))
     kept = read_kept(spark, target, delivery.select(key).schema)
     if kept is not None:
         touched = [row[0] for row in incoming.select(KEY_RANGE).distinct().collect()]
         same_range = F.col(KEY_RANGE).isin([n for n in touched if n is not None])
-        known = kept.where(same_range | F.col(KEY_RANGE).isNull() if None in touched else same_range).select(F.col(key).alias("known"))
-        incoming = incoming.join(known, F.col(key).eqNullSafe(F.col("known")), "left_anti")
+        kept = kept.where(same_range | F.col(KEY_RANGE).isNull() if None in touched else same_range)
+    incoming = not_yet_kept(incoming, kept, key)
     incoming.hint("rebalance", KEY_RANGE).write.mode("append").partitionBy(KEY_RANGE).parquet(target)
 
 

@@ -63,6 +63,15 @@ def test_append_new_rows_is_idempotent(spark, tmp_folder):
     assert rows(loads.appended_rows(spark, f"{tmp_folder}/kept")) == Counter([("1", "a"), ("2", "b"), ("3", "c"), ("25", "z"), (None, "n"), ("x", "y")])
 
 
+def test_new_rows_are_shuffled_once(spark):
+    delivery = spark.createDataFrame([("1", "a"), ("1", "a"), (None, "n"), (None, "n"), ("3", "c")], "row_no string, v string")
+    kept = spark.createDataFrame([("3",), ("4",)], "row_no string")
+    new = loads.not_yet_kept(delivery.hint("merge"), kept.hint("merge"), "row_no")
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and plan.count("Exchange hashpartitioning") == 2  # the delivery's rows and the kept keys
+    assert rows(new) == Counter([("1", "a"), (None, "n")])
+
+
 def test_a_delivery_reads_only_the_key_ranges_it_touches(spark, tmp_folder):
     target = f"{tmp_folder}/kept"
     loads.append_new_rows(spark, spark.range(40).selectExpr("string(id) as row_no"), target, range_size=10)
