@@ -25,6 +25,7 @@ from salesmart.llm import (
     repeated_passages,
     token_shards,
 )
+from salesmart.llm.storage import materialize
 from salesmart.session import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -156,6 +157,22 @@ def test_passages_match_a_plain_search(docs, rows, empty, sorted_places):
         assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_first_digits_are_dealt_out_once(docs, monkeypatch):
+    plans = {}
+
+    def keep_plan(frame, name):
+        plans[name] = frame
+        return materialize(frame, name)
+
+    monkeypatch.setattr(repeated_passages, "materialize", keep_plan)
+    repeated_passages.remove_repeated_passages(docs)
+    plan = plans["shared-digits"]._jdf.queryExecution().executedPlan().toString()
+    dealt = {re.sub(r"#\d+L?|plan_id=\d+", "", line).strip(" +-:") for line in plan.splitlines() if "hashpartitioning(digit" in line}
+    assert len(dealt) == 1 and "REPARTITION_BY_COL" in dealt.pop()
+    pruned = [line for line in plan.splitlines() if "Generate explode(digits" in line]
+    assert len(pruned) == 2 and all("[key#" in line for line in pruned)
+
+
 def test_licences(spark, docs, empty):
     s = licenses.SENTENCES
     wrapped = "\n".join(["Copyright (c) 2020 A", s["mit-grant"].replace("software and", "software\nand"), "", s["mit-condition"], "", s["mit-warranty"]])
