@@ -219,6 +219,14 @@ def test_edit_distance_and_keys_lose_no_close_line():
             assert meet
 
 
+def test_keys_of_lines_are_not_stored(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(line_dedup, "materialize", lambda frame, name: stored.append(frame.columns) or materialize(frame, name))
+    lines = spark.createDataFrame([(1, "a line of over twenty letters"), (2, "a line of over twenty letter")], "id long, line string")
+    assert [tuple(row) for row in line_dedup.link_lines(lines).collect()] == [(1, 2)]
+    assert stored == [["a", "b"]]
+
+
 def test_repeated_lines_go(spark, docs, rows, empty):
     line = "This line was made up for the test."
     texts = [(2, f"short\n{line}\nshort"), (1, f"{line}!\nother words stand on this line"), (3, f"{line[:-1]}\nshort"), (4, None)]
