@@ -403,6 +403,17 @@ def test_word_encoder_equals_whole_texts():
         assert np.frombuffer(encoder.encode(text), encoder.id_type).tolist() == ids
 
 
+def test_words_are_cut_where_the_tokenizer_cuts_them():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        encoder = token_shards.WordEncoder(f.read())
+    rng = random.Random(4)
+    for size in range(3000):
+        text = "".join(rng.choice(["a", "It's", "1", "!", " ", " ", "\n", "é", "\0"][: 8 + size % 2]) for _ in range(size % 10))
+        ids = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), encoder.id_type).tolist() == ids
+    assert encoder.pieces("One two\nthree") == ["One", " two", "\nthree"]
+
+
 def test_language_scores(spark, docs, rows, empty):
     found = {r["doc_id"]: r for r in pitman_yor.score_documents(docs).collect() if r["doc_id"] is not None}
     lower = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
