@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from salesmart.llm import (
@@ -433,12 +434,39 @@ def test_language_scores(spark, docs, rows, empty):
 
 def test_predictions_sum_to_one_in_every_context(spark):
     rng = random.Random(8)
-    cells = [(w, c, rng.randint(1, 40)) for w in range(400) for c in range(3) if rng.random() < 0.5]
-    values, models, _, types = pitman_yor.fit(spark.createDataFrame(cells, "word long, context int, n long"))
-    values = values.collect()
-    for context in range(3):
-        total = np.mean([m.backoff()[context] * m.root_share(0, 0) for m in models])
-        for row in values:
-            total += np.mean([m.backoff()[context] * s for m, s in zip(models, row["shares"])])
-            total += sum(e for c, e in zip(row["contexts"], row["extra"]) if c == context)
-        assert total == pytest.approx(1, abs=0.05)
+    found = {(w, c): rng.randint(1, 40) for w in range(400) for c in range(3) if rng.random() < 0.5}
+    # Words from 200 on are rare, and so is the last context, which is numbered after them; word 400 never occurs.
+    pairs = [(c if c < 2 else 401, w, found.get((w, c), 0)) for c in range(3) for w in range(401)]
+    context, word, count = np.array(pairs).T
+    values = {"context": context.astype(np.int32), "word": word.astype(np.int32), "count": count, "at_home": np.ones(202, bool)}
+    row = {"task": 0, **{name: pitman_yor.pack(x) for name, x in values.items()}}
+    seen = np.array([count[context == c].sum() for c in range(200)])
+    cells = spark.createDataFrame([row], "task int, context binary, word binary, count binary, at_home binary")
+    samples = pitman_yor.fit(cells, seen, 400, 0.5)
+    chance, _ = pitman_yor.Cells(row, 200).predict(samples)
+    assert (chance > 0).all()
+    for total in chance.reshape(3, 401).sum(1):
+        assert total == pytest.approx(1, abs=1e-6)
+
+
+def test_an_uncommon_word_foretells_the_next(spark):
+    rng = random.Random(4)
+    # Made-up texts of 300 pairs of words that always stand together.
+    texts = [(i, " ".join(f"left{n} right{n}" for n in rng.choices(range(300), k=60))) for i in range(100)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    held_out = [r for r in pitman_yor.score_documents(docs).collect() if r["held_out"]]
+    assert sum(r["score"] for r in held_out) > 0.6 * sum(r["base_score"] for r in held_out)
+
+
+def test_scores_do_not_depend_on_how_rows_and_words_are_dealt_out(spark, docs, monkeypatch):
+    def scores(frame):
+        return pd.DataFrame([r.asDict() for r in pitman_yor.score_documents(frame).where("doc_id is not null").collect()]).sort_values(["doc_id", "score"])
+
+    once, again = scores(docs), scores(docs.repartition(5))
+    assert np.allclose(once["score"], again["score"], rtol=1e-5)
+    monkeypatch.setattr(pitman_yor, "COMMON", 20)
+    monkeypatch.setattr(pitman_yor, "TASK_TOKENS", 500)
+    dealt = scores(docs)
+    assert np.array_equal(once["n_known"], dealt["n_known"])
+    assert np.allclose(once["base_score"], dealt["base_score"])
+    assert dealt["score"].sum() == pytest.approx(once["score"].sum(), rel=0.02)
