@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -26,7 +27,7 @@ from salesmart.llm import (
     repeated_passages,
     token_shards,
 )
-from salesmart.llm.storage import materialize
+from salesmart.llm.storage import DROP_SHUFFLES, materialize
 from salesmart.session import scratch_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -158,6 +159,29 @@ def test_passages_match_a_plain_search(docs, rows, empty, sorted_places):
         assert row["kept_sha256"] == hashlib.sha256(kept).hexdigest()
 
 
+def test_first_digits_are_not_stored(docs, monkeypatch):
+    stored = []
+    monkeypatch.setattr(repeated_passages, "materialize", lambda frame, name: stored.append(name) or materialize(frame, name))
+    repeated_passages.remove_repeated_passages(docs)
+    assert stored == ["shared-digits", "common-digits", "repeats"]
+
+
+def test_shuffle_files_go_once_a_result_is_written(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        return {name for name in files.mkString("\n").split("\n") if "shuffle_" in name and name.endswith(".data")}
+
+    before = shuffled()
+    written = materialize(spark.range(1000).repartition(3, "id"), "shuffled")
+    for _ in range(50):  # Spark drops them in the background
+        if shuffled() <= before:
+            break
+        time.sleep(0.1)
+    assert shuffled() <= before
+    assert written.count() == 1000
+    assert spark.conf.get(DROP_SHUFFLES, None) is None
+
+
 def test_first_digits_are_dealt_out_once(docs, monkeypatch):
     plans = {}
 
