@@ -123,6 +123,13 @@ def test_contamination_matches_a_plain_search(spark, docs, rows, empty):
     assert kept.count() == decontaminate.contamination(docs, benchmark).where("not contaminated").count()
 
 
+def test_words_are_counted_only_in_texts_with_hits(spark, docs):
+    benchmark = spark.createDataFrame([(1, "word")], "item_id long, text string")
+    plan = decontaminate.drop_contaminated(docs, benchmark)._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Join LeftOuter")
+    assert "regexp_extract_all" in above and "regexp_extract_all" not in below
+
+
 def test_mix_meets_its_targets(docs, rows, empty):
     found = mixing.mix_sources(docs, ["doc_id", "source"]).toPandas()
     sizes = found.groupby("source", dropna=False).agg(size=("size", "sum"), target=("target", "first"), taken=("taken", "sum"))
@@ -330,7 +337,11 @@ def test_near_duplicates(docs, rows, empty):
     assert order_minhash.near_duplicate_classes(empty).count() == 0
 
 
-def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("few", [order_minhash.FEW, 1])
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark, monkeypatch, few):
+    stored = []
+    monkeypatch.setattr(order_minhash, "materialize", lambda frame, name: stored.append(name) or materialize(frame, name))
+    monkeypatch.setattr(order_minhash, "FEW", few)
     rng = np.random.default_rng(11)
     base = [f"w{i}" for i in range(120)]  # made-up texts: copies of one, with words changed and some cut short
     texts = []
@@ -349,6 +360,7 @@ def test_near_duplicate_classes_equal_those_of_all_pairs(spark):
     found = order_minhash.near_duplicate_classes(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert 2 < len(set(expected)) < 90
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(expected))
+    assert stored.count("near-links") == 2  # so few pairs are left that no further leaders are taken
 
 
 def test_short_near_duplicates_meet(spark):
